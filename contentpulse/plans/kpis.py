@@ -130,3 +130,45 @@ def dwell_daily_views(facts: DataFrame, event_types: DataFrame) -> DataFrame:
     views = with_type_codes(per_type, event_types).where(type_is("event_type_code", "view"))
     per_day = views.groupBy("event_date").agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
     return per_day.select("event_date", rounded_ratio("_sum", "_n", 2).alias("avg_dwell_seconds"))
+
+
+# Reference formulations in DuckDB SQL over E (see cleansing.with_clean_events_sql).
+# ratio(a, b) rounded half away from zero to 4 places, on non-negative integers.
+def _ratio_sql(a: str, b: str, scale: int = 4) -> str:
+    m = 10**scale
+    return (f"CASE WHEN ({b}) = 0 THEN NULL ELSE CAST(((2 * ({a}) * {m} + ({b})) // (2 * ({b}))) / {m} "
+            f"AS DECIMAL(10, {scale})) END")
+
+
+DAU_SQL = "SELECT event_date, count(DISTINCT user_id) AS dau FROM E GROUP BY event_date"
+
+CTR_DAILY_SQL = f"""
+SELECT event_date, impressions, clicks, {_ratio_sql('clicks', 'impressions')} AS ctr
+FROM (SELECT event_date, count(*) FILTER (WHERE event_type = 'impression') AS impressions,
+             count(*) FILTER (WHERE event_type = 'click') AS clicks
+      FROM E GROUP BY event_date) t
+"""
+
+DWELL_DAILY_SQL = f"""
+SELECT event_date, {_ratio_sql('s', 'n', 2)} AS avg_dwell_seconds
+FROM (SELECT event_date, coalesce(sum(dwell_seconds) FILTER (WHERE dwell_seconds <> 0), 0) AS s,
+             count(*) FILTER (WHERE dwell_seconds <> 0) AS n
+      FROM E WHERE event_type = 'view_end' GROUP BY event_date) t
+"""
+
+FUNNEL_DAILY_SQL = f"""
+SELECT event_date, impression_cnt, click_cnt, view_end_cnt,
+       {_ratio_sql('click_cnt', 'impression_cnt')} AS click_rate,
+       {_ratio_sql('view_end_cnt', 'click_cnt')} AS completion_rate
+FROM (SELECT event_date, count(*) FILTER (WHERE event_type = 'impression') AS impression_cnt,
+             count(*) FILTER (WHERE event_type = 'click') AS click_cnt,
+             count(*) FILTER (WHERE event_type = 'view_end') AS view_end_cnt
+      FROM E GROUP BY event_date) t
+"""
+
+REFERRER_CTR_SQL = f"""
+SELECT referrer, impressions, clicks, {_ratio_sql('clicks', 'impressions')} AS ctr
+FROM (SELECT referrer, count(*) FILTER (WHERE event_type = 'impression') AS impressions,
+             count(*) FILTER (WHERE event_type = 'click') AS clicks
+      FROM E GROUP BY referrer) t
+"""

@@ -123,3 +123,32 @@ def upsert_mart(existing: DataFrame | None, recomputed: DataFrame, now: dt.datet
     ).drop("_old_created")
     untouched = old.join(recomputed.select(*keys), list(keys), "left_anti")
     return fresh.unionByName(untouched.select(*fresh.columns))
+
+
+# Reference formulation of the daily content mart in DuckDB SQL over E
+# (see cleansing.with_clean_events_sql), with a conditional distinct count.
+MART_CONTENT_DAILY_SQL = """
+SELECT stat_date, content_id, CAST(impressions AS INTEGER) AS impressions, CAST(clicks AS INTEGER) AS clicks,
+       CAST(unique_viewers AS INTEGER) AS unique_viewers, CAST(likes AS INTEGER) AS likes,
+       CAST(comments AS INTEGER) AS comments, CAST(shares AS INTEGER) AS shares,
+       CASE WHEN dn = 0 THEN CAST(0 AS DECIMAL(10, 2))
+            ELSE CAST(sign(ds) * ((2 * abs(ds) * 100 + dn) // (2 * dn)) / 100 AS DECIMAL(10, 2)) END AS avg_dwell_seconds,
+       CASE WHEN impressions = 0 THEN CAST(0 AS DECIMAL(10, 4))
+            ELSE CAST(((2 * clicks * 10000 + impressions) // (2 * impressions)) / 10000 AS DECIMAL(10, 4)) END AS ctr,
+       CASE WHEN clicks = 0 THEN CAST(0 AS DECIMAL(10, 4))
+            ELSE CAST(((2 * engagements * 10000 + clicks) // (2 * clicks)) / 10000 AS DECIMAL(10, 4)) END
+         AS engagement_rate
+FROM (
+  SELECT event_date AS stat_date, content_id,
+         count(*) FILTER (WHERE event_type = 'impression') AS impressions,
+         count(*) FILTER (WHERE event_type = 'click') AS clicks,
+         count(DISTINCT user_id) FILTER (WHERE event_type IN ('click', 'view_start', 'view_end')) AS unique_viewers,
+         count(*) FILTER (WHERE event_type = 'like') AS likes,
+         count(*) FILTER (WHERE event_type = 'comment') AS comments,
+         count(*) FILTER (WHERE event_type = 'share') AS shares,
+         count(*) FILTER (WHERE event_type IN ('like', 'comment', 'share', 'bookmark')) AS engagements,
+         coalesce(sum(dwell_seconds) FILTER (WHERE dwell_seconds <> 0), 0) AS ds,
+         count(*) FILTER (WHERE dwell_seconds <> 0) AS dn
+  FROM E WHERE content_id IS NOT NULL GROUP BY event_date, content_id
+) t
+"""

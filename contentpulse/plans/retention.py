@@ -129,3 +129,30 @@ def user_activity_deciles(facts: DataFrame, users: DataFrame) -> DataFrame:
         "user_id", "region", "acquisition_channel", "active_days", "total_events",
         "avg_events_per_active_day", "activity_decile",
     )
+
+
+# Reference formulations in DuckDB SQL over E (see cleansing.with_clean_events_sql),
+# using EXISTS rather than the window rewrite above.
+USER_DAILY_ACTIVITY_SQL = "SELECT user_id, event_date, count(*) AS events FROM E GROUP BY user_id, event_date"
+
+NEW_VS_RETURNING_SQL = """
+WITH ud AS (SELECT DISTINCT user_id, event_date FROM E),
+     firsts AS (SELECT user_id, min(event_date) AS first_date FROM ud GROUP BY user_id)
+SELECT ud.event_date,
+       count(*) FILTER (WHERE ud.event_date = f.first_date) AS new_users,
+       count(*) FILTER (WHERE ud.event_date > f.first_date) AS returning_users
+FROM ud JOIN firsts f USING (user_id) GROUP BY ud.event_date
+"""
+
+REVISIT_RATE_SQL = """
+WITH ud AS (SELECT DISTINCT user_id, event_date FROM E),
+     marked AS (
+       SELECT b.event_date AS base_date, b.user_id,
+              EXISTS (SELECT 1 FROM ud r WHERE r.user_id = b.user_id
+                      AND r.event_date > b.event_date AND r.event_date <= b.event_date + 7) AS back
+       FROM ud b)
+SELECT base_date, count(*) AS base_users, count(*) FILTER (WHERE back) AS revisited_users_7d,
+       CAST(((2 * count(*) FILTER (WHERE back) * 10000 + count(*)) // (2 * count(*))) / 10000 AS DECIMAL(10, 4))
+         AS revisit_rate_7d
+FROM marked GROUP BY base_date
+"""
