@@ -19,8 +19,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from contentpulse.functions.text import path_date
 from contentpulse.operators import cleansing, dimensions, facts
-from contentpulse.plans import kpis, marts, rankings, retention
+from contentpulse.plans import kpis, marts, quality, rankings, report, retention, warehouse
+from contentpulse.runtime import checkpoint_root, new_work_dir
 from contentpulse.sources.landing import read_table
 
 REGISTRATION_TIME = dt.datetime(2026, 4, 6)
@@ -49,7 +53,10 @@ def event_types_dimension(spark: SparkSession, landing_dir: str, events: DataFra
 
 
 def warehouse_tables(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
-    e = events_table(spark, landing_dir)
+    """E, U, C, T and F; E is materialised once in the shared checkpoint folder
+    because the event-type dimension, the facts and the size check all read it."""
+    checkpoint_root(spark)
+    e = events_table(spark, landing_dir).checkpoint(eager=True)
     u = users_dimension(spark, landing_dir)
     c = contents_dimension(spark, landing_dir)
     t = event_types_dimension(spark, landing_dir, e)
@@ -110,10 +117,6 @@ def orphan_events(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def fact_month_partitions(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return facts.fact_month_partitions(warehouse_tables(spark, landing_dir)["F"])
-
-
 # ---- KPIs over E ----------------------------------------------------------------
 
 def dau(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -221,3 +224,94 @@ def mart_content_daily_dw(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def ctr_daily_from_mart(spark: SparkSession, landing_dir: str) -> DataFrame:
     return marts.ctr_daily_from_mart(marts.mart_content_daily(events_table(spark, landing_dir)))
+
+
+def daily_kpi_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Builds the report, writes it as a table, and returns the stored table."""
+    target = new_work_dir(spark, "daily_kpi_report")
+    report.daily_kpi_report(events_table(spark, landing_dir)).write.parquet(target)
+    return spark.read.parquet(target).select(*report.REPORT_COLUMNS)
+
+
+# ---- warehouse loads ------------------------------------------------------------
+
+def _load_into(spark: SparkSession, landing_dir: str, wh: warehouse.Warehouse) -> DataFrame:
+    return warehouse.load_warehouse(
+        spark,
+        wh,
+        read_table(spark, landing_dir, "user_extracts"),
+        read_table(spark, landing_dir, "content_extracts"),
+        read_table(spark, landing_dir, "event_logs"),
+        read_table(spark, landing_dir, "event_type_codes"),
+        REGISTRATION_TIME,
+    )
+
+
+def load_warehouse(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Whole load into a fresh warehouse; returns row counts per stage."""
+    wh = warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    return _load_into(spark, landing_dir, wh)
+
+
+def fact_month_partitions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Loads a fresh warehouse and reports the month partitions of its fact table."""
+    wh = warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    _load_into(spark, landing_dir, wh)
+    return facts.fact_month_partitions(wh.fact_table())
+
+
+def _warehouse_with_dimensions(spark: SparkSession, landing_dir: str) -> warehouse.Warehouse:
+    wh = warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    wh.merge_users(cleansing.clean_users(read_table(spark, landing_dir, "user_extracts")))
+    wh.merge_contents(cleansing.clean_contents(read_table(spark, landing_dir, "content_extracts")))
+    wh.seed_event_types(read_table(spark, landing_dir, "event_type_codes"))
+    wh.register_event_types(events_table(spark, landing_dir), REGISTRATION_TIME)
+    return wh
+
+
+def append_new_facts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Loads every landing file into an empty fact table; attempted and inserted rows per file."""
+    wh = _warehouse_with_dimensions(spark, landing_dir)
+    return warehouse.load_event_files(wh, read_table(spark, landing_dir, "event_logs"))
+
+
+def daily_incremental_run(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Runs the daily cycle for every landing date; returns the mart after the last run."""
+    wh = _warehouse_with_dimensions(spark, landing_dir)
+    return warehouse.daily_incremental_run(wh, read_table(spark, landing_dir, "event_logs"))
+
+
+def check_constraints(spark: SparkSession, landing_dir: str) -> DataFrame:
+    e = events_table(spark, landing_dir).checkpoint(eager=True)
+    return quality.check_constraints(
+        users_dimension(spark, landing_dir), contents_dimension(spark, landing_dir),
+        event_types_dimension(spark, landing_dir, e), e,
+    )
+
+
+def strict_log_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Strict load into a fresh folder; returns the cells that fail typing."""
+    return quality.strict_log_load(
+        spark,
+        read_table(spark, landing_dir, "user_extracts"),
+        read_table(spark, landing_dir, "content_extracts"),
+        read_table(spark, landing_dir, "event_logs"),
+        new_work_dir(spark, "strict_load"),
+    )
+
+
+REFRESH_BUILT_AT = dt.datetime(2026, 3, 21)
+REFRESH_CUTOFF = dt.date(2026, 3, 20)
+
+
+def refresh_mart(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A mart built from files landed up to the cut-off, then refreshed for the dates later files touch."""
+    raw = read_table(spark, landing_dir, "event_logs")
+    wh = warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    early = raw.where(path_date("src_file", "dt") <= F.lit(REFRESH_CUTOFF))
+    wh.upsert_mart(marts.mart_content_daily(cleansing.clean_events(early)), REFRESH_BUILT_AT)
+    events = cleansing.finish_events(cleansing.kept_event_rows(raw), carry=("src_file",))
+    late_dates = events.where(path_date("src_file", "dt") > F.lit(REFRESH_CUTOFF)).select("event_date").distinct()
+    chosen = events.join(late_dates, "event_date", "left_semi").drop("src_file")
+    wh.upsert_mart(marts.mart_content_daily(chosen), REGISTRATION_TIME)
+    return wh.mart().select(*marts.MART_COLUMNS, "created_at")

@@ -99,7 +99,7 @@ def validate_events(raw: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
-def _finish_events(kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def finish_events(kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Defaults, dwell and metadata repair for kept rows; `carry` keeps landing columns."""
     prepared = with_repaired_json(staged(kept, _dwell_t=strip_ws("_raw_dwell_seconds")), "_raw_metadata", "_metadata")
     return prepared.select(
@@ -126,12 +126,12 @@ def kept_event_rows(raw: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
 
 def clean_events(raw: DataFrame) -> DataFrame:
     """The canonical event table E: one row per event_id."""
-    return _finish_events(kept_event_rows(raw))
+    return finish_events(kept_event_rows(raw))
 
 
 def clean_events_by_file(raw: DataFrame) -> DataFrame:
     """E computed per landing file: first row per (src_file, event_id), keeping ingest_seq and src_file."""
-    return _finish_events(kept_event_rows(raw, ("src_file",)), carry=("ingest_seq", "src_file"))
+    return finish_events(kept_event_rows(raw, ("src_file",)), carry=("ingest_seq", "src_file"))
 
 
 def event_rejects(raw: DataFrame) -> DataFrame:
