@@ -25,7 +25,8 @@ from contentpulse.functions.text import path_date
 from contentpulse.operators import cleansing, dimensions, facts
 from contentpulse.plans import kpis, marts, quality, rankings, report, retention, warehouse
 from contentpulse.runtime import checkpoint_root, new_work_dir
-from contentpulse.sources.landing import read_table
+from contentpulse.sources.landing import read_table, stream_path
+from contentpulse.streaming import live
 
 REGISTRATION_TIME = dt.datetime(2026, 4, 6)
 
@@ -315,3 +316,36 @@ def refresh_mart(spark: SparkSession, landing_dir: str) -> DataFrame:
     chosen = events.join(late_dates, "event_date", "left_semi").drop("src_file")
     wh.upsert_mart(marts.mart_content_daily(chosen), REGISTRATION_TIME)
     return wh.mart().select(*marts.MART_COLUMNS, "created_at")
+
+
+# ---- streams over posted bodies ----------------------------------------------------
+
+def _run_intake(spark: SparkSession, landing_dir: str, **keep) -> live.LiveTables:
+    """Materialise the dimensions, then consume every posted body available."""
+    wh = warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    users = wh.merge_users(cleansing.clean_users(read_table(spark, landing_dir, "user_extracts")))
+    contents = wh.merge_contents(cleansing.clean_contents(read_table(spark, landing_dir, "content_extracts")))
+    tables = live.LiveTables(new_work_dir(spark, "intake"))
+    live.run_intake_stream(spark, stream_path(landing_dir, "api_events"), users, contents, tables, **keep)
+    return tables
+
+
+def ingest_event_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return live.accepted_table(spark, _run_intake(spark, landing_dir))
+
+
+def api_event_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return live.rejects_table(spark, _run_intake(spark, landing_dir))
+
+
+def dau_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return live.dau_table(spark, _run_intake(spark, landing_dir, keep_dau=True))
+
+
+def dau_latest_stream(spark: SparkSession, landing_dir: str, n: int = 30) -> DataFrame:
+    tables = _run_intake(spark, landing_dir, keep_dau=True, keep_latest=True, latest_n=n)
+    return live.latest_table(spark, tables)
+
+
+def mart_content_daily_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return live.mart_table(spark, _run_intake(spark, landing_dir, keep_mart=True))

@@ -31,3 +31,12 @@ def require_columns(df: DataFrame, required: tuple[str, ...], what: str) -> None
     missing = [c for c in required if c not in df.columns]
     if missing:
         raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
+
+
+def stream_path(base_dir: str, name: str) -> str:
+    """A path a file stream can watch that matches exactly the table file `name`.parquet.
+
+    File streams watch folders or globs, not single files; a one-letter
+    character class turns the file name into a glob that matches only itself.
+    """
+    return f"{base_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
