@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from contentpulse.functions.text import path_date
 from contentpulse.operators import cleansing, dimensions, facts
-from contentpulse.plans import kpis, marts, quality, rankings, report, retention, warehouse
+from contentpulse.plans import approx, kpis, marts, quality, rankings, report, retention, warehouse
 from contentpulse.runtime import checkpoint_root, new_work_dir
 from contentpulse.sources.landing import read_table, stream_path
 from contentpulse.streaming import live
@@ -261,7 +261,8 @@ def fact_month_partitions(spark: SparkSession, landing_dir: str) -> DataFrame:
     return facts.fact_month_partitions(wh.fact_table())
 
 
-def _warehouse_with_dimensions(spark: SparkSession, landing_dir: str) -> warehouse.Warehouse:
+def warehouse_with_dimensions(spark: SparkSession, landing_dir: str) -> warehouse.Warehouse:
+    """A fresh warehouse holding the merged dimensions and registered event types."""
     wh = warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
     wh.merge_users(cleansing.clean_users(read_table(spark, landing_dir, "user_extracts")))
     wh.merge_contents(cleansing.clean_contents(read_table(spark, landing_dir, "content_extracts")))
@@ -272,13 +273,13 @@ def _warehouse_with_dimensions(spark: SparkSession, landing_dir: str) -> warehou
 
 def append_new_facts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Loads every landing file into an empty fact table; attempted and inserted rows per file."""
-    wh = _warehouse_with_dimensions(spark, landing_dir)
+    wh = warehouse_with_dimensions(spark, landing_dir)
     return warehouse.load_event_files(wh, read_table(spark, landing_dir, "event_logs"))
 
 
 def daily_incremental_run(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Runs the daily cycle for every landing date; returns the mart after the last run."""
-    wh = _warehouse_with_dimensions(spark, landing_dir)
+    wh = warehouse_with_dimensions(spark, landing_dir)
     return warehouse.daily_incremental_run(wh, read_table(spark, landing_dir, "event_logs"))
 
 
@@ -349,3 +350,18 @@ def dau_latest_stream(spark: SparkSession, landing_dir: str, n: int = 30) -> Dat
 
 def mart_content_daily_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     return live.mart_table(spark, _run_intake(spark, landing_dir, keep_mart=True))
+
+
+# ---- approximate measures -----------------------------------------------------------
+
+def approx_dau(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return approx.approx_dau(events_table(spark, landing_dir))
+
+
+def approx_content_daily_viewers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return approx.approx_content_daily_viewers(events_table(spark, landing_dir))
+
+
+def approx_activity_deciles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    w = warehouse_tables(spark, landing_dir)
+    return approx.approx_activity_deciles(w["F"], w["U"])
