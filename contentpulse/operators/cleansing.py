@@ -30,7 +30,7 @@ from contentpulse.functions.text import (
     strip_ws,
     timestamp_of_stripped,
 )
-from contentpulse.operators.dedup import keep_first
+from contentpulse.operators.dedup import keep_first, rank_in_landing_order
 
 # Defaults for missing cells, as the loading rules define them.
 EVENT_DEFAULTS = {"session_id": "unknown_session", "event_type": "view", "device_type": "mobile", "referrer": "unknown"}
@@ -120,8 +120,9 @@ def finish_events(kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 def kept_event_rows(raw: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """The valid raw rows that survive keep-first per event_id (per `within` group too)."""
-    valid = validate_events(raw).where(F.col("reason").isNull()).drop("reason")
-    return keep_first(valid, (*within, "event_id"), "ingest_seq")
+    checked = validate_events(raw)
+    kept = keep_first(checked, (*within, "event_id"), "ingest_seq", eligible=F.col("reason").isNull())
+    return kept.drop("reason")
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
@@ -137,19 +138,16 @@ def clean_events_by_file(raw: DataFrame) -> DataFrame:
 def event_rejects(raw: DataFrame) -> DataFrame:
     """Every raw event row that clean_events does not keep, with the first reason that applies."""
     checked = validate_events(raw).select("ingest_seq", "src_file", "event_id", "reason")
-    invalid = checked.where(F.col("reason").isNotNull())
-    valid = checked.where(F.col("reason").isNull())
-    kept = keep_first(valid.select("event_id", "ingest_seq"), ["event_id"], "ingest_seq")
-    duplicates = valid.join(kept.select("ingest_seq"), "ingest_seq", "left_anti").withColumn(
-        "reason", F.lit("duplicate_event_id")
-    )
-    return invalid.unionByName(duplicates).select("ingest_seq", "src_file", "event_id", "reason")
+    rank = rank_in_landing_order(["event_id"], "ingest_seq", eligible=F.col("reason").isNull())
+    ranked = checked.withColumn("_rank", rank)
+    final = F.coalesce(F.col("reason"), F.when(F.col("_rank") > 1, F.lit("duplicate_event_id")))
+    return ranked.select("ingest_seq", "src_file", "event_id", final.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def canonicalize_event_ids(raw: DataFrame) -> DataFrame:
     """Raw and canonical id of every row whose id is not blank."""
-    ids = raw.select("ingest_seq", F.col("event_id").alias("event_id_raw"))
-    return with_canonical_event_id(ids, "event_id_raw", "event_id").where(F.col("event_id").isNotNull())
+    ids = raw.select("ingest_seq", F.col("event_id").alias("event_id_raw")).where(strip_ws("event_id_raw") != "")
+    return with_canonical_event_id(ids, "event_id_raw", "event_id")
 
 
 def repair_metadata(raw: DataFrame) -> DataFrame:

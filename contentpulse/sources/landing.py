@@ -24,7 +24,18 @@ class MissingColumnsError(ValueError):
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """A landing table, spread over the cluster's cores when its files arrive in too few splits.
+
+    Cleansing does regex, hashing and JSON work per row. A landing table made of
+    a handful of large row groups would run that work in a handful of tasks; it
+    is then redistributed round-robin first. A table already split into at
+    least as many partitions as there are cores is read as is (no shuffle).
+    """
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores * 2)
+    return df
 
 
 def require_columns(df: DataFrame, required: tuple[str, ...], what: str) -> None:
