@@ -30,7 +30,7 @@ from contentpulse.functions.text import (
     strip_ws,
     timestamp_of_stripped,
 )
-from contentpulse.operators.dedup import keep_first, rank_in_landing_order
+from contentpulse.operators.dedup import keep_first
 
 # Defaults for missing cells, as the loading rules define them.
 EVENT_DEFAULTS = {"session_id": "unknown_session", "event_type": "view", "device_type": "mobile", "referrer": "unknown"}
@@ -67,36 +67,42 @@ def dwell_from_stripped(t: Column) -> Column:
 
 
 def validate_events(raw: DataFrame) -> DataFrame:
-    """Typed key columns plus `reason` (null for a valid row) for every raw event row."""
+    """Typed key columns plus `reason` (null for a valid row) for every raw event row.
+
+    `reason` is derived from cheap checks on the trimmed text, not from the typed
+    values: a filter on it may be pushed down to the scan and inlined there, and
+    it must not drag the id-hashing expressions along.
+    """
     cells = raw.select(
         "ingest_seq",
         "src_file",
         *[cell(raw, c).alias(f"_raw_{c}") for c in ("event_id", "event_ts", "user_id", "content_id")],
         *[cell(raw, c).alias(f"_raw_{c}") for c in _PASSED_THROUGH],
     )
-    with_id = with_canonical_event_id(cells, "_raw_event_id", "event_id")
     stripped = staged(
-        with_id,
+        cells,
         _ts_t=strip_ws("_raw_event_ts"),
         _uid_t=strip_ws("_raw_user_id"),
         _cid_t=strip_ws("_raw_content_id"),
+        _id_blank=F.coalesce(strip_ws("_raw_event_id") == "", F.lit(True)),
     )
-    typed = stripped.select(
-        "ingest_seq",
-        "src_file",
-        "event_id",
-        timestamp_of_stripped(F.col("_ts_t")).alias("event_ts"),
-        integer_part_of_stripped(F.col("_uid_t")).alias("user_id"),
-        integer_part_of_stripped(F.col("_cid_t")).alias("content_id"),
-        *[f"_raw_{c}" for c in _PASSED_THROUGH],
+    typed = staged(
+        stripped,
+        event_ts=timestamp_of_stripped(F.col("_ts_t")),
+        user_id=integer_part_of_stripped(F.col("_uid_t")),
+        content_id=integer_part_of_stripped(F.col("_cid_t")),
     )
     reason = (
-        F.when(F.col("event_id").isNull(), F.lit("missing_event_id"))
+        F.when(F.col("_id_blank"), F.lit("missing_event_id"))
         .when(F.col("event_ts").isNull(), F.lit("bad_event_ts"))
         .when(F.col("user_id").isNull(), F.lit("bad_user_id"))
         .when(F.col("content_id").isNull(), F.lit("bad_content_id"))
     )
-    return typed.withColumn("reason", reason)
+    with_id = with_canonical_event_id(typed, "_raw_event_id", "event_id")
+    return with_id.select(
+        "ingest_seq", "src_file", "event_id", "event_ts", "user_id", "content_id",
+        *[f"_raw_{c}" for c in _PASSED_THROUGH], reason.alias("reason"),
+    )
 
 
 def finish_events(kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -136,12 +142,28 @@ def clean_events_by_file(raw: DataFrame) -> DataFrame:
 
 
 def event_rejects(raw: DataFrame) -> DataFrame:
-    """Every raw event row that clean_events does not keep, with the first reason that applies."""
-    checked = validate_events(raw).select("ingest_seq", "src_file", "event_id", "reason")
-    rank = rank_in_landing_order(["event_id"], "ingest_seq", eligible=F.col("reason").isNull())
-    ranked = checked.withColumn("_rank", rank)
-    final = F.coalesce(F.col("reason"), F.when(F.col("_rank") > 1, F.lit("duplicate_event_id")))
-    return ranked.select("ingest_seq", "src_file", "event_id", final.alias("reason")).where(F.col("reason").isNotNull())
+    """Every raw event row that clean_events does not keep, with the first reason that applies.
+
+    The first landing position of each valid id comes from a partial aggregate;
+    each row is then compared with it through a join on the id. Rows without an
+    id join on their own landing position instead, so missing ids never pile up
+    in one task, and adaptive execution splits an id replayed very many times.
+    No filter sits below the join: a filter on the validity reason would be
+    pushed into the scan and re-evaluate the parsing expressions there.
+    """
+    checked = validate_events(raw).select(
+        "ingest_seq", "src_file", "event_id", "reason",
+        # Never null (the last fallback is a literal), so no null filter is inferred on it.
+        F.coalesce(F.col("event_id"), F.concat(F.lit("#"), F.col("ingest_seq").cast("string")), F.lit("#")).alias("_key"),
+    )
+    firsts = checked.groupBy("_key").agg(
+        F.min(F.when(F.col("reason").isNull(), F.col("ingest_seq"))).alias("_first_seq")
+    )
+    compared = checked.join(firsts, "_key", "left")
+    final = F.coalesce(
+        F.col("reason"), F.when(F.col("ingest_seq") > F.col("_first_seq"), F.lit("duplicate_event_id"))
+    )
+    return compared.select("ingest_seq", "src_file", "event_id", final.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def canonicalize_event_ids(raw: DataFrame) -> DataFrame:

@@ -182,8 +182,6 @@ def refresh_touched_mart_rows(warehouse: Warehouse, load_id: str, now: dt.dateti
         stored.where(F.col("load_id") == load_id)
         .select(F.col("event_date"), "content_id").distinct()
     )
-    if touched.isEmpty():
-        return
     affected = stored.join(touched, ["event_date", "content_id"], "left_semi").select(*facts.FACT_COLUMNS)
     warehouse.upsert_mart(marts.mart_content_daily(affected), now)
 
