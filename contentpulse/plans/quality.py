@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from contentpulse.functions.text import integer_part, is_missing, strict_whole_number, timestamp_of_stripped
 from contentpulse.operators.positions import with_position
-from contentpulse.sources.storage import complete_table
+from contentpulse.sources.storage import complete_table, rebalanced
 
 # Length limits of the warehouse columns (characters).
 USER_LENGTHS = {"age_group": 20, "gender": 10, "region": 100, "acquisition_channel": 50}
@@ -154,5 +154,5 @@ def strict_log_load(spark: SparkSession, users: DataFrame, contents: DataFrame,
     )
     typed_users.write.mode("append").parquet(f"{target.rstrip('/')}/dim_users")
     typed_contents.write.mode("append").parquet(f"{target.rstrip('/')}/dim_content")
-    typed_events.write.mode("append").partitionBy("event_date").parquet(event_path)
+    rebalanced(typed_events, "event_date").write.mode("append").partitionBy("event_date").parquet(event_path)
     return failures

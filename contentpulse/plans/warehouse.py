@@ -26,7 +26,7 @@ from contentpulse.functions.text import path_date
 from contentpulse.operators import cleansing, dimensions, facts
 from contentpulse.plans import marts
 from contentpulse.sources.landing import REQUIRED_EVENT_COLUMNS, require_columns
-from contentpulse.sources.storage import SnapshotTable, path_exists
+from contentpulse.sources.storage import SnapshotTable, path_exists, rebalanced
 
 DEFAULT_LOAD_TIME = dt.datetime(2026, 4, 6)
 
@@ -92,11 +92,9 @@ class Warehouse:
         ).select("event_id", "_w.*")
         stored = self.facts()
         new = winners if stored is None else winners.join(stored.select("event_id"), "event_id", "left_anti")
-        (
-            new.select(*facts.FACT_COLUMNS, "src_file", F.lit(load_id).alias("load_id"),
-                       F.trunc("event_date", "month").alias("event_month"))
-            .write.mode("append").partitionBy("event_month").parquet(self.fact_path)
-        )
+        stored_rows = new.select(*facts.FACT_COLUMNS, "src_file", F.lit(load_id).alias("load_id"),
+                                 F.trunc("event_date", "month").alias("event_month"))
+        rebalanced(stored_rows, "event_month").write.mode("append").partitionBy("event_month").parquet(self.fact_path)
         attempted = resolved.groupBy("src_file").agg(F.count("*").alias("attempted"))
         inserted = (
             self.spark.read.parquet(self.fact_path)
@@ -112,7 +110,7 @@ class Warehouse:
         """Upsert recomputed content-day rows; only their stat_date partitions are rewritten."""
         merged = marts.upsert_mart(self.mart(), recomputed, now)
         (
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            rebalanced(merged, "stat_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("stat_date").parquet(self.mart_path)
         )
 

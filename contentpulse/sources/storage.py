@@ -62,3 +62,14 @@ class SnapshotTable:
         target = f"{self.path}/v={nxt:06d}"
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
+
+
+def rebalanced(df: DataFrame, *columns: str) -> DataFrame:
+    """Prepare a frame for a write partitioned by `columns`.
+
+    The rebalance hint lets adaptive execution merge small output partitions
+    (few files per table partition) and split a partition value that holds
+    most rows (no single writer for a hot date), which hash repartitioning by
+    the partition column alone would not do.
+    """
+    return df.hint("rebalance", *columns)

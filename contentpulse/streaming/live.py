@@ -22,11 +22,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentpulse.plans import marts
-from contentpulse.sources.storage import SnapshotTable, path_exists
+from contentpulse.sources.storage import SnapshotTable, path_exists, rebalanced
 from contentpulse.streaming.intake import (
     ACCEPTED_COLUMNS,
     ACCEPTED_TABLE_SCHEMA,
@@ -73,7 +74,7 @@ class LiveTables:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    rebalanced(df, *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
 def stored_accepted(spark: SparkSession, tables: LiveTables) -> DataFrame:
@@ -92,7 +93,7 @@ def update_dau(spark: SparkSession, tables: LiveTables, batch_events: DataFrame)
     new_pairs = pairs if state is None else pairs.join(
         state.join(touched, "event_date", "left_semi"), ["event_date", "user_id"], "left_anti"
     )
-    new_pairs.write.mode("append").partitionBy("event_date").parquet(tables.user_days)
+    rebalanced(new_pairs, "event_date").write.mode("append").partitionBy("event_date").parquet(tables.user_days)
     recount = (
         spark.read.parquet(tables.user_days).join(touched, "event_date", "left_semi")
         .groupBy("event_date").agg(F.count("*").alias("dau"))
@@ -138,10 +139,12 @@ def run_intake_stream(
     bodies = reader.parquet(source)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = check_bodies(batch, users, contents, default_referrer)
+        # Both outputs read the same checked rows; keep them for the two writes.
+        checked = check_bodies(batch, users, contents, default_referrer).persist(StorageLevel.MEMORY_AND_DISK)
         tag = F.lit(batch_id).cast("long").alias("batch_id")
         _overwrite_partitions(accepted_rows(checked).select("*", tag), tables.accepted, ["batch_id", "event_date"])
         _overwrite_partitions(refused_rows(checked).select("*", tag), tables.rejects, ["batch_id"])
+        checked.unpersist()
         if not (keep_dau or keep_mart):
             return
         this_batch = stored_accepted(spark, tables).where(F.col("batch_id") == batch_id)
