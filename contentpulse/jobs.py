@@ -365,3 +365,9 @@ def approx_content_daily_viewers(spark: SparkSession, landing_dir: str) -> DataF
 def approx_activity_deciles(spark: SparkSession, landing_dir: str) -> DataFrame:
     w = warehouse_tables(spark, landing_dir)
     return approx.approx_activity_deciles(w["F"], w["U"])
+
+
+def approx_content_period_viewers(spark: SparkSession, landing_dir: str, as_of: dt.date = rankings.DEFAULT_AS_OF,
+                                  days: int = 7) -> DataFrame:
+    """Distinct viewers per content over the last `days` days, merged from daily viewer sketches."""
+    return approx.approx_content_period_viewers(events_table(spark, landing_dir), as_of, days)

@@ -16,6 +16,8 @@ aggregate). The estimated position then gives the tile.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -63,6 +65,19 @@ def viewers_over_period(sketches: DataFrame) -> DataFrame:
     return merged.select("content_id", F.hll_sketch_estimate("s").cast("double").alias("viewers_estimate"))
 
 
+def approx_content_period_viewers(events: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
+    """Estimated distinct viewers per content over the `days` days ending at as_of (inclusive).
+
+    Daily viewer sketches are the stored mart measure; a period is answered by
+    merging them, without going back to the events.
+    """
+    start = as_of - dt.timedelta(days=days - 1)
+    sketches = content_day_viewer_sketches(events).where(
+        (F.col("stat_date") >= F.lit(start)) & (F.col("stat_date") <= F.lit(as_of))
+    )
+    return viewers_over_period(sketches)
+
+
 def approx_activity_deciles(facts: DataFrame, users: DataFrame) -> DataFrame:
     activity = user_activity(facts, users).select("user_id", "avg_events_per_active_day")
     levels = [k / QUANTILE_STEPS for k in range(1, QUANTILE_STEPS)]
