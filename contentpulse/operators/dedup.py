@@ -21,14 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def rank_in_landing_order(keys: Sequence[str], order: str, eligible: Column | None = None) -> Column:
+def rank_in_landing_order(keys: Sequence[str], order: str | Sequence[str], eligible: Column | None = None) -> Column:
     """1 for the first eligible row per key (eligible rows rank before the rest)."""
-    ordering = [F.col(order)] if eligible is None else [F.when(eligible, 0).otherwise(1), F.col(order)]
+    ordering = [F.col(c) for c in ([order] if isinstance(order, str) else order)]
+    if eligible is not None:
+        ordering = [F.when(eligible, 0).otherwise(1), *ordering]
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*ordering))
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: str, eligible: Column | None = None) -> DataFrame:
-    """One row per key: the eligible row with the smallest `order` value (order must be unique)."""
+def keep_first(df: DataFrame, keys: Sequence[str], order: str | Sequence[str], eligible: Column | None = None) -> DataFrame:
+    """One row per key: the eligible row first in `order` (one column or several; the order must be total)."""
     ranked = df.withColumn("_rank", rank_in_landing_order(keys, order, eligible))
     winner = F.col("_rank") == 1
     if eligible is not None:

@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 
 from contentpulse.functions.text import path_date
 from contentpulse.operators import cleansing, dimensions, facts
+from contentpulse.operators.dedup import keep_first
 from contentpulse.plans import marts
 from contentpulse.sources.landing import REQUIRED_EVENT_COLUMNS, require_columns
 from contentpulse.sources.storage import SnapshotTable, path_exists, rebalanced
@@ -86,15 +87,15 @@ class Warehouse:
         since a replayed event may carry a timestamp in another month.
         """
         ordered = resolved.withColumn("_file_date", path_date("src_file", "dt"))
-        winners = ordered.groupBy("event_id").agg(
-            F.min_by(F.struct(*[c for c in ordered.columns if c != "event_id"]),
-                     F.struct("_file_date", "src_file", "ingest_seq")).alias("_w")
-        ).select("event_id", "_w.*")
+        winners = keep_first(ordered, ["event_id"], ["_file_date", "src_file", "ingest_seq"])
         stored = self.facts()
         new = winners if stored is None else winners.join(stored.select("event_id"), "event_id", "left_anti")
         stored_rows = new.select(*facts.FACT_COLUMNS, "src_file", F.lit(load_id).alias("load_id"),
                                  F.trunc("event_date", "month").alias("event_month"))
-        rebalanced(stored_rows, "event_month").write.mode("append").partitionBy("event_month").parquet(self.fact_path)
+        (
+            rebalanced(stored_rows, "event_month").sortWithinPartitions("event_month", "event_date", "content_id")
+            .write.mode("append").partitionBy("event_month").parquet(self.fact_path)
+        )
         attempted = resolved.groupBy("src_file").agg(F.count("*").alias("attempted"))
         inserted = (
             self.spark.read.parquet(self.fact_path)
@@ -174,13 +175,17 @@ def load_event_files(
 
 
 def refresh_touched_mart_rows(warehouse: Warehouse, load_id: str, now: dt.datetime) -> None:
-    """Recompute the mart rows of every (date, content) the given load stored a fact for."""
+    """Recompute the mart rows of every (date, content) the given load stored a fact for.
+
+    The touched keys carry their event month, the fact table's partition column,
+    so only the months a load touched are read back.
+    """
     stored = warehouse.facts()
     touched = (
         stored.where(F.col("load_id") == load_id)
-        .select(F.col("event_date"), "content_id").distinct()
+        .select("event_month", "event_date", "content_id").distinct()
     )
-    affected = stored.join(touched, ["event_date", "content_id"], "left_semi").select(*facts.FACT_COLUMNS)
+    affected = stored.join(touched, ["event_month", "event_date", "content_id"], "left_semi").select(*facts.FACT_COLUMNS)
     warehouse.upsert_mart(marts.mart_content_daily(affected), now)
 
 
