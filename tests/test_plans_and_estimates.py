@@ -56,3 +56,25 @@ def test_approx_dau_and_deciles_within_bounds(spark, medium_dir):
     for a, b in zip(by_mean, by_mean[1:]):
         if a["avg_events_per_active_day"] > b["avg_events_per_active_day"]:
             assert a["activity_decile"] <= b["activity_decile"]
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_dir):
+    from contentpulse.operators import cleansing
+    from contentpulse.plans import marts, retention
+    from contentpulse.sources.landing import read_table
+
+    raw = read_table(spark, small_dir, "event_logs")
+    results = []
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions, split in ((3, 1), (23, 11)):
+            spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+            events = cleansing.clean_events(raw.repartition(split))
+            results.append((
+                sorted(map(tuple, marts.mart_content_daily(events).collect())),
+                sorted(map(tuple, retention.revisit_rate(events).collect())),
+                sorted(map(tuple, cleansing.event_rejects(raw.repartition(split)).collect())),
+            ))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1]
