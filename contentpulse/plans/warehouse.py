@@ -89,7 +89,14 @@ class Warehouse:
         ordered = resolved.withColumn("_file_date", path_date("src_file", "dt"))
         winners = keep_first(ordered, ["event_id"], ["_file_date", "src_file", "ingest_seq"])
         stored = self.facts()
-        new = winners if stored is None else winners.join(stored.select("event_id"), "event_id", "left_anti")
+        if stored is None:
+            new = winners
+        else:
+            # Narrow the stored ids to those the batch carries before the anti-join:
+            # the batch side is small, so the stored id column is filtered while it
+            # is scanned instead of being shuffled whole on every load.
+            seen = stored.select("event_id").join(winners.select("event_id"), "event_id", "left_semi")
+            new = winners.join(seen, "event_id", "left_anti")
         stored_rows = new.select(*facts.FACT_COLUMNS, "src_file", F.lit(load_id).alias("load_id"),
                                  F.trunc("event_date", "month").alias("event_month"))
         (
