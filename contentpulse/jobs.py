@@ -34,20 +34,24 @@ REGISTRATION_TIME = dt.datetime(2026, 4, 6)
 # ---- shared derived tables -------------------------------------------------
 
 def events_table(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """E: the canonical event table from event_logs."""
     return cleansing.clean_events(read_table(spark, landing_dir, "event_logs"))
 
 
 def users_dimension(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """U: every user extract merged into an empty user dimension."""
     cleaned = cleansing.clean_users(read_table(spark, landing_dir, "user_extracts"))
     return dimensions.merge_dim_users(None, cleaned)
 
 
 def contents_dimension(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """C: every content extract merged into an empty content dimension."""
     cleaned = cleansing.clean_contents(read_table(spark, landing_dir, "content_extracts"))
     return dimensions.merge_dim_contents(None, cleaned)
 
 
 def event_types_dimension(spark: SparkSession, landing_dir: str, events: DataFrame | None = None) -> DataFrame:
+    """T: the seeded event types extended with the types of E."""
     events = events if events is not None else events_table(spark, landing_dir)
     codes = read_table(spark, landing_dir, "event_type_codes")
     return dimensions.register_event_types(codes, events, REGISTRATION_TIME)
@@ -67,52 +71,64 @@ def warehouse_tables(spark: SparkSession, landing_dir: str) -> dict[str, DataFra
 # ---- cleansing ----------------------------------------------------------------
 
 def clean_events(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Canonical events: typed columns, defaults, repaired ids and metadata, first row per event id."""
     return events_table(spark, landing_dir)
 
 
 def clean_users(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Typed user rows per extract file: invalid ids dropped, defaults applied, first row per user and file."""
     return cleansing.clean_users(read_table(spark, landing_dir, "user_extracts"))
 
 
 def clean_contents(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Typed content rows per extract file: invalid ids dropped, defaults applied, first row per content and file."""
     return cleansing.clean_contents(read_table(spark, landing_dir, "content_extracts"))
 
 
 def canonicalize_event_ids(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Raw and canonical event id of every row with a non-blank id."""
     return cleansing.canonicalize_event_ids(read_table(spark, landing_dir, "event_logs"))
 
 
 def repair_metadata(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Metadata of every raw event row, repaired so that each value is valid JSON."""
     return cleansing.repair_metadata(read_table(spark, landing_dir, "event_logs"))
 
 
 def event_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Raw event rows that cleansing drops, with the first reason that applies."""
     return cleansing.event_rejects(read_table(spark, landing_dir, "event_logs"))
 
 
 def user_daily_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Events per (user, date): the shared base of the retention jobs."""
     return retention.user_daily_activity(events_table(spark, landing_dir))
 
 
 # ---- dimensions and facts -----------------------------------------------------
 
 def merge_dim_users(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """User dimension after merging every extract in file order (type 1, stable keys)."""
     return users_dimension(spark, landing_dir)
 
 
 def merge_dim_contents(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Content dimension after merging every extract in file order (type 1, stable keys)."""
     return contents_dimension(spark, landing_dir)
 
 
 def register_event_types(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Seeded event types plus every unseen type of the cleaned events."""
     return event_types_dimension(spark, landing_dir)
 
 
 def resolve_event_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Facts: cleaned events known to all dimensions, with their surrogate keys."""
     return warehouse_tables(spark, landing_dir)["F"]
 
 
 def orphan_events(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Cleaned events whose user or content is missing from the dimensions."""
     return facts.orphan_events(
         events_table(spark, landing_dir), users_dimension(spark, landing_dir), contents_dimension(spark, landing_dir)
     )
@@ -121,62 +137,77 @@ def orphan_events(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ---- KPIs over E ----------------------------------------------------------------
 
 def dau(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Distinct active users per event date."""
     return kpis.dau(events_table(spark, landing_dir))
 
 
 def dau_latest(spark: SparkSession, landing_dir: str, n: int = 30) -> DataFrame:
+    """DAU of the n newest dates with data, newest first."""
     return kpis.dau_latest(events_table(spark, landing_dir), n)
 
 
 def ctr_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Clicks over impressions per event date."""
     return kpis.ctr_daily(events_table(spark, landing_dir))
 
 
 def dwell_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Mean non-zero dwell of completed views per date."""
     return kpis.dwell_daily(events_table(spark, landing_dir))
 
 
 def funnel_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Impression, click and completion counts per date with step rates."""
     return kpis.funnel_daily(events_table(spark, landing_dir))
 
 
 def referrer_ctr(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """All-time click-through per referrer, best first."""
     return kpis.referrer_ctr(events_table(spark, landing_dir))
 
 
 def dwell_by_content_type(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Mean non-zero dwell of completed views per content type."""
     return kpis.dwell_by_content_type(events_table(spark, landing_dir), contents_dimension(spark, landing_dir))
 
 
 def category_engagement(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """All-time engagements per click by content category."""
     return kpis.category_engagement(events_table(spark, landing_dir), contents_dimension(spark, landing_dir))
 
 
 def new_vs_returning(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Active users per date split into first-time and returning users."""
     return retention.new_vs_returning(events_table(spark, landing_dir))
 
 
 def revisit_rate(spark: SparkSession, landing_dir: str, days: int = 7) -> DataFrame:
+    """Share of each day's users active again within the next `days` days."""
     return retention.revisit_rate(events_table(spark, landing_dir), days)
 
 
 def cohort_d1_retention(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Day-1 retention per Monday-based signup week, from first activity."""
     return retention.cohort_d1_retention(events_table(spark, landing_dir), users_dimension(spark, landing_dir))
 
 
 def top_content_by_viewers(spark: SparkSession, landing_dir: str, as_of: dt.date = rankings.DEFAULT_AS_OF, n: int = 10) -> DataFrame:
+    """Top n contents of the last seven days by distinct viewers."""
     return rankings.top_content_by_viewers(events_table(spark, landing_dir), contents_dimension(spark, landing_dir), as_of, n)
 
 
 def content_ranking(spark: SparkSession, landing_dir: str, as_of: dt.date = rankings.DEFAULT_AS_OF, n: int = 20) -> DataFrame:
+    """Top n contents of the last seven days by weighted engagement score."""
     return rankings.content_ranking(events_table(spark, landing_dir), contents_dimension(spark, landing_dir), as_of, n)
 
 
 def category_top_content(spark: SparkSession, landing_dir: str, as_of: dt.date = rankings.DEFAULT_AS_OF, n: int = 5) -> DataFrame:
+    """Per category, the n best contents of the last thirty days by score, then clicks."""
     return rankings.category_top_content(events_table(spark, landing_dir), contents_dimension(spark, landing_dir), as_of, n)
 
 
 def category_top_content_completed(spark: SparkSession, landing_dir: str, as_of: dt.date = rankings.DEFAULT_AS_OF, n: int = 5) -> DataFrame:
+    """Per category top n of the last thirty days, ties broken by completed views."""
     return rankings.category_top_content_completed(
         events_table(spark, landing_dir), contents_dimension(spark, landing_dir), as_of, n
     )
@@ -185,25 +216,30 @@ def category_top_content_completed(spark: SparkSession, landing_dir: str, as_of:
 # ---- KPIs over the warehouse facts F --------------------------------------------
 
 def ctr_daily_views(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Warehouse form of daily click-through: clicks over views via the event-type dimension."""
     w = warehouse_tables(spark, landing_dir)
     return kpis.ctr_daily_views(w["F"], w["T"])
 
 
 def dwell_daily_views(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Warehouse form of daily dwell: mean non-zero dwell of view events."""
     w = warehouse_tables(spark, landing_dir)
     return kpis.dwell_daily_views(w["F"], w["T"])
 
 
 def churn_rate(spark: SparkSession, landing_dir: str, days: int = 7) -> DataFrame:
+    """Seven-day churn per base date from the facts, with a 7-row rolling mean."""
     return retention.churn_rate(warehouse_tables(spark, landing_dir)["F"], days)
 
 
 def user_activity_deciles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per-user activity with region and channel, in ten equal tiles (1 = most active)."""
     w = warehouse_tables(spark, landing_dir)
     return retention.user_activity_deciles(w["F"], w["U"])
 
 
 def category_top_content_views(spark: SparkSession, landing_dir: str, as_of: dt.date = rankings.DEFAULT_AS_OF, n: int = 10) -> DataFrame:
+    """Warehouse per-category top n with view-based weights, dwell and rank."""
     w = warehouse_tables(spark, landing_dir)
     return rankings.category_top_content_views(w["F"], w["T"], w["C"], as_of, n)
 
@@ -211,19 +247,23 @@ def category_top_content_views(spark: SparkSession, landing_dir: str, as_of: dt.
 # ---- marts -------------------------------------------------------------------------
 
 def mart_content_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Daily content mart: exposure, engagement, viewers, dwell and rates per date and content."""
     return marts.mart_content_daily(events_table(spark, landing_dir))
 
 
 def mart_content_daily_compact(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Compact daily content mart without per-engagement columns."""
     return marts.mart_content_daily_compact(events_table(spark, landing_dir))
 
 
 def mart_content_daily_dw(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Warehouse content mart keyed by content surrogate key, with completions and bookmarks."""
     w = warehouse_tables(spark, landing_dir)
     return marts.mart_content_daily_dw(w["F"], w["T"], REGISTRATION_TIME)
 
 
 def ctr_daily_from_mart(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Daily click-through recomputed from summed mart counts."""
     return marts.ctr_daily_from_mart(marts.mart_content_daily(events_table(spark, landing_dir)))
 
 
@@ -237,6 +277,7 @@ def daily_kpi_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ---- warehouse loads ------------------------------------------------------------
 
 def _load_into(spark: SparkSession, landing_dir: str, wh: warehouse.Warehouse) -> DataFrame:
+    """The whole load of one landing folder into `wh`."""
     return warehouse.load_warehouse(
         spark,
         wh,
@@ -284,6 +325,7 @@ def daily_incremental_run(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Violations per key, not-null, foreign-key and length rule of the warehouse tables."""
     e = events_table(spark, landing_dir).checkpoint(eager=True)
     return quality.check_constraints(
         users_dimension(spark, landing_dir), contents_dimension(spark, landing_dir),
@@ -332,37 +374,45 @@ def _run_intake(spark: SparkSession, landing_dir: str, **keep) -> live.LiveTable
 
 
 def ingest_event_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Accepted events of the intake stream over all posted bodies."""
     return live.accepted_table(spark, _run_intake(spark, landing_dir))
 
 
 def api_event_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Refused bodies of the intake stream with their reasons."""
     return live.rejects_table(spark, _run_intake(spark, landing_dir))
 
 
 def dau_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Live DAU kept by the intake stream, late events counted on their own dates."""
     return live.dau_table(spark, _run_intake(spark, landing_dir, keep_dau=True))
 
 
 def dau_latest_stream(spark: SparkSession, landing_dir: str, n: int = 30) -> DataFrame:
+    """The newest n dates of the live DAU, as served after the last micro-batch."""
     tables = _run_intake(spark, landing_dir, keep_dau=True, keep_latest=True, latest_n=n)
     return live.latest_table(spark, tables)
 
 
 def mart_content_daily_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Content mart kept current by the intake stream."""
     return live.mart_table(spark, _run_intake(spark, landing_dir, keep_mart=True))
 
 
 # ---- approximate measures -----------------------------------------------------------
 
 def approx_dau(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Estimated DAU from mergeable distinct-count sketches."""
     return approx.approx_dau(events_table(spark, landing_dir))
 
 
 def approx_content_daily_viewers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Estimated distinct viewers per date and content from sketches."""
     return approx.approx_content_daily_viewers(events_table(spark, landing_dir))
 
 
 def approx_activity_deciles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Activity deciles from quantile sketches, without a global sort of users."""
     w = warehouse_tables(spark, landing_dir)
     return approx.approx_activity_deciles(w["F"], w["U"])
 
