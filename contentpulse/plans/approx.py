@@ -26,6 +26,7 @@ from contentpulse.functions.measures import VIEWER_TYPES, type_is
 from contentpulse.operators.joins import join_small
 from contentpulse.operators.positions import tile_of
 from contentpulse.plans.retention import user_activity
+from contentpulse.runtime import checkpoint_root
 
 # log2 of the number of HLL buckets: 2^14 buckets give about 0.8% standard error.
 SKETCH_LG_K = 14
@@ -79,7 +80,10 @@ def approx_content_period_viewers(events: DataFrame, as_of: dt.date, days: int =
 
 
 def approx_activity_deciles(facts: DataFrame, users: DataFrame) -> DataFrame:
-    activity = user_activity(facts, users).select("user_id", "avg_events_per_active_day")
+    # One row per user, read by both the group sketches and the final join: materialised
+    # once in the shared checkpoint folder rather than aggregated from the facts twice.
+    checkpoint_root(facts.sparkSession)
+    activity = user_activity(facts, users).select("user_id", "avg_events_per_active_day").checkpoint(eager=True)
     levels = [k / QUANTILE_STEPS for k in range(1, QUANTILE_STEPS)]
     groups = activity.groupBy("avg_events_per_active_day").agg(
         F.count("*").alias("_size"),
