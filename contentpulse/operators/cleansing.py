@@ -205,60 +205,87 @@ def clean_contents(raw: DataFrame) -> DataFrame:
 
 
 
-# Reference formulation of the canonical event table in DuckDB SQL over the
-# landing table event_logs, written independently of the Spark plan above
-# (row_number for keep-first, strptime for timestamps); tests compare the two.
-CLEAN_EVENTS_SQL = r"""
+# Reference formulations in DuckDB SQL over the landing table event_logs, written
+# independently of the Spark plans above (row_number for keep-first, strptime for
+# timestamps); tests compare the two. TYPED_EVENT_ROWS_SQL types every raw row.
+TYPED_EVENT_ROWS_SQL = r"""
+SELECT ingest_seq, src_file, raw_event_id, id_t, session_id, event_type, device_type, referrer, metadata, meta_t,
+  CASE WHEN id_t IS NULL OR id_t = '' THEN NULL
+       WHEN regexp_full_match(id_hex, '[0-9a-f]{32}')
+         THEN substr(id_hex, 1, 8) || '-' || substr(id_hex, 9, 4) || '-' || substr(id_hex, 13, 4) || '-'
+              || substr(id_hex, 17, 4) || '-' || substr(id_hex, 21, 12)
+       ELSE substr(dg, 1, 8) || '-' || substr(dg, 9, 4) || '-5' || substr(dg, 14, 3) || '-'
+            || lower(printf('%x', (CAST('0x' || substr(dg, 17, 1) AS INTEGER) & 3) | 8))
+            || substr(dg, 18, 3) || '-' || substr(dg, 21, 12)
+  END AS event_id,
+  CASE WHEN regexp_full_match(ts_t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            AND NOT starts_with(ts_t, '0000')
+       THEN try_strptime(ts_t, '%Y-%m-%d %H:%M:%S') END AS event_ts,
+  CASE WHEN regexp_full_match(uid_t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+       THEN CAST(trunc(TRY_CAST(uid_t AS DECIMAL(38, 6))) AS BIGINT) END AS user_id,
+  CASE WHEN regexp_full_match(cid_t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+       THEN CAST(trunc(TRY_CAST(cid_t AS DECIMAL(38, 6))) AS BIGINT) END AS content_id,
+  CASE WHEN regexp_full_match(dw_t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+       THEN CAST(trunc(TRY_CAST(dw_t AS DECIMAL(38, 6))) AS BIGINT) END AS dwell_n
+FROM (
+  SELECT *, lower(regexp_replace(id_t, '^(urn:uuid:)?[{}]*|[{}]+$|-', '', 'g')) AS id_hex,
+         sha1(unhex('6ba7b8109dad11d180b400c04fd430c8') || encode(id_t)) AS dg
+  FROM (
+    SELECT ingest_seq, src_file, event_id AS raw_event_id, session_id, event_type, device_type, referrer, metadata,
+           regexp_replace(event_id, '^\s+|\s+$', '', 'g') AS id_t,
+           regexp_replace(event_ts, '^\s+|\s+$', '', 'g') AS ts_t,
+           regexp_replace(user_id, '^\s+|\s+$', '', 'g') AS uid_t,
+           regexp_replace(content_id, '^\s+|\s+$', '', 'g') AS cid_t,
+           regexp_replace(dwell_seconds, '^\s+|\s+$', '', 'g') AS dw_t,
+           regexp_replace(metadata, '^\s+|\s+$', '', 'g') AS meta_t
+    FROM event_logs
+  ) stripped
+) decorated
+"""
+
+_REPAIRED_METADATA_SQL = r"""CASE WHEN meta_t IS NULL OR meta_t = '' THEN '{}'
+            WHEN json_valid(meta_t) THEN meta_t
+            ELSE CAST(to_json({'raw': meta_t}) AS VARCHAR) END"""
+
+CLEAN_EVENTS_SQL = f"""
 SELECT event_id, event_ts, CAST(event_ts AS DATE) AS event_date, user_id, content_id,
        CASE WHEN session_id IS NULL OR session_id = '' THEN 'unknown_session' ELSE session_id END AS session_id,
        CASE WHEN event_type IS NULL OR event_type = '' THEN 'view' ELSE event_type END AS event_type,
        CAST(CASE WHEN dwell_n IS NULL OR dwell_n < 0 THEN 0 ELSE dwell_n END AS INTEGER) AS dwell_seconds,
        CASE WHEN device_type IS NULL OR device_type = '' THEN 'mobile' ELSE device_type END AS device_type,
        CASE WHEN referrer IS NULL OR referrer = '' THEN 'unknown' ELSE referrer END AS referrer,
-       CASE WHEN meta_t IS NULL OR meta_t = '' THEN '{}'
-            WHEN json_valid(meta_t) THEN meta_t
-            ELSE CAST(to_json({'raw': meta_t}) AS VARCHAR) END AS metadata
+       {_REPAIRED_METADATA_SQL} AS metadata
 FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_seq) AS rn
-  FROM (
-    SELECT ingest_seq, session_id, event_type, device_type, referrer, meta_t,
-      CASE WHEN id_t IS NULL OR id_t = '' THEN NULL
-           WHEN regexp_full_match(id_hex, '[0-9a-f]{32}')
-             THEN substr(id_hex, 1, 8) || '-' || substr(id_hex, 9, 4) || '-' || substr(id_hex, 13, 4) || '-'
-                  || substr(id_hex, 17, 4) || '-' || substr(id_hex, 21, 12)
-           ELSE substr(dg, 1, 8) || '-' || substr(dg, 9, 4) || '-5' || substr(dg, 14, 3) || '-'
-                || lower(printf('%x', (CAST('0x' || substr(dg, 17, 1) AS INTEGER) & 3) | 8))
-                || substr(dg, 18, 3) || '-' || substr(dg, 21, 12)
-      END AS event_id,
-      CASE WHEN regexp_full_match(ts_t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-                AND NOT starts_with(ts_t, '0000')
-           THEN try_strptime(ts_t, '%Y-%m-%d %H:%M:%S') END AS event_ts,
-      CASE WHEN regexp_full_match(uid_t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
-           THEN CAST(trunc(TRY_CAST(uid_t AS DECIMAL(38, 6))) AS BIGINT) END AS user_id,
-      CASE WHEN regexp_full_match(cid_t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
-           THEN CAST(trunc(TRY_CAST(cid_t AS DECIMAL(38, 6))) AS BIGINT) END AS content_id,
-      CASE WHEN regexp_full_match(dw_t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
-           THEN CAST(trunc(TRY_CAST(dw_t AS DECIMAL(38, 6))) AS BIGINT) END AS dwell_n
-    FROM (
-      SELECT *, lower(regexp_replace(id_t, '^(urn:uuid:)?[{}]*|[{}]+$|-', '', 'g')) AS id_hex,
-             sha1(unhex('6ba7b8109dad11d180b400c04fd430c8') || encode(id_t)) AS dg
-      FROM (
-        SELECT ingest_seq, session_id, event_type, device_type, referrer,
-               regexp_replace(event_id, '^\s+|\s+$', '', 'g') AS id_t,
-               regexp_replace(event_ts, '^\s+|\s+$', '', 'g') AS ts_t,
-               regexp_replace(user_id, '^\s+|\s+$', '', 'g') AS uid_t,
-               regexp_replace(content_id, '^\s+|\s+$', '', 'g') AS cid_t,
-               regexp_replace(dwell_seconds, '^\s+|\s+$', '', 'g') AS dw_t,
-               regexp_replace(metadata, '^\s+|\s+$', '', 'g') AS meta_t
-        FROM event_logs
-      ) stripped
-    ) decorated
-  ) typed
+  FROM ({TYPED_EVENT_ROWS_SQL}) typed
   WHERE event_id IS NOT NULL AND event_ts IS NOT NULL AND user_id IS NOT NULL AND content_id IS NOT NULL
 ) ranked
 WHERE rn = 1
 """
 
+CANONICALIZE_EVENT_IDS_SQL = f"""
+SELECT ingest_seq, raw_event_id AS event_id_raw, event_id FROM ({TYPED_EVENT_ROWS_SQL}) typed WHERE event_id IS NOT NULL
+"""
+
+REPAIR_METADATA_SQL = f"""
+SELECT ingest_seq, {_REPAIRED_METADATA_SQL} AS metadata FROM ({TYPED_EVENT_ROWS_SQL}) typed
+"""
+
+EVENT_REJECTS_SQL = f"""
+SELECT ingest_seq, src_file, event_id, reason FROM (
+  SELECT ingest_seq, src_file, event_id,
+         CASE WHEN event_id IS NULL THEN 'missing_event_id'
+              WHEN event_ts IS NULL THEN 'bad_event_ts'
+              WHEN user_id IS NULL THEN 'bad_user_id'
+              WHEN content_id IS NULL THEN 'bad_content_id'
+              WHEN row_number() OVER (PARTITION BY event_id, (event_ts IS NOT NULL AND user_id IS NOT NULL
+                                                               AND content_id IS NOT NULL)
+                                      ORDER BY ingest_seq) > 1 THEN 'duplicate_event_id' END AS reason
+  FROM ({TYPED_EVENT_ROWS_SQL}) typed
+) checked
+WHERE reason IS NOT NULL
+"""
+
 
 def with_clean_events_sql(select_sql: str) -> str:
     """A reference query over E, with E defined from event_logs."""

@@ -172,3 +172,5 @@ FROM (SELECT referrer, count(*) FILTER (WHERE event_type = 'impression') AS impr
              count(*) FILTER (WHERE event_type = 'click') AS clicks
       FROM E GROUP BY referrer) t
 """
+
+DAU_LATEST_SQL = f"SELECT event_date, dau FROM ({DAU_SQL}) d ORDER BY event_date DESC LIMIT 30"

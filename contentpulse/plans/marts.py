@@ -152,3 +152,16 @@ FROM (
   FROM E WHERE content_id IS NOT NULL GROUP BY event_date, content_id
 ) t
 """
+
+MART_CONTENT_DAILY_COMPACT_SQL = f"""
+SELECT stat_date, content_id, impressions, clicks, unique_viewers, avg_dwell_seconds, ctr, engagement_rate
+FROM ({MART_CONTENT_DAILY_SQL}) m
+"""
+
+CTR_DAILY_FROM_MART_SQL = f"""
+SELECT stat_date, CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,
+       CASE WHEN sum(impressions) = 0 THEN NULL
+            ELSE CAST(((2 * sum(clicks) * 10000 + sum(impressions)) // (2 * sum(impressions))) / 10000 AS DECIMAL(10, 4))
+       END AS ctr
+FROM ({MART_CONTENT_DAILY_SQL}) m GROUP BY stat_date
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from contentpulse.functions.measures import rounded_ratio, type_is
+from contentpulse.plans import kpis, retention
 from contentpulse.plans.retention import user_daily_activity
 
 REPORT_COLUMNS = (
@@ -50,3 +51,16 @@ def daily_kpi_report(events: DataFrame, revisit_days: int = 7) -> DataFrame:
         "new_users", "returning_users",
         rounded_ratio("_back", "dau").alias("revisit_rate_7d"),
     )
+
+
+# Reference formulation in DuckDB SQL over E (see cleansing.with_clean_events_sql): the
+# named daily tables joined on the date, each written as its own query.
+DAILY_KPI_REPORT_SQL = f"""
+SELECT d.event_date, d.dau, c.impressions, c.clicks, c.ctr, w.avg_dwell_seconds, n.new_users, n.returning_users,
+       r.revisit_rate_7d
+FROM ({kpis.DAU_SQL}) d
+JOIN ({kpis.CTR_DAILY_SQL}) c ON c.event_date = d.event_date
+LEFT JOIN ({kpis.DWELL_DAILY_SQL}) w ON w.event_date = d.event_date
+JOIN ({retention.NEW_VS_RETURNING_SQL}) n ON n.event_date = d.event_date
+JOIN ({retention.REVISIT_RATE_SQL}) r ON r.base_date = d.event_date
+"""

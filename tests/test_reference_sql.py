@@ -5,8 +5,14 @@ from __future__ import annotations
 import pytest
 
 from contentpulse import jobs
-from contentpulse.operators.cleansing import CLEAN_EVENTS_SQL, with_clean_events_sql
-from contentpulse.plans import kpis, marts, retention
+from contentpulse.operators.cleansing import (
+    CANONICALIZE_EVENT_IDS_SQL,
+    CLEAN_EVENTS_SQL,
+    EVENT_REJECTS_SQL,
+    REPAIR_METADATA_SQL,
+    with_clean_events_sql,
+)
+from contentpulse.plans import kpis, marts, report, retention
 
 from tests.conftest import duck, same_rows
 
@@ -20,6 +26,15 @@ CASES = {
     "new_vs_returning": (jobs.new_vs_returning, retention.NEW_VS_RETURNING_SQL),
     "revisit_rate": (jobs.revisit_rate, retention.REVISIT_RATE_SQL),
     "mart_content_daily": (jobs.mart_content_daily, marts.MART_CONTENT_DAILY_SQL),
+    "dau_latest": (jobs.dau_latest, kpis.DAU_LATEST_SQL),
+    "mart_content_daily_compact": (jobs.mart_content_daily_compact, marts.MART_CONTENT_DAILY_COMPACT_SQL),
+    "ctr_daily_from_mart": (jobs.ctr_daily_from_mart, marts.CTR_DAILY_FROM_MART_SQL),
+    "daily_kpi_report": (jobs.daily_kpi_report, report.DAILY_KPI_REPORT_SQL),
+}
+RAW_CASES = {
+    "canonicalize_event_ids": (jobs.canonicalize_event_ids, CANONICALIZE_EVENT_IDS_SQL),
+    "repair_metadata": (jobs.repair_metadata, REPAIR_METADATA_SQL),
+    "event_rejects": (jobs.event_rejects, EVENT_REJECTS_SQL),
 }
 
 
@@ -40,3 +55,9 @@ def test_clean_events_matches_reference(spark, medium_dir):
 def test_query_matches_reference(spark, medium_dir, name):
     job, sql = CASES[name]
     same_rows(job(spark, medium_dir).collect(), duck(medium_dir, with_clean_events_sql(sql)))
+
+
+@pytest.mark.parametrize("name", sorted(RAW_CASES))
+def test_raw_row_query_matches_reference(spark, medium_dir, name):
+    job, sql = RAW_CASES[name]
+    same_rows(job(spark, medium_dir).collect(), duck(medium_dir, sql))
