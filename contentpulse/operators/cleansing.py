@@ -31,6 +31,7 @@ from contentpulse.functions.text import (
     timestamp_of_stripped,
 )
 from contentpulse.operators.dedup import keep_first
+from contentpulse.operators.dimensions import CONTENT_ATTRIBUTES_SQL, USER_ATTRIBUTES_SQL
 
 # Defaults for missing cells, as the loading rules define them.
 EVENT_DEFAULTS = {"session_id": "unknown_session", "event_type": "view", "device_type": "mobile", "referrer": "unknown"}
@@ -293,3 +294,12 @@ def with_clean_events_sql(select_sql: str) -> str:
     if body[:4].upper() == "WITH":
         return f"WITH E AS ({CLEAN_EVENTS_SQL}),\n{body[4:].lstrip()}"
     return f"WITH E AS ({CLEAN_EVENTS_SQL})\n{body}"
+
+
+def with_dimension_sql(select_sql: str) -> str:
+    """A reference query over E, C (content attributes) and U (user attributes)."""
+    body = select_sql.strip()
+    ctes = f"WITH E AS ({CLEAN_EVENTS_SQL}), C AS ({CONTENT_ATTRIBUTES_SQL}), U AS ({USER_ATTRIBUTES_SQL})"
+    if body[:4].upper() == "WITH":
+        return f"{ctes},\n{body[4:].lstrip()}"
+    return f"{ctes}\n{body}"

@@ -131,3 +131,69 @@ def register_event_types(event_types: DataFrame, events: DataFrame,
     )
     cols = ("event_type_sk", "event_type_code", "event_group", "description", "created_at")
     return event_types.select(*cols).unionByName(added.select(*cols))
+
+
+
+# Reference formulations in DuckDB SQL over the landing extracts: the attributes of
+# each business key after all batches (first row per key within a file, then the
+# last file by extract date and path). Surrogate keys are left out: their values
+# are open, only their stability is required.
+_DECIMAL_TEXT = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)'"
+_TIMESTAMP_TEXT = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
+
+
+def _strip_sql(column: str) -> str:
+    return f"regexp_replace({column}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _integer_part_sql(column: str) -> str:
+    t = _strip_sql(column)
+    return (f"CASE WHEN regexp_full_match({t}, {_DECIMAL_TEXT}) "
+            f"THEN CAST(trunc(TRY_CAST({t} AS DECIMAL(38, 6))) AS BIGINT) END")
+
+
+def _timestamp_or_default_sql(column: str) -> str:
+    t = _strip_sql(column)
+    return (f"coalesce(CASE WHEN regexp_full_match({t}, {_TIMESTAMP_TEXT}) AND NOT starts_with({t}, '0000') "
+            f"THEN try_strptime({t}, '%Y-%m-%d %H:%M:%S') END, TIMESTAMP '2025-01-01 00:00:00')")
+
+
+def _text_or_default_sql(column: str, default: str) -> str:
+    return f"CASE WHEN {column} IS NULL OR {column} = '' THEN '{default}' ELSE {column} END"
+
+
+USER_ATTRIBUTES_SQL = f"""
+SELECT user_id, signup_at, age_group, gender, region, acquisition_channel FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id
+                               ORDER BY regexp_extract(src_file, 'extract=([0-9-]+)', 1) DESC, src_file DESC) AS last_rank
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY src_file, user_id ORDER BY ingest_seq) AS file_rank FROM (
+      SELECT ingest_seq, src_file, {_integer_part_sql('user_id')} AS user_id,
+             {_timestamp_or_default_sql('signup_at')} AS signup_at,
+             {_text_or_default_sql('age_group', 'unknown')} AS age_group,
+             {_text_or_default_sql('gender', 'U')} AS gender,
+             {_text_or_default_sql('region', 'unknown')} AS region,
+             {_text_or_default_sql('acquisition_channel', 'unknown')} AS acquisition_channel
+      FROM user_extracts
+    ) typed WHERE user_id IS NOT NULL
+  ) firsts WHERE file_rank = 1
+) batches WHERE last_rank = 1
+"""
+
+CONTENT_ATTRIBUTES_SQL = f"""
+SELECT content_id, content_title, content_category, content_type, author_id, publish_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY content_id
+                               ORDER BY regexp_extract(src_file, 'extract=([0-9-]+)', 1) DESC, src_file DESC) AS last_rank
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY src_file, content_id ORDER BY ingest_seq) AS file_rank FROM (
+      SELECT ingest_seq, src_file, {_integer_part_sql('content_id')} AS content_id,
+             {_text_or_default_sql('content_title', 'untitled')} AS content_title,
+             {_text_or_default_sql('content_category', 'unknown')} AS content_category,
+             {_text_or_default_sql('content_type', 'article')} AS content_type,
+             coalesce({_integer_part_sql('author_id')}, 0) AS author_id,
+             {_timestamp_or_default_sql('publish_at')} AS publish_at
+      FROM content_extracts
+    ) typed WHERE content_id IS NOT NULL
+  ) firsts WHERE file_rank = 1
+) batches WHERE last_rank = 1
+"""

@@ -174,3 +174,20 @@ FROM (SELECT referrer, count(*) FILTER (WHERE event_type = 'impression') AS impr
 """
 
 DAU_LATEST_SQL = f"SELECT event_date, dau FROM ({DAU_SQL}) d ORDER BY event_date DESC LIMIT 30"
+
+# Over E and C (content attributes):
+DWELL_BY_CONTENT_TYPE_SQL = f"""
+SELECT content_type, {_ratio_sql('s', 'n', 2)} AS avg_dwell_seconds
+FROM (SELECT c.content_type, coalesce(sum(e.dwell_seconds) FILTER (WHERE e.dwell_seconds <> 0), 0) AS s,
+             count(*) FILTER (WHERE e.dwell_seconds <> 0) AS n
+      FROM E e JOIN C c ON c.content_id = e.content_id
+      WHERE e.event_type = 'view_end' GROUP BY c.content_type) t
+"""
+
+CATEGORY_ENGAGEMENT_SQL = f"""
+SELECT content_category, engagements, clicks, {_ratio_sql('engagements', 'clicks')} AS engagement_rate
+FROM (SELECT c.content_category,
+             count(*) FILTER (WHERE e.event_type IN ('like', 'comment', 'share', 'bookmark')) AS engagements,
+             count(*) FILTER (WHERE e.event_type = 'click') AS clicks
+      FROM E e JOIN C c ON c.content_id = e.content_id GROUP BY c.content_category) t
+"""

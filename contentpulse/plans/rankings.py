@@ -130,3 +130,54 @@ def category_top_content_views(
         F.col("view").alias("views"), F.col("click").alias("clicks"), F.col("like").alias("likes"),
         F.col("share").alias("shares"), "avg_dwell_seconds", "popularity_score",
     )
+
+
+
+# Reference formulations in DuckDB SQL over E and C (the content attributes), for the
+# default as_of and n; see cleansing.with_clean_events_sql and
+# dimensions.CONTENT_ATTRIBUTES_SQL.
+_SCORE_SQL = ("(10 * count(*) FILTER (WHERE event_type = 'click') + 20 * count(*) FILTER (WHERE event_type = 'like') "
+              "+ 30 * count(*) FILTER (WHERE event_type = 'comment') + 40 * count(*) FILTER (WHERE event_type = 'share') "
+              "+ 15 * count(*) FILTER (WHERE event_type = 'bookmark'))")
+
+TOP_CONTENT_BY_VIEWERS_SQL = """
+SELECT e.content_id, c.content_title, c.content_category, count(DISTINCT e.user_id) AS uv
+FROM E e JOIN C c ON c.content_id = e.content_id
+WHERE e.event_date >= DATE '2026-03-25' AND e.event_type IN ('click', 'view_start', 'view_end')
+GROUP BY e.content_id, c.content_title, c.content_category
+ORDER BY uv DESC, e.content_id LIMIT 10
+"""
+
+CONTENT_RANKING_SQL = f"""
+SELECT e.content_id, c.content_title, c.content_category, CAST({_SCORE_SQL} / 10 AS DECIMAL(20, 1)) AS ranking_score
+FROM E e JOIN C c ON c.content_id = e.content_id
+WHERE e.event_date >= DATE '2026-03-25'
+GROUP BY e.content_id, c.content_title, c.content_category
+ORDER BY {_SCORE_SQL} DESC, e.content_id LIMIT 20
+"""
+
+_CATEGORY_COUNTS_SQL = f"""
+SELECT c.content_category, e.content_id, c.content_title,
+       count(*) FILTER (WHERE e.event_type = 'click') AS clicks,
+       count(*) FILTER (WHERE e.event_type = 'view_end') AS views_completed,
+       count(*) FILTER (WHERE e.event_type IN ('like', 'comment', 'share', 'bookmark')) AS engagements,
+       {_SCORE_SQL} AS score
+FROM E e JOIN C c ON c.content_id = e.content_id
+WHERE e.event_date >= DATE '2026-03-02'
+GROUP BY c.content_category, e.content_id, c.content_title
+"""
+
+CATEGORY_TOP_CONTENT_SQL = f"""
+SELECT content_category, content_id, content_title, clicks, engagements,
+       CAST(score / 10 AS DECIMAL(20, 1)) AS popularity_score
+FROM ({_CATEGORY_COUNTS_SQL}) t
+QUALIFY row_number() OVER (PARTITION BY content_category ORDER BY score DESC, clicks DESC, content_id) <= 5
+"""
+
+CATEGORY_TOP_CONTENT_COMPLETED_SQL = f"""
+SELECT content_category, content_id, content_title, clicks, views_completed, engagements,
+       CAST(score / 10 AS DECIMAL(20, 1)) AS popularity_score
+FROM ({_CATEGORY_COUNTS_SQL}) t
+QUALIFY row_number() OVER (PARTITION BY content_category
+                           ORDER BY score DESC, views_completed DESC, clicks DESC, content_id) <= 5
+"""

@@ -156,3 +156,17 @@ SELECT base_date, count(*) AS base_users, count(*) FILTER (WHERE back) AS revisi
          AS revisit_rate_7d
 FROM marked GROUP BY base_date
 """
+
+# Over E and U (user attributes):
+COHORT_D1_RETENTION_SQL = """
+WITH ud AS (SELECT DISTINCT user_id, event_date FROM E),
+     firsts AS (SELECT user_id, min(event_date) AS first_date FROM ud GROUP BY user_id),
+     members AS (
+       SELECT f.user_id, CAST(date_trunc('week', u.signup_at) AS DATE) AS cohort_week,
+              EXISTS (SELECT 1 FROM ud r WHERE r.user_id = f.user_id AND r.event_date = f.first_date + 1) AS d1
+       FROM firsts f JOIN U u ON u.user_id = f.user_id)
+SELECT cohort_week, count(*) AS cohort_size, count(*) FILTER (WHERE d1) AS d1_retained,
+       CAST(((2 * count(*) FILTER (WHERE d1) * 10000 + count(*)) // (2 * count(*))) / 10000 AS DECIMAL(10, 4))
+         AS d1_retention
+FROM members GROUP BY cohort_week
+"""

@@ -11,8 +11,9 @@ from contentpulse.operators.cleansing import (
     EVENT_REJECTS_SQL,
     REPAIR_METADATA_SQL,
     with_clean_events_sql,
+    with_dimension_sql,
 )
-from contentpulse.plans import kpis, marts, report, retention
+from contentpulse.plans import kpis, marts, rankings, report, retention
 
 from tests.conftest import duck, same_rows
 
@@ -61,3 +62,20 @@ def test_query_matches_reference(spark, medium_dir, name):
 def test_raw_row_query_matches_reference(spark, medium_dir, name):
     job, sql = RAW_CASES[name]
     same_rows(job(spark, medium_dir).collect(), duck(medium_dir, sql))
+
+
+DIMENSION_CASES = {
+    "dwell_by_content_type": (jobs.dwell_by_content_type, kpis.DWELL_BY_CONTENT_TYPE_SQL),
+    "category_engagement": (jobs.category_engagement, kpis.CATEGORY_ENGAGEMENT_SQL),
+    "top_content_by_viewers": (jobs.top_content_by_viewers, rankings.TOP_CONTENT_BY_VIEWERS_SQL),
+    "content_ranking": (jobs.content_ranking, rankings.CONTENT_RANKING_SQL),
+    "category_top_content": (jobs.category_top_content, rankings.CATEGORY_TOP_CONTENT_SQL),
+    "category_top_content_completed": (jobs.category_top_content_completed, rankings.CATEGORY_TOP_CONTENT_COMPLETED_SQL),
+    "cohort_d1_retention": (jobs.cohort_d1_retention, retention.COHORT_D1_RETENTION_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(DIMENSION_CASES))
+def test_dimension_query_matches_reference(spark, medium_dir, name):
+    job, sql = DIMENSION_CASES[name]
+    same_rows(job(spark, medium_dir).collect(), duck(medium_dir, with_dimension_sql(sql)))
