@@ -172,11 +172,18 @@ def load_warehouse(
     return spark.createDataFrame(counts, "stage string, rows bigint")
 
 
+def current_dimensions(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return warehouse.dim_users.read(), warehouse.dim_contents.read(), warehouse.dim_event_types.read()
+
+
 def load_event_files(
-    warehouse: Warehouse, raw_events: DataFrame, load_id: str | None = None
+    warehouse: Warehouse,
+    raw_events: DataFrame,
+    load_id: str | None = None,
+    dims: tuple[DataFrame, DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Append landing files to the fact table against the current dimensions; counts per file."""
-    users, contents, types = warehouse.dim_users.read(), warehouse.dim_contents.read(), warehouse.dim_event_types.read()
+    users, contents, types = dims if dims is not None else current_dimensions(warehouse)
     resolved = resolved_by_file(raw_events, users, contents, types)
     return warehouse.append_facts(resolved, load_id or new_load_id())
 
@@ -196,7 +203,8 @@ def refresh_touched_mart_rows(warehouse: Warehouse, load_id: str, now: dt.dateti
     warehouse.upsert_mart(marts.mart_content_daily(affected), now)
 
 
-def daily_cycle(warehouse: Warehouse, raw_events: DataFrame, landing_date: dt.date) -> DataFrame:
+def daily_cycle(warehouse: Warehouse, raw_events: DataFrame, landing_date: dt.date,
+                dims: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
     """One day's run: load that day's landing files, then refresh the mart rows they touched.
 
     The run happens at midnight after the landing date; rerunning a day stores
@@ -204,7 +212,7 @@ def daily_cycle(warehouse: Warehouse, raw_events: DataFrame, landing_date: dt.da
     """
     day_files = raw_events.where(path_date("src_file", "dt") == F.lit(landing_date))
     load_id = f"daily-{landing_date.isoformat()}-{new_load_id()}"
-    counts = load_event_files(warehouse, day_files, load_id)
+    counts = load_event_files(warehouse, day_files, load_id, dims)
     run_time = dt.datetime.combine(landing_date + dt.timedelta(days=1), dt.time())
     refresh_touched_mart_rows(warehouse, load_id, run_time)
     return counts
@@ -218,6 +226,7 @@ def landing_dates(raw_events: DataFrame) -> list[dt.date]:
 
 def daily_incremental_run(warehouse: Warehouse, raw_events: DataFrame) -> DataFrame:
     """Run the daily cycle for every landing date in order; returns the mart after the last run."""
+    dims = current_dimensions(warehouse)
     for day in landing_dates(raw_events):
-        daily_cycle(warehouse, raw_events, day)
+        daily_cycle(warehouse, raw_events, day, dims)
     return warehouse.mart().select(*marts.MART_COLUMNS, "created_at")
