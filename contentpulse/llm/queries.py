@@ -2,16 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentpulse.llm import decontamination, ngram_join, packing
+from contentpulse.llm import decontamination, language_id, ngram_join, packing, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def fold(folds: int) -> Column:
+    """Number of the document's fold, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the labelled documents outside fold 0 of 5."""
+    docs = table(spark, folder, "documents")
+    tagger = language_id.train(docs.where(fold(5) != 0).select("doc_id", "text", "lang"))
+    found = language_id.identify(docs, tagger)
+    return found.select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside fold 1 of 3."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels").select("doc_id", "toxic")
+    labelled = docs.where(fold(3) != 1).select("doc_id", "text").join(labels, "doc_id")
+    found = toxicity.score(docs, toxicity.train(labelled))
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "score",
+                        (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Component of every document under links of at least 90 % common 3-word shingles."""
     return ngram_join.near_duplicate_components(spark, table(spark, folder, "documents"), n=3, percent=90)
