@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentpulse.llm import decontamination, language_id, ngram_join, packing, toxicity
+from contentpulse.llm import (
+    decontamination,
+    html_text,
+    language_id,
+    ngram_join,
+    packing,
+    secret_scan,
+    sharding,
+    topk_search,
+    toxicity,
+)
+from contentpulse.runtime import new_work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +61,29 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
+def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents to shards of at most 64 MiB of text, and returns where each was stored."""
+    docs = table(spark, folder, "documents")
+    shards = sharding.write_shards(spark, docs, new_work_dir(spark, "shards"))
+    return shards.select("doc_id", "shard_id", "n_bytes", "shard_bytes")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector by inner product."""
+    vectors = topk_search.whole_vectors(table(spark, folder, "embeddings"))
+    return topk_search.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text of every web page."""
+    return html_text.extract(table(spark, folder, "pages"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts and a digest of known forms, and the places of all."""
+    found = secret_scan.scan(table(spark, folder, "documents"))
+    counts = [secret_scan.number_of("known", kind).alias(f"n_{kind}") for kind in secret_scan.KINDS[:3]]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.named(F.col("known")), 256).alias("base_sha256"),
+                        secret_scan.named(F.col("secrets")).alias("spans"))
