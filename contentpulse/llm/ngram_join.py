@@ -161,18 +161,30 @@ def verified(spark: SparkSession, docs: DataFrame, pairs: DataFrame, n: int, per
         F.col("shared") * 100 >= percent * (F.col("nx") + F.col("ny") - F.col("shared"))).select("a", "b")
 
 
+def least_common(percent: int) -> Column:
+    """Common n-grams that sets x and y need to reach the threshold."""
+    return F.floor((percent * (F.col("x.size") + F.col("y.size")) + 99 + percent) / (100 + percent)).cast("int")
+
+
 def within_reach(percent: int) -> Column:
     """Length and position bounds of entries x and y that share an n-gram.
 
-    The pair needs `least` common n-grams; of these all but the first few
-    matches lie behind the shared one, in both sets.
+    A pair whose first common n-gram lies further back has too few left.
     """
-    sizes = F.col("x.size") + F.col("y.size")
-    least = F.floor((percent * sizes + 99 + percent) / (100 + percent))
-    asked = F.least("x.matches", "y.matches")
     return ((F.col("x.size") * 100 >= F.col("y.size") * percent) & (F.col("y.size") * 100 >= F.col("x.size") * percent)
-            & (F.col("x.place") <= F.col("x.size") - least + asked - 1)
-            & (F.col("y.place") <= F.col("y.size") - least + asked - 1))
+            & (F.col("x.place") <= F.col("x.size") - least_common(percent))
+            & (F.col("y.place") <= F.col("y.size") - least_common(percent)))
+
+
+def with_enough_matches(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that share as many prefix n-grams as their expected candidates ask for."""
+    side = F.struct("size", "matches", "prefix")
+    both = pairs.join(sets.select(F.col("doc_id").alias("a"), side.alias("x")), "a").join(
+        sets.select(F.col("doc_id").alias("b"), side.alias("y")), "b")
+    asked = F.least("x.matches", "y.matches")
+    shared = F.array_intersect(F.slice("x.prefix", F.lit(1), F.col("x.size").cast("int") - least_common(percent) + asked),
+                               F.slice("y.prefix", F.lit(1), F.col("y.size").cast("int") - least_common(percent) + asked))
+    return both.where(F.size(shared) >= asked).select("a", "b")
 
 
 def near_duplicate_components(spark: SparkSession, docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -186,27 +198,26 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, n: int = 5,
     classes = stored(spark, described.where("size > 0 AND doc_id IS NOT NULL").groupBy("key", "total")
                      .agg(F.min("doc_id").alias("class")), "classes")
     own = described.join(classes.select(F.col("class").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    entries = own.select(F.col("doc_id").alias("id"), "size", "matches", F.posexplode("prefix").alias("place", "gram"))
-    frequent = entries.groupBy("gram").agg(
-        F.count("*").alias("n"), F.min(F.struct("place", "id", "size", "matches")).alias("hub")).where("n > 1")
-    entries = stored(spark, entries.join(frequent, "gram"), "shared_prefixes")
-
-    hubs = entries.select("id", "size", "matches", "place", "gram", F.col("hub.id").alias("hub_id"), F.struct(
-        "hub.size", "hub.matches", "hub.place").alias("y")).withColumn("x", F.struct("size", "matches", "place"))
-    best = (hubs.where("id <> hub_id").where(within_reach(percent)).groupBy("id", "hub_id").agg(F.count("*").alias("n"))
-            .groupBy("id").agg(F.max_by("hub_id", "n").alias("hub_id")))
-    links = stored(spark, verified(spark, docs, best.select(F.col("id").alias("a"), F.col("hub_id").alias("b")), n, percent), "links")
+    entries = own.select(F.col("doc_id").alias("id"), "size", F.posexplode(
+        F.slice("prefix", F.lit(1), F.size("prefix") - F.col("matches") + 1)).alias("place", "gram"))
+    hubs = entries.groupBy("gram").agg(F.count("*").alias("n"), F.min(F.struct("place", "id", "size")).alias("hub")).where("n > 1")
+    entries = stored(spark, entries.join(hubs, "gram"), "shared_prefixes")
+
+    near = entries.select("id", F.struct("size", "place").alias("x"), F.col("hub").alias("y")).where(
+        (F.col("id") != F.col("y.id")) & within_reach(percent))
+    best = near.groupBy("id", F.col("y.id").alias("hub_id")).agg(F.count("*").alias("n")).groupBy(F.col("id").alias("a")).agg(
+        F.max_by("hub_id", "n").alias("b"))
+    links = stored(spark, verified(spark, docs, best, n, percent), "links")
     component = connected_components(spark, links)
 
     placed = entries.join(component.withColumnRenamed("node", "id"), "id", "left").select(
-        "gram", "id", "size", "matches", "place", F.coalesce("component", "id").alias("component"))
+        "gram", "id", "size", "place", F.coalesce("component", "id").alias("component"))
     divided = placed.groupBy("gram").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     placed = stored(spark, placed.join(divided.select("gram"), "gram", "left_semi"), "divided_prefixes")
     apart = placed.alias("x").join(
         placed.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component")) & within_reach(percent))
-    rest = apart.groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(
-        F.count("*").alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("asked")).where("shared >= asked")
-    more = verified(spark, docs, rest.select("a", "b"), n, percent)
+    rest = stored(spark, apart.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "pairs")
+    more = verified(spark, docs, with_enough_matches(rest, described, percent), n, percent)
     component = connected_components(spark, links.union(more))
 
     by_class = classes.join(component.withColumnRenamed("node", "class"), "class", "left").select(
