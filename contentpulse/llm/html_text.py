@@ -48,6 +48,8 @@ ENDS = {
 }
 ENDS = {tag: (frozenset(ended.split()), frozenset(walls.split())) for tag, (ended, walls) in ENDS.items()}
 PARAGRAPH_WALLS = frozenset("td th table li button".split())
+# Stands for a line break within a line that is being written; pages cannot hold this character.
+BREAK = "\0"
 # Cells are padded up to this width; longer ones stand out of their column.
 WIDEST_COLUMN = 40
 
@@ -67,10 +69,13 @@ class Element:
 
     def end_line(self) -> None:
         text = "".join(self.line)
-        text = text.rstrip("\n") if self.kept_space else SPACE.sub(" ", text).strip(" ")
         self.line = []
-        if text:
-            self.add([text], False)
+        if self.kept_space:
+            text = text.replace(BREAK, "\n").rstrip("\n")
+            self.add(text.split("\n") if text else [], False)
+        else:
+            parts = (SPACE.sub(" ", part).strip(" ") for part in text.split(BREAK))
+            self.add([part for part in parts if part], False)
 
     def add(self, lines: list[str], spaced: bool) -> None:
         """Lines of a block, with an empty line before them if either side asks for one."""
@@ -105,7 +110,7 @@ class Page:
 
     def text(self, text: str) -> None:
         if self.open[-1].shown:
-            self.open[-1].line.append(html.unescape(text) if "&" in text else text)
+            self.open[-1].line.append((html.unescape(text) if "&" in text else text).replace(BREAK, ""))
 
     def start(self, tag: str, attributes: str) -> None:
         ended, walls = ENDS.get(tag, (frozenset(), frozenset()))
@@ -115,8 +120,7 @@ class Page:
             self.close_nearest(ended, walls)
         parent = self.open[-1]
         if tag == "br":
-            if parent.shown:
-                parent.end_line() if not parent.kept_space else parent.line.append("\n")
+            parent.line.append(BREAK)
         elif tag == "hr":
             parent.end_line()
             parent.add(["---"] if parent.shown else [], True)
