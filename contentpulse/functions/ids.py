@@ -16,8 +16,12 @@ from contentpulse.functions.text import col_of, staged, strip_ws
 
 # RFC 4122 name-space id for DNS names, as 32 hex digits.
 DNS_NAMESPACE_HEX = "6ba7b8109dad11d180b400c04fd430c8"
-# Leading 'urn:uuid:', then braces at either end, then every hyphen.
-_UUID_DECORATION = r"^(?:urn:uuid:)?[{}]*|[{}]+$|-"
+
+
+def _undecorated(t: Column) -> Column:
+    """Lower-case text without a leading 'urn:uuid:', then without surrounding braces, then without hyphens."""
+    bare = F.regexp_replace(F.regexp_replace(t, r"^urn:uuid:", ""), r"^[{}]+|[{}]+\z", "")
+    return F.lower(F.replace(bare, F.lit("-"), F.lit("")))
 
 
 def _dashed(hex32: Column) -> Column:
@@ -53,9 +57,9 @@ def with_canonical_event_id(df: DataFrame, source: str, target: str) -> DataFram
     """Add `target`: the canonical id of `source`, or null when it is missing or blank."""
     staged_ids = staged(df, _id_t=strip_ws(source))
     staged_ids = staged(
-        staged_ids, _id_hex=F.lower(F.regexp_replace(F.col("_id_t"), _UUID_DECORATION, ""))
+        staged_ids, _id_hex=_undecorated(F.col("_id_t"))
     )
-    staged_ids = staged(staged_ids, _id_is_hex=F.coalesce(F.col("_id_hex").rlike("^[0-9a-f]{32}$"), F.lit(False)))
+    staged_ids = staged(staged_ids, _id_is_hex=F.coalesce(F.col("_id_hex").rlike(r"^[0-9a-f]{32}\z"), F.lit(False)))
     blank = F.col("_id_t").isNull() | (F.col("_id_t") == "")
     staged_ids = staged(
         staged_ids, _id_digest=F.when(~blank & ~F.col("_id_is_hex"), _name_digest(F.col("_id_t")))
@@ -71,9 +75,9 @@ def with_canonical_event_id(df: DataFrame, source: str, target: str) -> DataFram
 def canonical_event_id(raw: Column | str) -> Column:
     """Single-expression form of the canonical id, for small inputs."""
     t = strip_ws(raw)
-    hex32 = F.lower(F.regexp_replace(t, _UUID_DECORATION, ""))
+    hex32 = _undecorated(t)
     return (
         F.when(t.isNull() | (t == ""), F.lit(None).cast("string"))
-        .when(hex32.rlike("^[0-9a-f]{32}$"), _dashed(hex32))
+        .when(hex32.rlike(r"^[0-9a-f]{32}\z"), _dashed(hex32))
         .otherwise(uuid5_dns(t))
     )

@@ -19,11 +19,11 @@ WHITESPACE_CLASS = (
 )
 
 # A decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # A whole number in digits, optionally with a fraction made only of zeros (12, -3, 12.0).
-WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
 # The one accepted timestamp layout.
-TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def col_of(c: Column | str) -> Column:

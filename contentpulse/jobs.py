@@ -16,6 +16,7 @@ Shared derived tables:
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,11 +24,14 @@ from pyspark.sql import functions as F
 
 from contentpulse.functions.text import path_date
 from contentpulse.operators import cleansing, dimensions, facts
-from contentpulse.plans import approx, kpis, marts, quality, rankings, report, retention, warehouse
+from contentpulse.plans import approx, journeys, kpis, marts, quality, rankings, report, retention, warehouse
 from contentpulse.runtime import checkpoint_root, new_work_dir
 from contentpulse.sources.landing import read_table, stream_path
+from contentpulse.sources.storage import rebalanced
 from contentpulse.streaming import live
 
+log = logging.getLogger(__name__)
+
 REGISTRATION_TIME = dt.datetime(2026, 4, 6)
 
 
@@ -68,11 +72,19 @@ def warehouse_tables(spark: SparkSession, landing_dir: str) -> dict[str, DataFra
     return {"E": e, "U": u, "C": c, "T": t, "F": facts.resolve_event_keys(e, u, c, t)}
 
 
+def kept(spark: SparkSession, df: DataFrame, name: str, *partitions: str) -> DataFrame:
+    """df written as a table of this run, and read back from there."""
+    path = new_work_dir(spark, name)
+    rows = rebalanced(df, *partitions) if partitions else df
+    rows.write.partitionBy(*partitions).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 # ---- cleansing ----------------------------------------------------------------
 
 def clean_events(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Canonical events: typed columns, defaults, repaired ids and metadata, first row per event id."""
-    return events_table(spark, landing_dir)
+    return kept(spark, events_table(spark, landing_dir), "clean_events")
 
 
 def clean_users(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -97,29 +109,33 @@ def repair_metadata(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def event_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Raw event rows that cleansing drops, with the first reason that applies."""
-    return cleansing.event_rejects(read_table(spark, landing_dir, "event_logs"))
+    return kept(spark, cleansing.event_rejects(read_table(spark, landing_dir, "event_logs")), "event_rejects")
 
 
 def user_daily_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Events per (user, date): the shared base of the retention jobs."""
-    return retention.user_daily_activity(events_table(spark, landing_dir))
+    return kept(spark, retention.user_daily_activity(events_table(spark, landing_dir)), "user_daily_activity")
 
 
 # ---- dimensions and facts -----------------------------------------------------
 
 def merge_dim_users(spark: SparkSession, landing_dir: str) -> DataFrame:
     """User dimension after merging every extract in file order (type 1, stable keys)."""
-    return users_dimension(spark, landing_dir)
+    wh = warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    return wh.merge_users(cleansing.clean_users(read_table(spark, landing_dir, "user_extracts")))
 
 
 def merge_dim_contents(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Content dimension after merging every extract in file order (type 1, stable keys)."""
-    return contents_dimension(spark, landing_dir)
+    wh = warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    return wh.merge_contents(cleansing.clean_contents(read_table(spark, landing_dir, "content_extracts")))
 
 
 def register_event_types(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Seeded event types plus every unseen type of the cleaned events."""
-    return event_types_dimension(spark, landing_dir)
+    wh = warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    wh.seed_event_types(read_table(spark, landing_dir, "event_type_codes"))
+    return wh.register_event_types(events_table(spark, landing_dir), REGISTRATION_TIME)
 
 
 def resolve_event_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -129,9 +145,11 @@ def resolve_event_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def orphan_events(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Cleaned events whose user or content is missing from the dimensions."""
-    return facts.orphan_events(
+    orphans = kept(spark, facts.orphan_events(
         events_table(spark, landing_dir), users_dimension(spark, landing_dir), contents_dimension(spark, landing_dir)
-    )
+    ), "orphan_events")
+    log.info("%d events name an unknown user or content", orphans.count())
+    return orphans
 
 
 # ---- KPIs over E ----------------------------------------------------------------
@@ -248,18 +266,18 @@ def category_top_content_views(spark: SparkSession, landing_dir: str, as_of: dt.
 
 def mart_content_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Daily content mart: exposure, engagement, viewers, dwell and rates per date and content."""
-    return marts.mart_content_daily(events_table(spark, landing_dir))
+    return kept(spark, marts.mart_content_daily(events_table(spark, landing_dir)), "mart_content_daily", "stat_date")
 
 
 def mart_content_daily_compact(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Compact daily content mart without per-engagement columns."""
-    return marts.mart_content_daily_compact(events_table(spark, landing_dir))
+    return kept(spark, marts.mart_content_daily_compact(events_table(spark, landing_dir)), "mart_content_daily_compact", "stat_date")
 
 
 def mart_content_daily_dw(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Warehouse content mart keyed by content surrogate key, with completions and bookmarks."""
     w = warehouse_tables(spark, landing_dir)
-    return marts.mart_content_daily_dw(w["F"], w["T"], REGISTRATION_TIME)
+    return kept(spark, marts.mart_content_daily_dw(w["F"], w["T"], REGISTRATION_TIME), "mart_content_daily_dw", "stat_date")
 
 
 def ctr_daily_from_mart(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -274,6 +292,24 @@ def daily_kpi_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(*report.REPORT_COLUMNS)
 
 
+# ---- visits and recommendations -----------------------------------------------------
+
+def content_period_viewers(spark: SparkSession, landing_dir: str, first_date: dt.date = dt.date(2026, 3, 25),
+                           last_date: dt.date = dt.date(2026, 3, 31)) -> DataFrame:
+    """Exact distinct viewers per content from first_date to last_date, both included."""
+    return journeys.content_period_viewers(events_table(spark, landing_dir), first_date, last_date)
+
+
+def session_journeys(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How far each visit to a content got, from impression to completed view and engagement."""
+    return kept(spark, journeys.session_journeys(events_table(spark, landing_dir)), "session_journeys")
+
+
+def next_content(spark: SparkSession, landing_dir: str, n: int = 10) -> DataFrame:
+    """For each content, the n contents that users most often click next on the same day."""
+    return kept(spark, journeys.next_content(warehouse_tables(spark, landing_dir)["F"], n), "next_content")
+
+
 # ---- warehouse loads ------------------------------------------------------------
 
 def _load_into(spark: SparkSession, landing_dir: str, wh: warehouse.Warehouse) -> DataFrame:
@@ -326,6 +362,7 @@ def daily_incremental_run(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Violations per key, not-null, foreign-key and length rule of the warehouse tables."""
+    checkpoint_root(spark)
     e = events_table(spark, landing_dir).checkpoint(eager=True)
     return quality.check_constraints(
         users_dimension(spark, landing_dir), contents_dimension(spark, landing_dir),
@@ -348,15 +385,21 @@ REFRESH_BUILT_AT = dt.datetime(2026, 3, 21)
 REFRESH_CUTOFF = dt.date(2026, 3, 20)
 
 
-def refresh_mart(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """A mart built from files landed up to the cut-off, then refreshed for the dates later files touch."""
+def refresh_mart(spark: SparkSession, landing_dir: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """A mart built from files landed up to the cut-off, then refreshed for `dates`.
+
+    Without dates, those that later files touch are refreshed.
+    """
     raw = read_table(spark, landing_dir, "event_logs")
     wh = warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
     early = raw.where(path_date("src_file", "dt") <= F.lit(REFRESH_CUTOFF))
     wh.upsert_mart(marts.mart_content_daily(cleansing.clean_events(early)), REFRESH_BUILT_AT)
     events = cleansing.finish_events(cleansing.kept_event_rows(raw), carry=("src_file",))
-    late_dates = events.where(path_date("src_file", "dt") > F.lit(REFRESH_CUTOFF)).select("event_date").distinct()
-    chosen = events.join(late_dates, "event_date", "left_semi").drop("src_file")
+    if dates is None:
+        late_dates = events.where(path_date("src_file", "dt") > F.lit(REFRESH_CUTOFF)).select("event_date").distinct()
+        chosen = events.join(late_dates, "event_date", "left_semi").drop("src_file")
+    else:
+        chosen = events.where(F.col("event_date").isin(dates)).drop("src_file")
     wh.upsert_mart(marts.mart_content_daily(chosen), REGISTRATION_TIME)
     return wh.mart().select(*marts.MART_COLUMNS, "created_at")
 

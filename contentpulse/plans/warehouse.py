@@ -20,7 +20,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from contentpulse.functions.text import path_date
 from contentpulse.operators import cleansing, dimensions, facts
@@ -29,6 +28,11 @@ from contentpulse.plans import marts
 from contentpulse.sources.landing import REQUIRED_EVENT_COLUMNS, require_columns
 from contentpulse.sources.storage import SnapshotTable, path_exists, rebalanced
 
+STORED_FACTS = (
+    "event_id string, event_ts timestamp_ntz, event_date date, user_id bigint, content_id bigint, user_sk bigint, "
+    "content_sk bigint, event_type_sk smallint, session_id string, event_type string, dwell_seconds int, device_type string, "
+    "referrer string, metadata string, src_file string, load_id string, event_month date"
+)
 DEFAULT_LOAD_TIME = dt.datetime(2026, 4, 6)
 
 
@@ -48,7 +52,7 @@ class Warehouse:
     def facts(self) -> DataFrame | None:
         if not path_exists(self.spark, self.fact_path):
             return None
-        return self.spark.read.parquet(self.fact_path)
+        return self.spark.read.schema(STORED_FACTS).parquet(self.fact_path)
 
     def fact_table(self) -> DataFrame | None:
         """Stored facts with the columns of resolved events."""
@@ -77,9 +81,12 @@ class Warehouse:
         return self.dim_event_types.write(merged)
 
     # ---- facts ----------------------------------------------------------------
-    def append_facts(self, resolved: DataFrame, load_id: str) -> DataFrame:
+    def append_facts(self, resolved: DataFrame, load_id: str, files: DataFrame | None = None) -> DataFrame:
         """Store resolved rows whose event_id is not stored yet; return counts per src_file.
 
+        `files` lists the src_file of every input file; a file without a
+        resolvable row is then reported with zeros.
+
         `resolved` carries src_file and ingest_seq next to the fact columns and is
         already first-row-per-event_id within each file. Across files of the batch
         the earliest file (date in the path, then path) wins, exactly as if the
@@ -105,12 +112,13 @@ class Warehouse:
         )
         attempted = resolved.groupBy("src_file").agg(F.count("*").alias("attempted"))
         inserted = (
-            self.spark.read.parquet(self.fact_path)
+            self.facts()
             .where(F.col("load_id") == load_id)
             .groupBy("src_file").agg(F.count("*").alias("inserted"))
         )
-        return attempted.join(inserted, "src_file", "left").select(
-            "src_file", "attempted", F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted")
+        every = attempted.select("src_file") if files is None else files.select("src_file").distinct()
+        return every.join(attempted, "src_file", "left").join(inserted, "src_file", "left").select(
+            "src_file", F.coalesce("attempted", F.lit(0)).cast("long").alias("attempted"), F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted")
         )
 
     # ---- mart -------------------------------------------------------------------
@@ -185,18 +193,20 @@ def load_event_files(
     """Append landing files to the fact table against the current dimensions; counts per file."""
     users, contents, types = dims if dims is not None else current_dimensions(warehouse)
     resolved = resolved_by_file(raw_events, users, contents, types)
-    return warehouse.append_facts(resolved, load_id or new_load_id())
+    return warehouse.append_facts(resolved, load_id or new_load_id(), raw_events)
 
 
-def refresh_touched_mart_rows(warehouse: Warehouse, load_id: str, now: dt.datetime) -> None:
-    """Recompute the mart rows of every (date, content) the given load stored a fact for.
+def refresh_touched_mart_rows(warehouse: Warehouse, landing_date: dt.date, now: dt.datetime) -> None:
+    """Recompute the mart rows of every (date, content) that files of a landing date stored a fact for.
 
-    The touched keys carry their event month, the fact table's partition column,
-    so only the months a load touched are read back.
+    The keys come from the stored facts, not from the run that stored them, so a
+    run repeated after an interruption refreshes what the first one left out.
+    They carry their event month, the fact table's partition column, so only the
+    months that those files touched are read back.
     """
     stored = warehouse.facts()
     touched = (
-        stored.where(F.col("load_id") == load_id)
+        stored.where(path_date("src_file", "dt") == F.lit(landing_date))
         .select("event_month", "event_date", "content_id").distinct()
     )
     affected = stored.join(touched, ["event_month", "event_date", "content_id"], "left_semi").select(*facts.FACT_COLUMNS)
@@ -208,13 +218,13 @@ def daily_cycle(warehouse: Warehouse, raw_events: DataFrame, landing_date: dt.da
     """One day's run: load that day's landing files, then refresh the mart rows they touched.
 
     The run happens at midnight after the landing date; rerunning a day stores
-    nothing new and refreshes nothing.
+    nothing new and leaves the mart's measures as they are.
     """
     day_files = raw_events.where(path_date("src_file", "dt") == F.lit(landing_date))
     load_id = f"daily-{landing_date.isoformat()}-{new_load_id()}"
     counts = load_event_files(warehouse, day_files, load_id, dims)
     run_time = dt.datetime.combine(landing_date + dt.timedelta(days=1), dt.time())
-    refresh_touched_mart_rows(warehouse, load_id, run_time)
+    refresh_touched_mart_rows(warehouse, landing_date, run_time)
     return counts
 
 

@@ -28,8 +28,7 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="contentpulse-test-"))
+    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="contentpulse-test-"))
     yield session
 
 
