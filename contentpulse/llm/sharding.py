@@ -25,6 +25,8 @@ SHARD_BYTES = 64 << 20
 # Bits that one round looks at; only shards that are still too large go to the next round.
 ROUND_BITS = 12
 ALL_BITS = 60
+# A directory of at most so many shards (some MB) is sent to every task; a larger one is joined by a shuffle.
+BROADCAST_SHARDS = 100_000
 
 
 def hashed(docs: DataFrame) -> DataFrame:
@@ -58,12 +60,19 @@ def placed(spark: SparkSession, docs: DataFrame, limit: int = SHARD_BYTES) -> Da
     """The documents with the shard that holds them, its size in bytes, and their own."""
     rows = hashed(docs.drop("shard_bytes"))
     shards = directory(spark, rows.select("shard_id", "n_bytes"), limit)
-    depths = [r[0] for r in shards.select(F.length("prefix")).distinct().collect()]
-    # One key per depth in use finds the shard; the directory has a row per shard and no text.
-    keys = F.array(*(F.substring("shard_id", 1, depth) for depth in sorted(depths))) if depths else F.array(F.lit(""))
-    known = shards.select(F.col("prefix").alias("_prefix"), "shard_bytes")
-    found = rows.select("shard_id").distinct().select("shard_id", F.explode(keys).alias("_prefix")).join(known, "_prefix")
-    return rows.join(found, "shard_id").withColumn("shard_id", F.concat(F.lit("shard-"), "_prefix")).drop("_prefix")
+    depths = sorted(r[0] for r in shards.select(F.length("prefix")).distinct().collect())
+    if shards.count() <= BROADCAST_SHARDS:
+        # One lookup per depth in use; texts stay where they are.
+        found = rows.withColumns({"_prefix": F.lit(None).cast("string"), "shard_bytes": F.lit(None).cast("long")})
+        for depth in depths:
+            known = shards.where(F.length("prefix") == depth).select(F.col("prefix").alias("_at"), F.col("shard_bytes").alias("_of"))
+            found = found.join(F.broadcast(known), F.substring("shard_id", 1, depth) == F.col("_at"), "left").withColumns(
+                {"_prefix": F.coalesce("_prefix", "_at"), "shard_bytes": F.coalesce("shard_bytes", "_of")}).drop("_at", "_of")
+    else:
+        keys = F.explode(F.array(*(F.substring("shard_id", 1, depth) for depth in depths)))
+        known = shards.select(F.col("prefix").alias("_prefix"), "shard_bytes")
+        found = rows.join(rows.select("shard_id").distinct().select("shard_id", keys.alias("_prefix")).join(known, "_prefix"), "shard_id")
+    return found.withColumn("shard_id", F.concat(F.lit("shard-"), "_prefix")).drop("_prefix")
 
 
 def write_shards(spark: SparkSession, docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> DataFrame:
