@@ -43,10 +43,6 @@ def rate_or_zero(num: Column | str, den: Column | str, scale: int = 4) -> Column
     return F.coalesce(rounded_ratio(num, den, scale), F.lit(0).cast(f"decimal(10,{scale})"))
 
 
-def count_where(cond: Column) -> Column:
-    return F.count_if(cond)
-
-
 def type_is(event_type: Column | str, *codes: str) -> Column:
     """Exact (case- and space-sensitive) match of the event type against the codes."""
     c = col_of(event_type)

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from contentpulse.functions.text import path_date
 from contentpulse.operators import cleansing, dimensions, facts
-from contentpulse.plans import approx, journeys, kpis, marts, quality, rankings, report, retention, warehouse
+from contentpulse.plans import approx, combined, journeys, kpis, marts, quality, rankings, report, retention, warehouse
 from contentpulse.runtime import checkpoint_root, new_work_dir
 from contentpulse.sources.landing import read_table, stream_path
 from contentpulse.sources.storage import rebalanced
-from contentpulse.streaming import live
+from contentpulse.streaming import file_load, live
 
 log = logging.getLogger(__name__)
 
@@ -61,14 +61,21 @@ def event_types_dimension(spark: SparkSession, landing_dir: str, events: DataFra
     return dimensions.register_event_types(codes, events, REGISTRATION_TIME)
 
 
-def warehouse_tables(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
-    """E, U, C, T and F; E is materialised once in the shared checkpoint folder
-    because the event-type dimension, the facts and the size check all read it."""
+# What measures over the facts need of each event.
+MEASURED_COLUMNS = ("event_id", "event_ts", "event_date", "user_id", "content_id", "event_type", "dwell_seconds")
+
+
+def warehouse_tables(spark: SparkSession, landing_dir: str, columns: tuple[str, ...] = MEASURED_COLUMNS) -> dict[str, DataFrame]:
+    """E, U, C, T and F with the given event columns.
+
+    E is materialised once in the shared checkpoint folder, because the event-type
+    dimension and the facts both read it; T is stored, so that joins know its size.
+    """
     checkpoint_root(spark)
-    e = events_table(spark, landing_dir).checkpoint(eager=True)
+    e = events_table(spark, landing_dir).select(*columns).checkpoint(eager=True)
     u = users_dimension(spark, landing_dir)
     c = contents_dimension(spark, landing_dir)
-    t = event_types_dimension(spark, landing_dir, e)
+    t = kept(spark, event_types_dimension(spark, landing_dir, e), "event_types")
     return {"E": e, "U": u, "C": c, "T": t, "F": facts.resolve_event_keys(e, u, c, t)}
 
 
@@ -140,7 +147,7 @@ def register_event_types(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def resolve_event_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Facts: cleaned events known to all dimensions, with their surrogate keys."""
-    return warehouse_tables(spark, landing_dir)["F"]
+    return warehouse_tables(spark, landing_dir, cleansing.EVENT_COLUMNS)["F"]
 
 
 def orphan_events(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -281,8 +288,8 @@ def mart_content_daily_dw(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def ctr_daily_from_mart(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Daily click-through recomputed from summed mart counts."""
-    return marts.ctr_daily_from_mart(marts.mart_content_daily(events_table(spark, landing_dir)))
+    """Daily click-through from the summed counts of the stored mart."""
+    return marts.ctr_daily_from_mart(mart_content_daily(spark, landing_dir))
 
 
 def daily_kpi_report(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -292,6 +299,19 @@ def daily_kpi_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(*report.REPORT_COLUMNS)
 
 
+def category_daily_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The whole reporting cycle: clean events, facts and the mart are stored, and categories reported per day from the mart."""
+    wh = warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    events = clean_events(spark, landing_dir)
+    users = wh.merge_users(cleansing.clean_users(read_table(spark, landing_dir, "user_extracts")))
+    contents = wh.merge_contents(cleansing.clean_contents(read_table(spark, landing_dir, "content_extracts")))
+    wh.seed_event_types(read_table(spark, landing_dir, "event_type_codes"))
+    types = wh.register_event_types(events, REGISTRATION_TIME)
+    stored = kept(spark, facts.resolve_event_keys(events, users, contents, types), "facts")
+    mart = wh.upsert_keyed_mart(marts.mart_content_daily_dw(stored, types, REGISTRATION_TIME), REGISTRATION_TIME)
+    return kept(spark, report.category_daily_report(mart, contents), "category_daily_report")
+
+
 # ---- visits and recommendations -----------------------------------------------------
 
 def content_period_viewers(spark: SparkSession, landing_dir: str, first_date: dt.date = dt.date(2026, 3, 25),
@@ -307,7 +327,7 @@ def session_journeys(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def next_content(spark: SparkSession, landing_dir: str, n: int = 10) -> DataFrame:
     """For each content, the n contents that users most often click next on the same day."""
-    return kept(spark, journeys.next_content(warehouse_tables(spark, landing_dir)["F"], n), "next_content")
+    return kept(spark, journeys.next_content(warehouse_tables(spark, landing_dir, cleansing.EVENT_COLUMNS)["F"], n), "next_content")
 
 
 # ---- warehouse loads ------------------------------------------------------------
@@ -442,6 +462,34 @@ def mart_content_daily_stream(spark: SparkSession, landing_dir: str) -> DataFram
     return live.mart_table(spark, _run_intake(spark, landing_dir, keep_mart=True))
 
 
+def combined_event_store(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Facts from landing files and accepted posts in one table, with the daily content mart over both."""
+    path = new_work_dir(spark, "combined_events")
+    combined.store_events(spark, path, combined.FILES, resolve_event_keys(spark, landing_dir))
+    events = combined.store_events(spark, path, combined.POSTS, combined.with_post_ids(ingest_event_stream(spark, landing_dir)))
+    kept(spark, marts.mart_content_daily(events), "combined_mart", "stat_date")
+    return events
+
+
+# ---- continuous load of landing files ------------------------------------------------
+
+def _run_file_load(spark: SparkSession, landing_dir: str) -> warehouse.Warehouse:
+    """Consume the event log as a file stream into a fresh warehouse."""
+    wh = warehouse_with_dimensions(spark, landing_dir)
+    file_load.run_event_file_stream(spark, stream_path(landing_dir, "event_logs"), wh, f"{wh.root}/_stream_checkpoint")
+    return wh
+
+
+def event_file_stream_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Facts stored by the continuous file load."""
+    return _run_file_load(spark, landing_dir).fact_table()
+
+
+def stream_event_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed rows that the continuous file load did not store, with their file and the reason."""
+    return file_load.quarantined_events(_run_file_load(spark, landing_dir))
+
+
 # ---- approximate measures -----------------------------------------------------------
 
 def approx_dau(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -463,4 +511,5 @@ def approx_activity_deciles(spark: SparkSession, landing_dir: str) -> DataFrame:
 def approx_content_period_viewers(spark: SparkSession, landing_dir: str, as_of: dt.date = rankings.DEFAULT_AS_OF,
                                   days: int = 7) -> DataFrame:
     """Distinct viewers per content over the last `days` days, merged from daily viewer sketches."""
-    return approx.approx_content_period_viewers(events_table(spark, landing_dir), as_of, days)
+    daily = approx.content_day_viewer_sketches(events_table(spark, landing_dir))
+    return approx.approx_content_period_viewers(kept(spark, daily, "viewer_sketches", "stat_date"), as_of, days)

@@ -43,11 +43,8 @@ EVENT_COLUMNS = (
     "event_id", "event_ts", "event_date", "user_id", "content_id", "session_id",
     "event_type", "dwell_seconds", "device_type", "referrer", "metadata",
 )
-USER_COLUMNS = ("user_id", "signup_at", "age_group", "gender", "region", "acquisition_channel")
 CONTENT_COLUMNS = ("content_id", "content_title", "content_category", "content_type", "author_id", "publish_at")
 
-# Reasons a raw event row is not kept, in the order they are checked.
-REJECT_REASONS = ("missing_event_id", "bad_event_ts", "bad_user_id", "bad_content_id", "duplicate_event_id")
 # Raw event cells carried to the kept rows and typed after deduplication.
 _PASSED_THROUGH = ("session_id", "event_type", "dwell_seconds", "device_type", "referrer", "metadata")
 
@@ -127,7 +124,11 @@ def finish_events(kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 def kept_event_rows(raw: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """The valid raw rows that survive keep-first per event_id (per `within` group too)."""
-    checked = validate_events(raw)
+    return first_valid_events(validate_events(raw), within)
+
+
+def first_valid_events(checked: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """The same over rows already validated."""
     kept = keep_first(checked, (*within, "event_id"), "ingest_seq", eligible=F.col("reason").isNull())
     return kept.drop("reason")
 
@@ -143,7 +144,12 @@ def clean_events_by_file(raw: DataFrame) -> DataFrame:
 
 
 def event_rejects(raw: DataFrame) -> DataFrame:
-    """Every raw event row that clean_events does not keep, with the first reason that applies.
+    """Every raw event row that clean_events does not keep, with the first reason that applies."""
+    return refused_events(validate_events(raw))
+
+
+def refused_events(validated: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """The validated rows that first_valid_events does not keep, with the first reason that applies.
 
     The first landing position of each valid id comes from a partial aggregate;
     each row is then compared with it through a join on the id. Rows without an
@@ -152,15 +158,15 @@ def event_rejects(raw: DataFrame) -> DataFrame:
     No filter sits below the join: a filter on the validity reason would be
     pushed into the scan and re-evaluate the parsing expressions there.
     """
-    checked = validate_events(raw).select(
+    checked = validated.select(
         "ingest_seq", "src_file", "event_id", "reason",
         # Never null (the last fallback is a literal), so no null filter is inferred on it.
         F.coalesce(F.col("event_id"), F.concat(F.lit("#"), F.col("ingest_seq").cast("string")), F.lit("#")).alias("_key"),
     )
-    firsts = checked.groupBy("_key").agg(
+    firsts = checked.groupBy(*within, "_key").agg(
         F.min(F.when(F.col("reason").isNull(), F.col("ingest_seq"))).alias("_first_seq")
     )
-    compared = checked.join(firsts, "_key", "left")
+    compared = checked.join(firsts, [*within, "_key"], "left")
     final = F.coalesce(
         F.col("reason"), F.when(F.col("ingest_seq") > F.col("_first_seq"), F.lit("duplicate_event_id"))
     )

@@ -1,10 +1,9 @@
 """Fact resolution: surrogate keys for cleaned events, and the events left out.
 
-Events join the user and content dimensions on their business keys. Both joins
-shuffle on the key unless the dimension is small enough to broadcast; adaptive
-execution splits the partitions of hot keys (a content with a tenth of all
-events, a few very active users). The event-type dimension is bounded by the
-event vocabulary and is broadcast after a size check.
+Events join the dimensions on their business keys. Spark broadcasts a dimension
+whose stored size is below its own limit and shuffles on the key otherwise;
+adaptive execution then splits the partitions of hot keys (a content with a tenth
+of all events, a few very active users).
 """
 
 from __future__ import annotations
@@ -12,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contentpulse.operators.joins import join_small
-
 FACT_COLUMNS = (
     "event_id", "event_ts", "event_date", "user_id", "content_id", "user_sk", "content_sk", "event_type_sk",
     "session_id", "event_type", "dwell_seconds", "device_type", "referrer", "metadata",
@@ -22,12 +19,15 @@ FACT_COLUMNS = (
 
 def resolve_event_keys(events: DataFrame, users: DataFrame, contents: DataFrame, event_types: DataFrame,
                        carry: tuple[str, ...] = ()) -> DataFrame:
-    """Events known to all three dimensions, with user_sk, content_sk and event_type_sk attached."""
+    """Events known to all three dimensions, with user_sk, content_sk and event_type_sk attached.
+
+    Fact columns that `events` lacks are left out.
+    """
     with_users = events.join(users.select("user_id", "user_sk"), "user_id")
     with_contents = with_users.join(contents.select("content_id", "content_sk"), "content_id")
     types = event_types.select(F.col("event_type_code").alias("event_type"), "event_type_sk")
-    with_types = join_small(with_contents, types, "event_type")
-    return with_types.select(*carry, *FACT_COLUMNS)
+    with_types = with_contents.join(types, "event_type")
+    return with_types.select(*carry, *[c for c in FACT_COLUMNS if c in with_types.columns])
 
 
 def orphan_events(events: DataFrame, users: DataFrame, contents: DataFrame) -> DataFrame:
@@ -46,6 +46,26 @@ def orphan_events(events: DataFrame, users: DataFrame, contents: DataFrame) -> D
     ).where(F.col("missing_user") | F.col("missing_content"))
 
 
+def unstored_events(events: DataFrame, users: DataFrame, contents: DataFrame, event_types: DataFrame,
+                    stored: DataFrame) -> DataFrame:
+    """Cleaned rows that the fact table did not take from their file, with the first reason that applies.
+
+    `stored` holds the facts stored from the same files.
+    """
+    left_out = events.select("ingest_seq", "src_file", "event_id", "user_id", "content_id", "event_type").join(
+        stored.select("event_id", "src_file"), ["event_id", "src_file"], "left_anti")
+    looked_up = (
+        left_out.join(users.select("user_id", F.lit(True).alias("_u")), "user_id", "left")
+        .join(contents.select("content_id", F.lit(True).alias("_c")), "content_id", "left")
+        .join(event_types.select(F.col("event_type_code").alias("event_type"), F.lit(True).alias("_t")), "event_type", "left")
+    )
+    reason = (
+        F.when(F.col("_u").isNull(), "unknown_user").when(F.col("_c").isNull(), "unknown_content")
+        .when(F.col("_t").isNull(), "unknown_event_type").otherwise("already_stored")
+    )
+    return looked_up.select("ingest_seq", "src_file", "event_id", reason.alias("reason"))
+
+
 def month_start(date_col: str = "event_date"):
     return F.trunc(F.col(date_col), "month")
 

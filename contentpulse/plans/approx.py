@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from contentpulse.functions.measures import VIEWER_TYPES, type_is
-from contentpulse.operators.joins import join_small
 from contentpulse.operators.positions import tile_of
 from contentpulse.plans.retention import user_activity
 from contentpulse.runtime import checkpoint_root
@@ -66,17 +65,14 @@ def viewers_over_period(sketches: DataFrame) -> DataFrame:
     return merged.select("content_id", F.hll_sketch_estimate("s").cast("double").alias("viewers_estimate"))
 
 
-def approx_content_period_viewers(events: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
+def approx_content_period_viewers(sketches: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
     """Estimated distinct viewers per content over the `days` days ending at as_of (inclusive).
 
-    Daily viewer sketches are the stored mart measure; a period is answered by
-    merging them, without going back to the events.
+    `sketches` are the stored daily viewer sketches (content_day_viewer_sketches); a
+    period is answered by merging them, without going back to the events.
     """
     start = as_of - dt.timedelta(days=days - 1)
-    sketches = content_day_viewer_sketches(events).where(
-        (F.col("stat_date") >= F.lit(start)) & (F.col("stat_date") <= F.lit(as_of))
-    )
-    return viewers_over_period(sketches)
+    return viewers_over_period(sketches.where(F.col("stat_date").between(F.lit(start), F.lit(as_of))))
 
 
 def approx_activity_deciles(facts: DataFrame, users: DataFrame) -> DataFrame:
@@ -98,7 +94,7 @@ def approx_activity_deciles(facts: DataFrame, users: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_size").over(above), F.lit(0)).alias("_above"),
         F.sum("_size").over(Window.partitionBy()).alias("_total"),
     )
-    joined = join_small(activity, placed, "avg_events_per_active_day")
+    joined = activity.join(placed, "avg_events_per_active_day")
     share_below = F.size(F.filter("_ids", lambda q: q < F.col("user_id"))) / F.lit(QUANTILE_STEPS)
     within = F.least(F.floor(share_below * F.col("_size")).cast("long"), F.col("_size") - 1)
     position = F.col("_above") + within + F.lit(1)

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contentpulse.functions.measures import ENGAGEMENT_TYPES, VIEWER_TYPES, rate_or_zero, rounded_ratio, type_is
-from contentpulse.operators.joins import join_small
 
 MART_COLUMNS = (
     "stat_date", "content_id", "impressions", "clicks", "unique_viewers", "likes", "comments", "shares",
@@ -83,7 +82,7 @@ def mart_content_daily_compact(events: DataFrame) -> DataFrame:
 
 def mart_content_daily_dw(facts: DataFrame, event_types: DataFrame, now: dt.datetime) -> DataFrame:
     """Warehouse mart keyed by content_sk; event types are read through the dimension."""
-    coded = join_small(facts, event_types.select("event_type_sk", "event_type_code"), "event_type_sk")
+    coded = facts.join(event_types.select("event_type_sk", "event_type_code"), "event_type_sk")
     m = content_day_measures(coded, keys=("content_sk", "content_id"), type_col="event_type_code")
     v = _mart_values(m)
     v["unique_users"] = v["unique_viewers"]

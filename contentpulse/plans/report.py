@@ -53,6 +53,23 @@ def daily_kpi_report(events: DataFrame, revisit_days: int = 7) -> DataFrame:
     )
 
 
+def category_daily_report(mart: DataFrame, contents: DataFrame) -> DataFrame:
+    """Daily performance per content category, from the stored mart by surrogate key.
+
+    Rates are taken from the summed counts, never from the mart's own rates.
+    """
+    categorised = mart.join(contents.select("content_id", "content_category"), "content_id")
+    sums = categorised.groupBy("stat_date", "content_category").agg(
+        F.count("*").alias("contents"),
+        *[F.sum(c).cast("long").alias(c) for c in ("impressions", "clicks", "view_completions")],
+        F.sum(sum(F.col(c).cast("long") for c in ("likes", "comments", "shares", "bookmarks"))).alias("engagements"),
+    )
+    return sums.select(
+        "*", rounded_ratio("clicks", "impressions", precision=18).alias("ctr"),
+        rounded_ratio("engagements", "clicks", precision=18).alias("engagement_rate"),
+    )
+
+
 # Reference formulation in DuckDB SQL over E (see cleansing.with_clean_events_sql): the
 # named daily tables joined on the date, each written as its own query.
 DAILY_KPI_REPORT_SQL = f"""

@@ -1,10 +1,12 @@
-"""The warehouse: dimensions, event types, the fact table, rejects and the content mart.
+"""The warehouse: dimensions, event types, the fact table, rejects and the content marts.
 
 Layout under one root folder:
     dim_users/v=N, dim_contents/v=N, dim_event_types/v=N   versioned snapshots
     fact_events/event_month=YYYY-MM-01/                    facts, appended by event month
     event_rejects/v=N, orphan_events/v=N                   rows left out by the last load
     mart_content_daily/stat_date=YYYY-MM-DD/               content-day mart
+    mart_content_daily_dw/stat_date=YYYY-MM-DD/            the same by surrogate key
+    landing_log/landing_date=YYYY-MM-DD/                   the log of a daily run, by date of its files
 
 Loads are idempotent: a fact whose event_id is stored in any month is never
 stored again, so rerunning a load, or a replayed stream micro-batch, inserts
@@ -16,6 +18,7 @@ inserted without a second pass over its input.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +28,12 @@ from contentpulse.functions.text import path_date
 from contentpulse.operators import cleansing, dimensions, facts
 from contentpulse.operators.dedup import keep_first
 from contentpulse.plans import marts
+from contentpulse.runtime import checkpoint_root
 from contentpulse.sources.landing import REQUIRED_EVENT_COLUMNS, require_columns
 from contentpulse.sources.storage import SnapshotTable, path_exists, rebalanced
 
+log = logging.getLogger(__name__)
+
 STORED_FACTS = (
     "event_id string, event_ts timestamp_ntz, event_date date, user_id bigint, content_id bigint, user_sk bigint, "
     "content_sk bigint, event_type_sk smallint, session_id string, event_type string, dwell_seconds int, device_type string, "
@@ -47,6 +53,7 @@ class Warehouse:
         self.orphan_events = SnapshotTable(spark, f"{self.root}/orphan_events")
         self.fact_path = f"{self.root}/fact_events"
         self.mart_path = f"{self.root}/mart_content_daily"
+        self.keyed_mart_path = f"{self.root}/mart_content_daily_dw"
 
     # ---- reads ----------------------------------------------------------------
     def facts(self) -> DataFrame | None:
@@ -89,11 +96,11 @@ class Warehouse:
 
         `resolved` carries src_file and ingest_seq next to the fact columns and is
         already first-row-per-event_id within each file. Across files of the batch
-        the earliest file (date in the path, then path) wins, exactly as if the
-        files were loaded one after another. Ids are checked against all months,
+        the earliest file (date in the path, then path; files without a date last)
+        wins, exactly as if the files were loaded one after another. Ids are checked against all months,
         since a replayed event may carry a timestamp in another month.
         """
-        ordered = resolved.withColumn("_file_date", path_date("src_file", "dt"))
+        ordered = resolved.withColumn("_file_date", F.coalesce(path_date("src_file", "dt"), F.lit(dt.date.max)))
         winners = keep_first(ordered, ["event_id"], ["_file_date", "src_file", "ingest_seq"])
         stored = self.facts()
         if stored is None:
@@ -124,10 +131,18 @@ class Warehouse:
     # ---- mart -------------------------------------------------------------------
     def upsert_mart(self, recomputed: DataFrame, now: dt.datetime) -> None:
         """Upsert recomputed content-day rows; only their stat_date partitions are rewritten."""
-        merged = marts.upsert_mart(self.mart(), recomputed, now)
+        self._write_dates(marts.upsert_mart(self.mart(), recomputed, now), self.mart_path)
+
+    def upsert_keyed_mart(self, recomputed: DataFrame, now: dt.datetime) -> DataFrame:
+        """The same for the mart by surrogate key; returns the stored mart."""
+        stored = self.spark.read.parquet(self.keyed_mart_path) if path_exists(self.spark, self.keyed_mart_path) else None
+        self._write_dates(marts.upsert_mart(stored, recomputed, now, ("stat_date", "content_sk")), self.keyed_mart_path)
+        return self.spark.read.schema(recomputed.schema).parquet(self.keyed_mart_path).select(*recomputed.columns)
+
+    def _write_dates(self, mart: DataFrame, path: str) -> None:
         (
-            rebalanced(merged, "stat_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("stat_date").parquet(self.mart_path)
+            rebalanced(mart, "stat_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("stat_date").parquet(path)
         )
 
 
@@ -152,16 +167,19 @@ def load_warehouse(
 ) -> DataFrame:
     """The whole batch load; returns one row per stage with its row count."""
     require_columns(event_rows, REQUIRED_EVENT_COLUMNS, "event input")
+    checkpoint_root(spark)
+    # Each row is parsed once; the kept and the refused rows both come from here.
+    checked = cleansing.validate_events(event_rows).checkpoint(eager=True)
     # E with the landing position of each kept row, materialised once: the
     # event types, the orphans, the facts and the counts all read it.
     origin = ("src_file", "ingest_seq")
-    events_with_origin = cleansing.finish_events(cleansing.kept_event_rows(event_rows), carry=origin).checkpoint(eager=True)
+    events_with_origin = cleansing.finish_events(cleansing.first_valid_events(checked), carry=origin).checkpoint(eager=True)
     events = events_with_origin.drop(*origin)
     users = warehouse.merge_users(cleansing.clean_users(user_rows))
     contents = warehouse.merge_contents(cleansing.clean_contents(content_rows))
     warehouse.seed_event_types(event_type_codes)
     types = warehouse.register_event_types(events, now)
-    warehouse.event_rejects.write(cleansing.event_rejects(event_rows))
+    warehouse.event_rejects.write(cleansing.refused_events(checked))
     warehouse.orphan_events.write(facts.orphan_events(events, users, contents))
     # The whole input is one batch of files: the first kept row per event id wins.
     resolved_with_origin = facts.resolve_event_keys(events_with_origin, users, contents, types, carry=origin)
@@ -172,7 +190,7 @@ def load_warehouse(
         ("dim_users", users.count()),
         ("raw_contents", content_rows.count()),
         ("dim_contents", contents.count()),
-        ("raw_events", event_rows.count()),
+        ("raw_events", checked.count()),
         ("clean_events", events.count()),
         ("mapped_events", int(totals["a"] or 0)),
         ("inserted_events", int(totals["i"] or 0)),
@@ -234,9 +252,26 @@ def landing_dates(raw_events: DataFrame) -> list[dt.date]:
     return sorted(r["d"] for r in rows)
 
 
+def log_by_landing_date(warehouse: Warehouse, raw_events: DataFrame) -> DataFrame:
+    """The raw log stored once, partitioned by the date in the file paths."""
+    path = f"{warehouse.root}/landing_log/{new_load_id()}"
+    dated = raw_events.withColumn("landing_date", path_date("src_file", "dt"))
+    rebalanced(dated, "landing_date").write.partitionBy("landing_date").parquet(path)
+    return warehouse.spark.read.schema(dated.schema).parquet(path)
+
+
 def daily_incremental_run(warehouse: Warehouse, raw_events: DataFrame) -> DataFrame:
-    """Run the daily cycle for every landing date in order; returns the mart after the last run."""
+    """Run the daily cycle for every landing date in order; returns the mart after the last run.
+
+    The log is first stored by landing date, so that each run reads its own files
+    only. Files without a date in their path belong to no day; their rows are
+    counted in a warning.
+    """
     dims = current_dimensions(warehouse)
+    landed = log_by_landing_date(warehouse, raw_events)
     for day in landing_dates(raw_events):
-        daily_cycle(warehouse, raw_events, day, dims)
+        daily_cycle(warehouse, landed.where(F.col("landing_date") == F.lit(day)), day, dims)
+    undated = landed.where(F.col("landing_date").isNull()).count()
+    if undated:
+        log.warning("%d rows are in files without a landing date and were not loaded", undated)
     return warehouse.mart().select(*marts.MART_COLUMNS, "created_at")

@@ -10,13 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-LANDING_TABLES = ("user_extracts", "content_extracts", "event_logs", "api_events", "event_type_codes")
-
-# Columns an event drop must carry; the rest are optional and take their defaults.
+# Columns an event drop must carry; the others take their defaults.
 REQUIRED_EVENT_COLUMNS = ("event_id", "event_ts", "user_id", "content_id", "session_id", "event_type")
-OPTIONAL_EVENT_COLUMNS = ("dwell_seconds", "device_type", "referrer", "metadata")
-USER_ATTRIBUTE_COLUMNS = ("signup_at", "age_group", "gender", "region", "acquisition_channel")
-CONTENT_ATTRIBUTE_COLUMNS = ("content_title", "content_category", "content_type", "author_id", "publish_at")
 
 
 class MissingColumnsError(ValueError):

@@ -5,12 +5,13 @@ like a batch load of those files: every file is cleansed on its own, rows are
 resolved against the current dimensions, and facts are stored only when their
 event_id is not stored yet (in any month). A replayed micro-batch therefore
 stores nothing twice, and the checkpoint records which files were consumed, so
-a restart neither skips nor repeats a file. Rejected and orphaned rows of each
-micro-batch go to quarantine folders keyed by the batch.
+a restart neither skips nor repeats a file. Rows that are not stored go to a
+quarantine table, in a folder per micro-batch that a replay overwrites.
 
 Parquet landing files carry the landing columns (ingest_seq, src_file and the
 raw text cells). CSV drops carry only the cells; the file path and the line
-order then give src_file and ingest_seq.
+order then give src_file and ingest_seq. A CSV file whose header differs from the
+landing columns, in names or order, stops the stream before any of it is stored.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from contentpulse.operators import cleansing, facts
-from contentpulse.plans.warehouse import Warehouse, resolved_by_file
+from contentpulse.plans.warehouse import Warehouse, current_dimensions
+from contentpulse.runtime import checkpoint_root
 
 EVENT_CELLS = (
     "event_id", "event_ts", "user_id", "content_id", "session_id", "event_type", "dwell_seconds",
@@ -30,6 +32,7 @@ LANDING_EVENT_SCHEMA = StructType(
     [StructField("ingest_seq", LongType()), StructField("src_file", StringType())]
     + [StructField(c, StringType()) for c in EVENT_CELLS]
 )
+QUARANTINE_SCHEMA = "ingest_seq bigint, src_file string, event_id string, reason string"
 CSV_EVENT_SCHEMA = StructType([StructField(c, StringType()) for c in EVENT_CELLS])
 
 
@@ -41,18 +44,29 @@ def with_landing_position(batch: DataFrame) -> DataFrame:
 
 
 def load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    users = warehouse.dim_users.read()
-    contents = warehouse.dim_contents.read()
-    types = warehouse.dim_event_types.read()
-    resolved = resolved_by_file(batch, users, contents, types)
-    counts = warehouse.append_facts(resolved, f"stream-{batch_id}")
-    base = f"{warehouse.root}/stream"
-    counts.write.mode("overwrite").parquet(f"{base}/loads/batch_id={batch_id}")
-    cleansing.event_rejects(batch).write.mode("overwrite").parquet(f"{base}/event_rejects/batch_id={batch_id}")
-    per_file = cleansing.clean_events_by_file(batch)
-    facts.orphan_events(per_file, users, contents).write.mode("overwrite").parquet(
-        f"{base}/orphan_events/batch_id={batch_id}"
-    )
+    """Store the batch's new facts, then its counts per file and every row that was not stored."""
+    checkpoint_root(warehouse.spark)
+    dims = current_dimensions(warehouse)
+    load_id = f"stream-{batch_id}"
+    # Parsed once; the kept rows, the refused rows and the list of files all come from here.
+    checked = cleansing.validate_events(batch).checkpoint(eager=True)
+    per_file = cleansing.finish_events(cleansing.first_valid_events(checked, ("src_file",)), carry=("ingest_seq", "src_file"))
+    resolved = facts.resolve_event_keys(per_file, *dims, carry=("src_file", "ingest_seq"))
+    counts = warehouse.append_facts(resolved, load_id, checked)
+    counts.write.mode("overwrite").parquet(f"{warehouse.root}/stream/loads/batch_id={batch_id}")
+    stored = warehouse.facts().where(F.col("load_id") == load_id)
+    left_out = cleansing.refused_events(checked, ("src_file",)).unionByName(facts.unstored_events(per_file, *dims, stored))
+    left_out.write.mode("overwrite").parquet(f"{quarantine_path(warehouse)}/batch_id={batch_id}")
+
+
+def quarantine_path(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/stream/event_rejects"
+
+
+def quarantined_events(warehouse: Warehouse) -> DataFrame:
+    """Every landed row that the stream did not store, with its file and the reason."""
+    rows = warehouse.spark.read.schema(f"{QUARANTINE_SCHEMA}, batch_id bigint").parquet(quarantine_path(warehouse))
+    return rows.drop("batch_id")
 
 
 def run_event_file_stream(
@@ -67,7 +81,7 @@ def run_event_file_stream(
     if fmt == "csv":
         reader = (
             spark.readStream.schema(CSV_EVENT_SCHEMA).option("header", True).option("escape", '"')
-            .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
+            .option("enforceSchema", False).option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).format("csv")
         )
     else:

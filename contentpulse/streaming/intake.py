@@ -5,7 +5,8 @@ A body is accepted when it is one JSON object with:
     user_id, content_id    JSON integers
     session_id, event_type strings
     optional dwell_seconds (integer), device_type, referrer, metadata (strings;
-    metadata must hold valid JSON text); an optional field may be absent but not null
+    metadata must hold valid JSON text); an optional field may be absent but not null;
+    a dwell that a 32-bit column cannot hold is a bad value
 and its user and content exist in the dimensions. Absent optionals take
 defaults (dwell 0, device 'mobile', the configured referrer, metadata '{}').
 Values are kept as sent. Refused bodies get the first reason that applies:
@@ -60,7 +61,9 @@ def _type(name: str) -> Column:
 
 
 def _is_int(name: str) -> Column:
-    return _type(name).isin(*INTEGER_TYPES)
+    """A JSON integer; those beyond 64 bits are parsed as decimals, as 1.0 is, and told apart by their size."""
+    beyond_long = F.abs(F.try_variant_get(_field(name), "$", "decimal(38,0)")) >= F.lit(2**63 - 1).cast("decimal(38,0)")
+    return _type(name).isin(*INTEGER_TYPES) | F.coalesce(_type(name).rlike(r"^DECIMAL\([0-9]+,0\)") & beyond_long, F.lit(False))
 
 
 def _is_str(name: str) -> Column:
@@ -83,7 +86,7 @@ def classify_bodies(bodies: DataFrame, default_referrer: str = DEFAULT_REFERRER)
                _meta_text=F.when(_is_str("metadata"), _get("metadata", "string")))
     s = staged(s, _ts=timestamp_of_stripped(F.col("_ts_text")))
     optional_ok = [
-        _field("dwell_seconds").isNull() | _is_int("dwell_seconds"),
+        _field("dwell_seconds").isNull() | (_is_int("dwell_seconds") & _get("dwell_seconds", "int").isNotNull()),
         _field("device_type").isNull() | _is_str("device_type"),
         _field("referrer").isNull() | _is_str("referrer"),
         _field("metadata").isNull() | (_is_str("metadata") & is_single_json_value(strip_ws(F.col("_meta_text")))),
@@ -122,17 +125,24 @@ def classify_bodies(bodies: DataFrame, default_referrer: str = DEFAULT_REFERRER)
 
 def check_bodies(bodies: DataFrame, users: DataFrame, contents: DataFrame,
                  default_referrer: str = DEFAULT_REFERRER) -> DataFrame:
-    """Every body with its final reason (null when accepted) and typed values."""
-    classified = classify_bodies(bodies, default_referrer)
-    known_users = users.select("user_id", F.lit(True).alias("_known_user"))
-    known_contents = contents.select("content_id", F.lit(True).alias("_known_content"))
-    looked_up = classified.join(known_users, "user_id", "left").join(known_contents, "content_id", "left")
+    """Every body with its final reason (null when accepted) and typed values.
+
+    Malformed bodies have their reason already. They are looked up under a key of
+    their own each, so that their missing ids do not meet in one task.
+    """
+    def key(name: str) -> Column:
+        return F.when(F.col("reason").isNull(), F.col(name)).otherwise(-F.col("recv_seq"))
+
+    classified = classify_bodies(bodies, default_referrer).select("*", key("user_id").alias("_user"), key("content_id").alias("_content"))
+    known_users = users.select(F.col("user_id").alias("_user"), F.lit(True).alias("_known_user"))
+    known_contents = contents.select(F.col("content_id").alias("_content"), F.lit(True).alias("_known_content"))
+    looked_up = classified.join(known_users, "_user", "left").join(known_contents, "_content", "left")
     reason = F.coalesce(
         F.col("reason"),
         F.when(F.col("_known_user").isNull(), F.lit("unknown_user")),
         F.when(F.col("_known_content").isNull(), F.lit("unknown_content")),
     )
-    return looked_up.withColumn("reason", reason).drop("_known_user", "_known_content")
+    return looked_up.withColumn("reason", reason).drop("_user", "_content", "_known_user", "_known_content")
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:
