@@ -9,6 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from contentpulse import jobs
+from contentpulse.functions.text import path_date
 from contentpulse.plans import combined, marts, warehouse
 from contentpulse.sources.landing import read_table
 from contentpulse.streaming import file_load
@@ -51,6 +52,18 @@ def test_file_stream_stores_or_quarantines_every_row(spark, small_dir):
     assert jobs.stream_event_rejects(spark, small_dir).select("ingest_seq").distinct().count() == raw.count() - streamed.count()
 
 
+def test_daily_runs_read_their_own_files(spark, small_dir):
+    raw = read_table(spark, small_dir, "event_logs").where("src_file < 'events/dt=2026-03-01'")
+    days = warehouse.landing_dates(raw)[:2]
+    undated = raw.limit(5).withColumn("src_file", F.lit("events/late.csv"))
+    log = raw.where(path_date("src_file", "dt").isin(days)).unionByName(undated)
+    store = jobs.warehouse_with_dimensions(spark, small_dir)
+    mart = warehouse.daily_incremental_run(store, log)
+    assert rows_of(mart.drop("created_at")) == rows_of(marts.mart_content_daily(store.fact_table())) != []
+    one_day = warehouse.log_by_landing_date(store, log).where(F.col("landing_date") == F.lit(days[0]))
+    assert "PartitionFilters: [isnotnull(landing_date" in one_day._jdf.queryExecution().toString()
+
+
 def test_combined_store_holds_both_routes_once(spark, small_dir):
     store = jobs.combined_event_store(spark, small_dir)
     facts, posts = jobs.resolve_event_keys(spark, small_dir), jobs.ingest_event_stream(spark, small_dir)
