@@ -30,17 +30,22 @@ WORDS_PER_TEXT = 300
 LONGEST_RUN = 40
 
 
-def sample_per_label(rows: DataFrame, label: str, size: int) -> DataFrame:
-    """At most `size` rows (doc_id, text, label) of each label, chosen by a hash of the id."""
+def sample_per_label(texts: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
+    """One text for each of at most `size` ids (doc_id, label) of each label, chosen by a hash of the id.
+
+    Labels are sampled before their texts are looked up, so no text but the sample is shuffled.
+    """
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.where(F.col(label).isNotNull() & F.col("text").isNotNull()).select("doc_id", label).withColumn(
-        "_place", F.row_number().over(order)).where(F.col("_place") <= size)
-    return rows.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", label)), "doc_id")
+    chosen = labels.where(F.col(label).isNotNull()).select("doc_id", label).withColumn(
+        "_place", F.row_number().over(order)).where(F.col("_place") <= size).select("doc_id", label).distinct()
+    found = texts.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return found.groupBy("doc_id", label).agg(F.min("text").alias("text"))
 
 
 def train(labelled: DataFrame) -> Tagger | None:
     """A tagger from rows (doc_id, text, lang); None without any labelled text."""
-    rows = sorted(sample_per_label(labelled, "lang", TEXTS_PER_LANGUAGE).collect(), key=lambda r: (r["doc_id"], r["text"]))
+    sample = sample_per_label(labelled, labelled.where(F.col("text").isNotNull()), "lang", TEXTS_PER_LANGUAGE)
+    rows = sorted(sample.collect(), key=lambda r: (r["doc_id"], r["text"]))
     labels = sorted({r["lang"] for r in rows})
     chance, runs = random.Random(1), []
     for row in rows:

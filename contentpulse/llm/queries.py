@@ -38,9 +38,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside fold 1 of 3."""
-    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels").select("doc_id", "toxic")
-    labelled = docs.where(fold(3) != 1).select("doc_id", "text").join(labels, "doc_id")
-    found = toxicity.score(docs, toxicity.train(labelled))
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    found = toxicity.score(docs, toxicity.train(docs.where(fold(3) != 1), labels.where(fold(3) != 1)))
     return found.select("doc_id", (fold(3) == 1).alias("held_out"), "score",
                         (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
 

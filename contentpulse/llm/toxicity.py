@@ -69,9 +69,11 @@ def telling_parts(toxic: list[list[str]], calm: list[list[str]]) -> set[str]:
             if n >= least and n / len(toxic) >= LEAST_RATIO * with_calm[part] / max(1, len(calm))}
 
 
-def train(labelled: DataFrame) -> Tagger | None:
-    """A tagger from rows (doc_id, text, toxic); None when no word tells toxic texts apart."""
-    rows = sorted(sample_per_label(labelled, "toxic", TEXTS_PER_LABEL).collect(), key=lambda r: (r["doc_id"], r["text"]))
+def train(texts: DataFrame, labels: DataFrame) -> Tagger | None:
+    """A tagger from texts (doc_id, text) and labels (doc_id, toxic); None when no word tells toxic texts apart."""
+    with_text = texts.where(F.col("text").isNotNull()).select("doc_id")
+    labelled = labels.select("doc_id", "toxic").join(with_text, "doc_id", "left_semi")
+    rows = sorted(sample_per_label(texts, labelled, "toxic", TEXTS_PER_LABEL).collect(), key=lambda r: (r["doc_id"], r["text"]))
     toxic, calm = (one_of_copies([r["text"] for r in rows if r["toxic"] == label]) for label in (1, 0))
     telling = telling_parts(toxic, calm)
     sequences = []
