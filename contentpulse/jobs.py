@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from contentpulse.functions.text import path_date
 from contentpulse.operators import cleansing, dimensions, facts
-from contentpulse.plans import approx, combined, journeys, kpis, marts, quality, rankings, report, retention, warehouse
+from contentpulse.plans import approx, combined, held, journeys, kpis, marts, quality, rankings, report, retention, warehouse
 from contentpulse.runtime import checkpoint_root, new_work_dir
 from contentpulse.sources.landing import read_table, stream_path
 from contentpulse.sources.storage import rebalanced
@@ -380,6 +380,18 @@ def daily_incremental_run(spark: SparkSession, landing_dir: str) -> DataFrame:
     return warehouse.daily_incremental_run(wh, read_table(spark, landing_dir, "event_logs"))
 
 
+def replay_held_events(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Loads events as their users and contents become known; when each event landed and was stored."""
+    wh = warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    kept_rows = cleansing.kept_event_rows(read_table(spark, landing_dir, "event_logs"))
+    cleaned = cleansing.finish_events(kept_rows, carry=("src_file", "ingest_seq"))
+    events = kept(spark, cleaned.withColumn("landed_on", held.file_date("dt")), "landed_events", "landed_on")
+    wh.seed_event_types(read_table(spark, landing_dir, "event_type_codes"))
+    wh.register_event_types(events, REGISTRATION_TIME)
+    return held.replay_held_events(
+        wh, read_table(spark, landing_dir, "user_extracts"), read_table(spark, landing_dir, "content_extracts"), events)
+
+
 def check_constraints(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Violations per key, not-null, foreign-key and length rule of the warehouse tables."""
     checkpoint_root(spark)

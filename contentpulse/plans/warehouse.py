@@ -4,6 +4,7 @@ Layout under one root folder:
     dim_users/v=N, dim_contents/v=N, dim_event_types/v=N   versioned snapshots
     fact_events/event_month=YYYY-MM-01/                    facts, appended by event month
     event_rejects/v=N, orphan_events/v=N                   rows left out by the last load
+    held_events/v=N                                        events that wait for their user or content
     mart_content_daily/stat_date=YYYY-MM-DD/               content-day mart
     mart_content_daily_dw/stat_date=YYYY-MM-DD/            the same by surrogate key
     landing_log/landing_date=YYYY-MM-DD/                   the log of a daily run, by date of its files
@@ -51,6 +52,7 @@ class Warehouse:
         self.dim_event_types = SnapshotTable(spark, f"{self.root}/dim_event_types")
         self.event_rejects = SnapshotTable(spark, f"{self.root}/event_rejects")
         self.orphan_events = SnapshotTable(spark, f"{self.root}/orphan_events")
+        self.held_events = SnapshotTable(spark, f"{self.root}/held_events")
         self.fact_path = f"{self.root}/fact_events"
         self.mart_path = f"{self.root}/mart_content_daily"
         self.keyed_mart_path = f"{self.root}/mart_content_daily_dw"
