@@ -3,9 +3,9 @@
 One streaming query reads posted bodies (files of recv_seq, received_at, body)
 and, in each micro-batch:
 
-    accepted/   accepted events, partitioned by (batch_id, event_date); a replayed
-                batch overwrites exactly its own partitions
-    rejects/    refused bodies with their reason, partitioned by batch_id
+    accepted/   accepted events, partitioned by event_date; a replayed batch adds
+                only those of its rows that are not stored yet
+    rejects/    refused bodies with their reason, stored in the same way
     user_days/  distinct (event_date, user_id) seen so far: the live DAU state;
                 a batch adds only pairs not stored yet
     dau/        DAU per date, recounted from user_days for the dates the batch touched
@@ -81,6 +81,18 @@ def stored_accepted(spark: SparkSession, tables: LiveTables) -> DataFrame:
     return spark.read.schema(ACCEPTED_TABLE_SCHEMA).parquet(tables.accepted)
 
 
+def stored_rejects(spark: SparkSession, tables: LiveTables) -> DataFrame:
+    return spark.read.schema("recv_seq bigint, reason string, body string, batch_id bigint").parquet(tables.rejects)
+
+
+def append_batch(rows: DataFrame, stored: DataFrame | None, path: str, batch_id: int, *partitions: str) -> None:
+    """Append the rows of a micro-batch that an interrupted run of the same batch has not stored."""
+    if stored is not None:
+        rows = rows.join(stored.where(F.col("batch_id") == batch_id).select("recv_seq"), "recv_seq", "left_anti")
+    tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    rebalanced(tagged, *partitions).write.mode("append").partitionBy(*partitions).parquet(path)
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
@@ -141,9 +153,10 @@ def run_intake_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Both outputs read the same checked rows; keep them for the two writes.
         checked = check_bodies(batch, users, contents, default_referrer).persist(StorageLevel.MEMORY_AND_DISK)
-        tag = F.lit(batch_id).cast("long").alias("batch_id")
-        _overwrite_partitions(accepted_rows(checked).select("*", tag), tables.accepted, ["batch_id", "event_date"])
-        _overwrite_partitions(refused_rows(checked).select("*", tag), tables.rejects, ["batch_id"])
+        accepted = stored_accepted(spark, tables) if path_exists(spark, tables.accepted) else None
+        append_batch(accepted_rows(checked), accepted, tables.accepted, batch_id, "event_date")
+        refused = stored_rejects(spark, tables) if path_exists(spark, tables.rejects) else None
+        append_batch(refused_rows(checked), refused, tables.rejects, batch_id)
         checked.unpersist()
         if not (keep_dau or keep_mart):
             return
@@ -171,8 +184,7 @@ def accepted_table(spark: SparkSession, tables: LiveTables) -> DataFrame:
 
 
 def rejects_table(spark: SparkSession, tables: LiveTables) -> DataFrame:
-    return spark.read.schema("recv_seq bigint, reason string, body string, batch_id bigint").parquet(
-        tables.rejects).select(*REJECT_COLUMNS)
+    return stored_rejects(spark, tables).select(*REJECT_COLUMNS)
 
 
 def dau_table(spark: SparkSession, tables: LiveTables) -> DataFrame:

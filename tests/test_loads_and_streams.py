@@ -168,3 +168,15 @@ def test_file_loads_are_idempotent(spark, small_dir):
     assert all(inserted <= attempted for attempted, inserted in once.values())
     assert wh.fact_table().count() == sum(i for _, i in once.values())
     assert wh.fact_table().select("event_id").distinct().count() == wh.fact_table().count()
+
+
+def test_replayed_intake_batch_adds_only_missing_rows(spark, tmp_path):
+    path = str(tmp_path / "accepted")
+    rows = spark.createDataFrame([(k, dt.date(2026, 3, 1 + k % 2)) for k in range(6)], "recv_seq bigint, event_date date")
+    # The first attempt was interrupted after four rows; another batch came before it.
+    live.append_batch(rows.where("recv_seq < 0"), None, path, 0, "event_date")
+    for attempt in (rows.where("recv_seq < 4"), rows, rows):
+        stored = spark.read.schema("recv_seq bigint, batch_id bigint, event_date date").parquet(path)
+        live.append_batch(attempt, stored, path, 1, "event_date")
+    assert sorted(r["recv_seq"] for r in spark.read.parquet(path).collect()) == list(range(6))
+    assert sorted(p.name for p in (tmp_path / "accepted").glob("*=*")) == ["event_date=2026-03-01", "event_date=2026-03-02"]
