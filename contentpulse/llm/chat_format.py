@@ -4,7 +4,8 @@ A turn is written as
 
     <|im_start|>ROLE newline TEXT <|im_end|> newline
 
-Only these control strings have a meaning. After a turn is written it is parsed
+Only these control strings have a meaning, and they have it wherever they stand: the
+parser takes no turn whose content holds one. After a turn is written it is parsed
 again; when the parser does not give back the same role and text, because the
 content holds control strings or their escaped form, the content is escaped and
 the turn is written anew. Escaping puts one backslash more behind the `<` of
@@ -35,7 +36,8 @@ from contentpulse.llm.words import small_batches
 
 START, END, NEWLINE = "<|im_start|>", "<|im_end|>", "<|newline|>"
 TRAINED_ROLE = "assistant"
-TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(END) + r"\n", re.DOTALL)
+TURN = re.compile(re.escape(START) + r"((?:[^\n<]++|<(?!\|im_(?:start|end)\|>))*+)\n"
+                  r"((?:[^<]++|<(?!\|(?:im_start|im_end|newline)\|>))*+)" + re.escape(END) + r"\n")
 OPENING = re.compile(r"<(\\*)\|")
 ESCAPED = re.compile(r"<\\(\\*)\|")
 FORMATTED = "conv_id bigint, turn bigint, formatted string, mask_start int, mask_end int"
