@@ -4,7 +4,8 @@ Tags build a tree: a start tag closes the elements that it implies the end of (a
 new item ends the last one, a block ends a paragraph), and an end tag closes what
 was left open inside. An element lays out its own text when it ends and hands the
 lines to its parent, so nesting may be of any depth. Elements that are never
-shown, or are hidden by attribute or style, hand on nothing.
+shown, or are hidden by attribute or style, hand on nothing. A head whose end is left
+out ends at the first tag or text that cannot stand in it.
 
 Blocks start on lines of their own; paragraphs, headings, lists and tables have an
 empty line around them. List items are marked and indented. Cells of a table are
@@ -34,6 +35,7 @@ QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 NEVER_SHOWN = frozenset("head title script style template noscript iframe object svg canvas audio video datalist".split())
+IN_HEAD = frozenset("meta link title style script base noscript noframes template".split())
 RAW = frozenset("script style title textarea iframe noscript".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
@@ -109,10 +111,14 @@ class Page:
         self.open = [Element("", True, False)]
 
     def text(self, text: str) -> None:
+        if self.open[-1].tag == "head" and SPACE.sub("", html.unescape(text).replace(BREAK, "")):
+            self.close()
         if self.open[-1].shown:
             self.open[-1].line.append((html.unescape(text) if "&" in text else text).replace(BREAK, ""))
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close()
         ended, walls = ENDS.get(tag, (frozenset(), frozenset()))
         if tag in BLOCKS:
             self.close_nearest(frozenset({"p"}), PARAGRAPH_WALLS)
