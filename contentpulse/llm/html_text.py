@@ -9,7 +9,8 @@ out ends at the first tag or text that cannot stand in it.
 
 Blocks start on lines of their own; paragraphs, headings, lists and tables have an
 empty line around them. List items are marked and indented. Cells of a table are
-aligned in columns. White space runs become one space except in preformatted text.
+aligned in columns; a cell outside a row opens one, and rows without a table are laid
+out where they stand. White space runs become one space except in preformatted text.
 
 Null pages have null text, empty ones empty text. Repeated rows are handled each.
 """
@@ -44,11 +45,14 @@ BLOCKS = SPACED | frozenset("html body div section article aside header footer n
 # A start tag ends the open elements on the left, unless one on the right lies between.
 ENDS = {
     "li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "option": ("option", "select"),
-    "tr": ("tr caption", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table"),
-    "thead": ("thead tbody tfoot caption", "table"), "tbody": ("thead tbody tfoot caption", "table"),
-    "tfoot": ("thead tbody tfoot caption", "table"), "body": ("head", ""),
+    "tr": ("tr caption colgroup", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table"),
+    "thead": ("thead tbody tfoot caption colgroup", "table"), "tbody": ("thead tbody tfoot caption colgroup", "table"),
+    "tfoot": ("thead tbody tfoot caption colgroup", "table"), "body": ("head", ""),
 }
 ENDS = {tag: (frozenset(ended.split()), frozenset(walls.split())) for tag, (ended, walls) in ENDS.items()}
+ROW_GROUPS = frozenset("thead tbody tfoot".split())
+# These hold rows and cells until they end; other elements lay them out before what follows.
+TABLE_PARTS = ROW_GROUPS | {"table", "tr"}
 PARAGRAPH_WALLS = frozenset("td th table li button".split())
 # Stands for a line break within a line that is being written; pages cannot hold this character.
 BREAK = "\0"
@@ -83,6 +87,8 @@ class Element:
         """Lines of a block, with an empty line before them if either side asks for one."""
         if not lines:
             return
+        if self.tag not in TABLE_PARTS:
+            self.end_rows()
         if self.lines and (spaced or self.gap):
             self.lines.append("")
         self.gap = spaced
@@ -91,6 +97,21 @@ class Element:
         else:
             self.lines = lines
 
+    def end_rows(self) -> None:
+        """Lay out the rows and cells that have been handed on so far."""
+        rows = self.rows + [self.cells] * bool(self.cells)
+        self.rows, self.cells = [], []
+        if rows:
+            self.add(aligned(rows), False)
+
+    def add_rows(self, rows: list[list[list[str]]]) -> None:
+        if self.tag not in TABLE_PARTS:
+            self.end_line()
+        if self.cells:
+            self.rows.append(self.cells)
+            self.cells = []
+        self.rows += rows
+
 
 def aligned(rows: list[list[list[str]]]) -> list[str]:
     """Table rows as lines whose cells start in the same columns."""
@@ -124,6 +145,8 @@ class Page:
             self.close_nearest(frozenset({"p"}), PARAGRAPH_WALLS)
         if ended:
             self.close_nearest(ended, walls)
+        if tag in ("td", "th") and next((e.tag for e in reversed(self.open) if e.tag in TABLE_PARTS), "tr") != "tr":
+            self.start("tr", "")
         parent = self.open[-1]
         if tag == "br":
             parent.line.append(BREAK)
@@ -160,26 +183,25 @@ class Page:
         parent, tag = self.open[-1], element.tag
         if not element.shown:
             return
-        if tag not in BLOCKS and not element.lines:
+        if tag not in BLOCKS and not (element.lines or element.rows or element.cells):
             parent.line.extend(element.line)
             return
         element.end_line()
-        if tag in ("td", "th"):
-            parent.cells += [element.lines] + [[]] * (element.span - 1)
-            return
         if tag == "tr":
             if element.lines:
                 element.cells.append(element.lines)
-            parent.rows.append(element.cells)
+            parent.add_rows([element.cells])
             return
-        if tag in ("thead", "tbody", "tfoot"):
-            parent.rows += element.rows
+        if tag in ROW_GROUPS:
+            parent.add_rows(element.rows)
             parent.add(element.lines, False)
             return
-        if element.cells:
-            element.rows.append(element.cells)
-        if element.rows:
-            element.add(aligned(element.rows), False)
+        element.end_rows()
+        if tag in ("td", "th"):
+            if parent.tag not in TABLE_PARTS:
+                parent.end_line()
+            parent.cells += [element.lines] + [[]] * (element.span - 1)
+            return
         lines = element.lines
         if tag == "li" and lines:
             mark = "- "
@@ -221,6 +243,7 @@ def visible_text(page: str) -> str:
     while len(built.open) > 1:
         built.close()
     built.open[0].end_line()
+    built.open[0].end_rows()
     return "\n".join(built.open[0].lines)
 
 
