@@ -6,7 +6,8 @@ sliding window. The Shannon entropy of the window's characters is kept up as it
 moves: only the counts of the character that enters and of the one that leaves
 change. A run is reported when a window reaches the limit of its character class.
 Runs on the allow-list (identifiers in the UUID form, words without digits,
-numbers, examples) are suppressed, and so are runs that overlap a known form.
+numbers, examples) are suppressed. Where a known form covers part of a run, the parts
+beside it are judged as runs of their own.
 
 Everything is Spark SQL functions on one row at a time; nothing is shuffled.
 Places count code points from 0, ends are exclusive. Null and empty texts have no
@@ -87,6 +88,25 @@ def looks_random(run: Column) -> Column:
     return F.when(run.rlike(ALLOWED), False).otherwise(highest_entropy(run) >= least)
 
 
+def uncovered(run: Column, known: Column) -> Column:
+    """The parts of a run (span, text) that no known form covers and that fill a window, each with its text."""
+    span = run["span"]
+
+    def part(start: Column, end: Column) -> Column:
+        return F.array(F.struct(start.alias("start"), F.lit(KINDS.index("entropy")).alias("rank"), end.alias("end")))
+
+    def step(state: Column, form: Column) -> Column:
+        return F.struct(F.greatest(state["at"], form["end"]).alias("at"),
+                        F.concat(state["parts"], part(state["at"], form["start"])).alias("parts"))
+
+    start = F.struct(span["start"].alias("at"), F.array().cast(SPAN).alias("parts"))
+    inside = F.filter(known, lambda form: (form["start"] < span["end"]) & (span["start"] < form["end"]))
+    parts = F.aggregate(inside, start, step, lambda state: F.concat(state["parts"], part(state["at"], span["end"])))
+    return F.transform(
+        F.filter(parts, lambda s: s["end"] - s["start"] >= WINDOW),
+        lambda s: F.struct(s.alias("span"), F.substring(run["text"], s["start"] - span["start"] + 1, s["end"] - s["start"]).alias("text")))
+
+
 def number_of(column: str, kind: str) -> Column:
     """How many spans of a kind a column of spans has."""
     return F.size(F.filter(column, lambda span: span["rank"] == KINDS.index(kind))).cast("long")
@@ -103,10 +123,10 @@ def scan(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     values = F.transform(F.regexp_extract_all(text, F.lit(ASSIGNMENT), F.lit(2)), lambda v: F.length(v) >= LEAST_VALUE)
     known = F.array_sort(F.concat(spans(text, ASSIGNMENT, 0, values), spans(text, ACCESS_KEY, 1), spans(text, HEX, 2)))
-    random = F.transform(F.regexp_extract_all(text, F.lit(RUN), F.lit(0)), looks_random)
-    found = docs.withColumn("known", known).withColumn("secrets", spans(text, RUN, 3, random))
-    apart = F.filter("secrets", lambda s: ~F.exists("known", lambda k: (s["start"] < k["end"]) & (k["start"] < s["end"])))
-    return found.withColumn("secrets", F.array_sort(F.concat("known", apart)))
+    runs = F.arrays_zip(spans(text, RUN, 3).alias("span"), F.regexp_extract_all(text, F.lit(RUN), F.lit(0)).alias("text"))
+    parts = F.flatten(F.transform(runs, lambda run: uncovered(run, F.col("known"))))
+    random = F.transform(F.filter(parts, lambda part: looks_random(part["text"])), lambda part: part["span"])
+    return docs.withColumn("known", known).withColumn("secrets", F.array_sort(F.concat("known", random)))
 
 
 def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
