@@ -27,9 +27,10 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 
 WINDOW = 20
-# Longer runs are read in stretches of this length.
-LONGEST_RUN = 200
-RUN = rf"[A-Za-z0-9+/_=-]{{{WINDOW},{LONGEST_RUN}}}"
+RUN = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
+# Windows that start in the same stretch of a run are read together; stretches overlap, so that no window is cut.
+STRETCH = 200
+STRETCHES = rf"(?=(.{{{WINDOW},{STRETCH + WINDOW - 1}}})).{{1,{STRETCH}}}"
 # Least entropy of a window, in bits per character, by character class.
 HEX_CLASS, HEX_BITS = r"^[0-9a-fA-F]+$", 3.0
 ONE_CASE_CLASS, ONE_CASE_BITS = r"^([0-9a-z+/_=-]+|[0-9A-Z+/_=-]+)$", 3.5
@@ -85,7 +86,10 @@ def highest_entropy(run: Column) -> Column:
 
 def looks_random(run: Column) -> Column:
     least = F.when(run.rlike(HEX_CLASS), HEX_BITS).when(run.rlike(ONE_CASE_CLASS), ONE_CASE_BITS).otherwise(MIXED_BITS)
-    return F.when(run.rlike(ALLOWED), False).otherwise(highest_entropy(run) >= least)
+    stretches = F.regexp_extract_all(run, F.lit(STRETCHES), F.lit(1))
+    # The limit is an array of one, so that it is worked out once and not for every stretch.
+    reached = F.exists(F.array(least), lambda limit: F.exists(stretches, lambda part: highest_entropy(part) >= limit))
+    return F.when(run.rlike(ALLOWED), False).otherwise(reached)
 
 
 def uncovered(run: Column, known: Column) -> Column:
