@@ -5,8 +5,9 @@ hexadecimal strings. In addition, every run of key-like characters is read with
 sliding window. The Shannon entropy of the window's characters is kept up as it
 moves: only the counts of the character that enters and of the one that leaves
 change. A run is reported when a window reaches the limit of its character class.
-Runs on the allow-list (identifiers in the UUID form, words without digits,
-numbers, examples) are suppressed. Where a known form covers part of a run, the parts
+Runs on the allow-list (identifiers in the UUID form, words without digits, numbers)
+are suppressed, and pieces between separators that call themselves examples are not
+read. Letters whose case changes as it does not in words are no words. Where a known form covers part of a run, the parts
 beside it are judged as runs of their own.
 
 Everything is Spark SQL functions on one row at a time; nothing is shuffled.
@@ -35,8 +36,10 @@ STRETCHES = rf"(?=(.{{{WINDOW},{STRETCH + WINDOW - 1}}})).{{1,{STRETCH}}}"
 HEX_CLASS, HEX_BITS = r"^[0-9a-fA-F]+$", 3.0
 ONE_CASE_CLASS, ONE_CASE_BITS = r"^([0-9a-z+/_=-]+|[0-9A-Z+/_=-]+)$", 3.5
 MIXED_BITS = 3.7
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[A-Za-z+/_=-]*[0-9]{0,4}$|^[0-9+/_=-]+$"
-           r"|(?i:example|placeholder|changeme)")
+# In words, a capital after a small letter begins a new word.
+ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[0-9+/_=-]+$"
+           r"|^(?!.*[a-z][A-Z](?![a-z]{2}))[A-Za-z+/_=-]*[0-9]{0,4}$")
+EXAMPLE = r"(?<![A-Za-z0-9+])[A-Za-z0-9+]*?(?i:example|placeholder|changeme)[A-Za-z0-9+]*"
 SPAN = "array<struct<start:int,rank:int,end:int>>"
 
 
@@ -93,9 +96,13 @@ def looks_random(run: Column) -> Column:
 
 
 def uncovered(run: Column, known: Column) -> Column:
-    """The parts of a run (span, text) that no known form covers and that fill a window, each with its text."""
+    """The parts of a run (span, text) that no known form covers and that fill a window, each with its text to judge."""
     span = run["span"]
 
+    def judged(part: Column) -> Column:
+        text = F.substring(run["text"], part["start"] - span["start"] + 1, part["end"] - part["start"])
+        return F.regexp_replace(text, EXAMPLE, "")
+
     def part(start: Column, end: Column) -> Column:
         return F.array(F.struct(start.alias("start"), F.lit(KINDS.index("entropy")).alias("rank"), end.alias("end")))
 
@@ -108,7 +115,7 @@ def uncovered(run: Column, known: Column) -> Column:
     parts = F.aggregate(inside, start, step, lambda state: F.concat(state["parts"], part(state["at"], span["end"])))
     return F.transform(
         F.filter(parts, lambda s: s["end"] - s["start"] >= WINDOW),
-        lambda s: F.struct(s.alias("span"), F.substring(run["text"], s["start"] - span["start"] + 1, s["end"] - s["start"]).alias("text")))
+        lambda s: F.struct(s.alias("span"), judged(s).alias("text")))
 
 
 def number_of(column: str, kind: str) -> Column:
