@@ -98,11 +98,16 @@ def identify(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
 
 
 def recognised(docs: DataFrame, tagger: Tagger | None, least: float) -> DataFrame:
-    """The documents, with all columns, whose language has at least this score."""
+    """The documents, with all columns, whose language has at least this score.
+
+    Without a tagger no language can be told, and all documents with a letter are kept.
+    """
+    if tagger is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     shared, place = docs.sparkSession.sparkContext.broadcast(tagger), docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(shared.value) if shared.value else None
+        reader = Reader(shared.value)
         for batch in small_batches(batches):
             names, scores = labelled_languages(reader, batch.column(place).to_pylist())
             yield batch.filter(pa.array([name != UNKNOWN and score >= least for name, score in zip(names, scores)], pa.bool_()))

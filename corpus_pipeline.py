@@ -4,7 +4,8 @@ Every stage takes (spark, docs, folder) and returns a table that is written and
 again as the next stage's documents. All stages but the last keep the columns of
 the documents:
 
-1. language: drops documents whose language cannot be recognised;
+1. language: drops documents whose language cannot be recognised; if no document has a
+   language label to learn from, only those without a letter;
 2. near_duplicates: keeps one document (the smallest id) of each group of near copies;
 3. decontamination: drops documents that hold a passage of a benchmark item;
 4. secrets: replaces secrets in the texts by a mark;
