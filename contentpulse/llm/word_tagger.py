@@ -13,6 +13,7 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
@@ -41,16 +42,20 @@ def features(word: str, lexicon: dict[str, int]) -> list[int]:
     names = [f"={word}", f"?{lexicon.get(word, -1)}"]
     names += [f"<{word[:k]}" for k in range(1, min(size, 5) + 1)]
     names += [f">{word[-k:]}" for k in range(1, min(size, 4) + 1)]
-    names += [word[k:k + 3] for k in range(size - 2)][:FEATURES - len(names)]
-    return [1 + zlib.crc32(name.encode("utf-8", "surrogatepass")) % (WEIGHT_ROWS - 1) for name in names]
+    return [1 + zlib.crc32(name.encode("utf-8", "surrogatepass")) % (WEIGHT_ROWS - 1)
+            for name in chain(names, (word[k:k + 3] for k in range(size - 2)))]
 
 
-def feature_rows(words: list[str], lexicon: dict[str, int]) -> np.ndarray:
-    rows = np.zeros((len(words), FEATURES), np.int32)
-    for k, word in enumerate(words):
-        found = features(word, lexicon)
-        rows[k, :len(found)] = found
-    return rows
+def feature_rows(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Features in lines of FEATURES, as many lines as a word needs, and the first line of each word."""
+    found = [features(word, lexicon) for word in words]
+    lines = np.array([max(1, -(-len(own) // FEATURES)) for own in found], np.int64)
+    first = np.cumsum(lines) - lines
+    rows = np.zeros((int(lines.sum()), FEATURES), np.int32)
+    flat = rows.reshape(-1)
+    for at, own in zip((first * FEATURES).tolist(), found):
+        flat[at:at + len(own)] = own
+    return rows, first
 
 
 def forward_backward(scores: np.ndarray, inside: np.ndarray, start: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +122,8 @@ def fit(labels: list, sequences: list[tuple[list[str], list[int]]], rounds: int
         at[:len(words), k] = [numbers.setdefault(w, len(numbers)) for w in words]
         truth[:len(words), k] = own
     inside = truth >= 0
-    rows = feature_rows(list(numbers), lexicon)
+    rows, first = feature_rows(list(numbers), lexicon)
+    owners = np.repeat(np.arange(len(numbers)), np.diff(first, append=len(rows)))
     kinds = len(labels)
     observed_words = np.zeros((len(numbers), kinds))
     np.add.at(observed_words, (at[inside], truth[inside]), 1)
@@ -130,11 +136,11 @@ def fit(labels: list, sequences: list[tuple[list[str], list[int]]], rounds: int
     values = [np.zeros((len(used), kinds)), np.zeros(kinds), np.zeros((kinds, kinds))]
     means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     for turn in range(1, rounds + 1):
-        scores = values[0][where].reshape(*rows.shape, kinds).sum(axis=1)
+        scores = np.add.reduceat(values[0][where].reshape(*rows.shape, kinds).sum(axis=1), first, axis=0)
         chances, expected_moves = forward_backward(scores[at], inside, values[1], values[2])
         flat, probable = at[inside], chances[inside]
         rest = observed_words - np.stack([np.bincount(flat, probable[:, k], len(numbers)) for k in range(kinds)], axis=1)
-        per_feature = np.repeat(rest, rows.shape[1], axis=0)
+        per_feature = np.repeat(rest[owners], rows.shape[1], axis=0)
         slopes = [np.stack([np.bincount(where, per_feature[:, k], len(used)) for k in range(kinds)], axis=1),
                   observed_start - chances[0].sum(axis=0), observed_moves - expected_moves]
         slopes[0][used == 0] = 0
@@ -173,7 +179,8 @@ class Reader:
         words = [core(word) for word in self.new]
         known = [self.scores]
         for k in range(0, len(words), 10_000):
-            known.append(self.tagger.weights[feature_rows(words[k:k + 10_000], self.tagger.lexicon)].sum(axis=1))
+            rows, first = feature_rows(words[k:k + 10_000], self.tagger.lexicon)
+            known.append(np.add.reduceat(self.tagger.weights[rows].sum(axis=1), first, axis=0))
         self.scores = np.concatenate(known)
         self.letters = np.concatenate([self.letters, np.array([bool(w) for w in words], bool)])
         self.new = []
