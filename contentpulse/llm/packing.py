@@ -200,5 +200,5 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, e
     return docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(pack, PIECES)
 
 
-def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def default_tokenizer(file: str = TOKENIZER_FILE) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)

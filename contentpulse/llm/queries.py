@@ -9,12 +9,15 @@ from contentpulse.llm import (
     decontamination,
     html_text,
     language_id,
+    language_model,
     ngram_join,
     packing,
     secret_scan,
     sharding,
+    token_alignment,
     topk_search,
     toxicity,
+    whitening,
 )
 from contentpulse.runtime import new_work_dir
 
@@ -86,3 +89,26 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     counts = [secret_scan.number_of("known", kind).alias(f"n_{kind}") for kind in secret_scan.KINDS[:3]]
     return found.select("doc_id", *counts, F.sha2(secret_scan.named(F.col("known")), 256).alias("base_sha256"),
                         secret_scan.named(F.col("secrets")).alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of overlapping tokens of two vocabularies in every document, and how common their links are in the corpus."""
+    ours, theirs = packing.default_tokenizer(), packing.default_tokenizer(token_alignment.PIECE_FILE)
+    aligned = token_alignment.align(table(spark, folder, "documents"), ours, theirs)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    digested = aligned.withColumn("groups_sha256", digest).drop("groups")
+    counted = token_alignment.with_link_counts(spark, digested, token_alignment.vocabulary_size(theirs))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the 16 leading principal components, scaled to equal variance."""
+    found = whitening.whiten(spark, table(spark, folder, "embeddings"), 16)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learned from the documents outside fold 1 of 5."""
+    found = language_model.score_texts(spark, table(spark, folder, "documents"), fold(5) != 1)
+    return found.withColumn("held_out", ~F.col("learn")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

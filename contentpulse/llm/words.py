@@ -56,17 +56,21 @@ def utf8(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def sliced(batch: pa.RecordBatch, lengths: pa.Array, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices whose lengths sum up to about `size`; a longer row has a slice of its own."""
+    ends = np.cumsum(pa.compute.fill_null(lengths, 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < batch.num_rows:
+        before = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `size` bytes of text, so that word lists stay small."""
     for batch in batches:
-        column = batch.column(batch.schema.get_field_index(text))
-        ends = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(column), 0).to_numpy(zero_copy_only=False))
-        at = 0
-        while at < batch.num_rows:
-            before = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
-            yield batch.slice(at, to - at)
-            at = to
+        yield from sliced(batch, pa.compute.binary_length(batch.column(batch.schema.get_field_index(text))), size)
 
 
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
