@@ -271,14 +271,17 @@ def category_top_content_views(spark: SparkSession, landing_dir: str, as_of: dt.
 
 # ---- marts -------------------------------------------------------------------------
 
-def mart_content_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Daily content mart: exposure, engagement, viewers, dwell and rates per date and content."""
-    return kept(spark, marts.mart_content_daily(events_table(spark, landing_dir)), "mart_content_daily", "stat_date")
+def mart_content_daily(spark: SparkSession, landing_dir: str, wh: warehouse.Warehouse | None = None) -> DataFrame:
+    """Daily content mart: exposure, engagement, viewers, dwell and rates per date and content; rows of a mart that `wh` already holds are replaced."""
+    wh = wh or warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    return wh.upsert_mart(marts.mart_content_daily(events_table(spark, landing_dir)), REGISTRATION_TIME).select(*marts.MART_COLUMNS)
 
 
-def mart_content_daily_compact(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Compact daily content mart without per-engagement columns."""
-    return kept(spark, marts.mart_content_daily_compact(events_table(spark, landing_dir)), "mart_content_daily_compact", "stat_date")
+def mart_content_daily_compact(spark: SparkSession, landing_dir: str, wh: warehouse.Warehouse | None = None) -> DataFrame:
+    """Compact daily content mart without per-engagement columns; rows of a mart that `wh` already holds are replaced."""
+    wh = wh or warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    built = marts.mart_content_daily_compact(events_table(spark, landing_dir))
+    return wh.upsert("mart_content_daily_compact", built, REGISTRATION_TIME).select(*marts.COMPACT_COLUMNS)
 
 
 def mart_content_daily_dw(spark: SparkSession, landing_dir: str) -> DataFrame:

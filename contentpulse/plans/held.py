@@ -34,7 +34,7 @@ def load_period(warehouse: Warehouse, landed: DataFrame, start: dt.date) -> None
     held = warehouse.held_events.read()
     due = landed if held is None else held.unionByName(landed.join(held.select("event_id"), "event_id", "left_anti"))
     users, contents, types = current_dimensions(warehouse)
-    resolved = facts.resolve_event_keys(due, users, contents, types, carry=("src_file", "ingest_seq"))
+    resolved = facts.resolve_event_keys(due, users, contents, types, carry=("src_file", "ingest_seq")).checkpoint(eager=True)
     warehouse.append_facts(resolved, start.isoformat())
     looked_up = due.join(users.select("user_id", F.lit(True).alias("_u")), "user_id", "left").join(
         contents.select("content_id", F.lit(True).alias("_c")), "content_id", "left")

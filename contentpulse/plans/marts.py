@@ -25,6 +25,10 @@ DW_MART_COLUMNS = (
     "stat_date", "content_sk", "content_id", "impressions", "clicks", "unique_users", "view_completions", "likes",
     "comments", "shares", "bookmarks", "avg_dwell_seconds", "ctr", "engagement_rate", "created_at", "updated_at",
 )
+STORED_MART = (
+    "content_id bigint, impressions int, clicks int, unique_viewers int, likes int, comments int, shares int, "
+    "avg_dwell_seconds decimal(10,2), ctr decimal(10,4), engagement_rate decimal(10,4), created_at timestamp_ntz, stat_date date"
+)
 _COUNTED = ("impression", "click", "like", "comment", "share", "bookmark", "view_end")
 
 
@@ -102,6 +106,12 @@ def ctr_daily_from_mart(mart: DataFrame) -> DataFrame:
     return sums.withColumn("ctr", rounded_ratio("clicks", "impressions"))
 
 
+def stored_schema(recomputed: DataFrame) -> str:
+    """Columns of the stored form of a mart: those of its rows with created_at, the partition column last."""
+    columns = {f.name: f.dataType.simpleString() for f in recomputed.schema} | {"created_at": "timestamp_ntz"}
+    return ", ".join(f"{name} {columns[name]}" for name in [*(c for c in columns if c != "stat_date"), "stat_date"])
+
+
 def upsert_mart(existing: DataFrame | None, recomputed: DataFrame, now: dt.datetime,
                 keys: tuple[str, ...] = ("stat_date", "content_id")) -> DataFrame:
     """Rows of the refreshed dates after a keyed upsert.

@@ -2,18 +2,19 @@
 
 Layout under one root folder:
     dim_users/v=N, dim_contents/v=N, dim_event_types/v=N   versioned snapshots
-    fact_events/event_month=YYYY-MM-01/                    facts, appended by event month
     event_rejects/v=N, orphan_events/v=N                   rows left out by the last load
     held_events/v=N                                        events that wait for their user or content
-    mart_content_daily/stat_date=YYYY-MM-DD/               content-day mart
-    mart_content_daily_dw/stat_date=YYYY-MM-DD/            the same by surrogate key
+    fact_events/run=LOAD/event_month=YYYY-MM-01/           facts, by load and event month
+    fact_ids/run=LOAD/                                     the ids of all facts, in buckets
+    <mart>/run=BUILD/stat_date=YYYY-MM-DD/                 content-day marts
+    _manifests/                                            which of these folders count
     landing_log/landing_date=YYYY-MM-DD/                   the log of a daily run, by date of its files
 
-Loads are idempotent: a fact whose event_id is stored in any month is never
-stored again, so rerunning a load, or a replayed stream micro-batch, inserts
-nothing twice. Each stored fact records the landing file it came from and the
-load that stored it (src_file, load_id), which is how a load reports what it
-inserted without a second pass over its input.
+Facts, ids and marts are published tables: a load or a refresh shows all of its changes at
+once, and one that stops early shows none. Loads are idempotent: a fact whose event_id is
+stored in any month is never stored again, so rerunning a load, or a replayed stream
+micro-batch, inserts nothing twice. Each stored fact records the landing row it came from
+and the load that stored it (src_file, ingest_seq, load_id).
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import datetime as dt
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentpulse.functions.text import path_date
@@ -31,37 +32,49 @@ from contentpulse.operators.dedup import keep_first
 from contentpulse.plans import marts
 from contentpulse.runtime import checkpoint_root
 from contentpulse.sources.landing import REQUIRED_EVENT_COLUMNS, require_columns
-from contentpulse.sources.storage import SnapshotTable, path_exists, rebalanced
+from contentpulse.sources.id_ledger import IdLedger
+from contentpulse.sources.published import PublishedTables, label_of, partition_of
+from contentpulse.sources.storage import SnapshotTable, rebalanced
 
 log = logging.getLogger(__name__)
 
 STORED_FACTS = (
     "event_id string, event_ts timestamp_ntz, event_date date, user_id bigint, content_id bigint, user_sk bigint, "
     "content_sk bigint, event_type_sk smallint, session_id string, event_type string, dwell_seconds int, device_type string, "
-    "referrer string, metadata string, src_file string, load_id string, event_month date"
+    "referrer string, metadata string, src_file string, ingest_seq bigint, load_id string, event_month date"
 )
+FACTS, FACT_IDS = "fact_events", "fact_ids"
+# Facts that gave way to the same event from an earlier file.
+REPLACED = "replaced_facts"
+COMPACTED = "compacted"
+DEFAULT_ID_BUCKETS = 16
 DEFAULT_LOAD_TIME = dt.datetime(2026, 4, 6)
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    """id_buckets is the number of buckets for stored ids; it counts when the first facts are stored."""
+
+    def __init__(self, spark: SparkSession, root: str, id_buckets: int = DEFAULT_ID_BUCKETS):
         self.spark = spark
+        checkpoint_root(spark)
         self.root = root.rstrip("/")
+        self.tables = PublishedTables(spark, self.root)
+        self.id_buckets = id_buckets
         self.dim_users = SnapshotTable(spark, f"{self.root}/dim_users")
         self.dim_contents = SnapshotTable(spark, f"{self.root}/dim_contents")
         self.dim_event_types = SnapshotTable(spark, f"{self.root}/dim_event_types")
         self.event_rejects = SnapshotTable(spark, f"{self.root}/event_rejects")
         self.orphan_events = SnapshotTable(spark, f"{self.root}/orphan_events")
         self.held_events = SnapshotTable(spark, f"{self.root}/held_events")
-        self.fact_path = f"{self.root}/fact_events"
-        self.mart_path = f"{self.root}/mart_content_daily"
-        self.keyed_mart_path = f"{self.root}/mart_content_daily_dw"
 
     # ---- reads ----------------------------------------------------------------
     def facts(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.fact_path):
-            return None
-        return self.spark.read.schema(STORED_FACTS).parquet(self.fact_path)
+        return self.tables.read(FACTS, STORED_FACTS)
+
+    def facts_of_load(self, load_id: str) -> DataFrame:
+        """Facts that one load stored; only its own folders, and compacted ones, are read."""
+        folders = [f for f in self.tables.current().get(FACTS, []) if label_of(f) in (load_id, COMPACTED)]
+        return self.tables.read_folders(FACTS, folders, STORED_FACTS).where(F.col("load_id") == load_id)
 
     def fact_table(self) -> DataFrame | None:
         """Stored facts with the columns of resolved events."""
@@ -69,9 +82,7 @@ class Warehouse:
         return None if stored is None else stored.select(*facts.FACT_COLUMNS)
 
     def mart(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.mart_path):
-            return None
-        return self.spark.read.parquet(self.mart_path)
+        return self.tables.read("mart_content_daily", marts.STORED_MART)
 
     # ---- dimensions -----------------------------------------------------------
     def seed_event_types(self, codes: DataFrame) -> DataFrame:
@@ -90,62 +101,92 @@ class Warehouse:
         return self.dim_event_types.write(merged)
 
     # ---- facts ----------------------------------------------------------------
-    def append_facts(self, resolved: DataFrame, load_id: str, files: DataFrame | None = None) -> DataFrame:
+    def id_ledger(self) -> IdLedger:
+        buckets = self.tables.current().get("id_buckets", [str(self.id_buckets)])[0]
+        return IdLedger(self.spark, f"{self.root}/{FACT_IDS}", int(buckets))
+
+    def append_facts(self, resolved: DataFrame, load_id: str, files: DataFrame | None = None,
+                     earliest_file_wins: bool = False) -> DataFrame:
         """Store resolved rows whose event_id is not stored yet; return counts per src_file.
 
         `files` lists the src_file of every input file; a file without a
         resolvable row is then reported with zeros.
 
         `resolved` carries src_file and ingest_seq next to the fact columns and is
-        already first-row-per-event_id within each file. Across files of the batch
-        the earliest file (date in the path, then path; files without a date last)
-        wins, exactly as if the files were loaded one after another. Ids are checked against all months,
-        since a replayed event may carry a timestamp in another month.
+        already first-row-per-event_id within each file; it is read more than once, so
+        it should be stored. Across files of the batch the earliest file (date in the path,
+        then path; files without a date last) wins, exactly as if the files were loaded one
+        after another. Ids are checked against all months, since a replayed event may carry
+        a timestamp in another month. With earliest_file_wins, a fact stored from a later file is
+        replaced, so that the result does not depend on the order in which files arrive.
         """
-        ordered = resolved.withColumn("_file_date", F.coalesce(path_date("src_file", "dt"), F.lit(dt.date.max)))
-        winners = keep_first(ordered, ["event_id"], ["_file_date", "src_file", "ingest_seq"])
-        stored = self.facts()
-        if stored is None:
-            new = winners
-        else:
-            # Narrow the stored ids to those the batch carries before the anti-join:
-            # the batch side is small, so the stored id column is filtered while it
-            # is scanned instead of being shuffled whole on every load.
-            seen = stored.select("event_id").join(winners.select("event_id"), "event_id", "left_semi")
-            new = winners.join(seen, "event_id", "left_anti")
-        stored_rows = new.select(*facts.FACT_COLUMNS, "src_file", F.lit(load_id).alias("load_id"),
-                                 F.trunc("event_date", "month").alias("event_month"))
-        (
-            rebalanced(stored_rows, "event_month").sortWithinPartitions("event_month", "event_date", "content_id")
-            .write.mode("append").partitionBy("event_month").parquet(self.fact_path)
-        )
+        tables, ledger = self.tables.current(), self.id_ledger()
+        dated = resolved.withColumn("_file_date", landing_date("src_file"))
+        winners, replaced = keep_first(dated, ["event_id"], ["_file_date", "src_file", "ingest_seq"]), None
+        if tables.get(FACT_IDS) and earliest_file_wins:
+            before = F.col("_stored")
+            earlier = (F.col("_file_date") < before["d"]) | ((F.col("_file_date") == before["d"]) & (F.col("src_file") < before["f"]))
+            winners = ledger.compared(winners, tables[FACT_IDS], landing_date).where(before.isNull() | earlier).checkpoint(eager=True)
+            replaced = winners.where(before.isNotNull()).select("event_id", before["m"].alias("event_month"))
+        elif tables.get(FACT_IDS):
+            winners = ledger.unseen(winners, tables[FACT_IDS])
+        new = winners.select(*facts.FACT_COLUMNS, "src_file", "ingest_seq", F.lit(load_id).alias("load_id"),
+                             F.trunc("event_date", "month").alias("event_month"))
+        folders = self.tables.write(FACTS, new, "event_month", load_id, order=("event_date", "content_id"))
+        run = f"{load_id}.{new_load_id()}"
+        ledger.add(self.tables.read_folders(FACTS, folders, STORED_FACTS), run)
+        added, removed = {FACTS: folders, FACT_IDS: [run]}, {}
+        if replaced is not None and not replaced.isEmpty():
+            kept, old, gone = self.facts_without(replaced)
+            added, removed = {**added, FACTS: folders + kept, REPLACED: self.tables.write(REPLACED, gone)}, {FACTS: old}
+        if "id_buckets" not in tables:
+            added["id_buckets"] = [str(ledger.buckets)]
+        self.tables.publish(added, removed)
         attempted = resolved.groupBy("src_file").agg(F.count("*").alias("attempted"))
-        inserted = (
-            self.facts()
-            .where(F.col("load_id") == load_id)
-            .groupBy("src_file").agg(F.count("*").alias("inserted"))
-        )
+        inserted = self.facts_of_load(load_id).groupBy("src_file").agg(F.count("*").alias("inserted"))
         every = attempted.select("src_file") if files is None else files.select("src_file").distinct()
         return every.join(attempted, "src_file", "left").join(inserted, "src_file", "left").select(
             "src_file", F.coalesce("attempted", F.lit(0)).cast("long").alias("attempted"), F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted")
         )
 
-    # ---- mart -------------------------------------------------------------------
-    def upsert_mart(self, recomputed: DataFrame, now: dt.datetime) -> None:
-        """Upsert recomputed content-day rows; only their stat_date partitions are rewritten."""
-        self._write_dates(marts.upsert_mart(self.mart(), recomputed, now), self.mart_path)
+    def facts_without(self, gone: DataFrame) -> tuple[list[str], list[str], DataFrame]:
+        """Writes the months of some facts (event_id, event_month) anew without them.
+
+        Returns the new folders, those that they replace, and the facts that are left out. Their
+        ids stay in the ledger.
+        """
+        months = {f"event_month={r[0]}" for r in gone.select("event_month").distinct().collect()}
+        old = [f for f in self.tables.current().get(FACTS, []) if partition_of(f) in months]
+        rows, ids = self.tables.read_folders(FACTS, old, STORED_FACTS), gone.select("event_id").distinct()
+        kept = self.tables.write(FACTS, rows.join(ids, "event_id", "left_anti"), "event_month", COMPACTED, order=("event_date", "content_id"))
+        return kept, old, rows.join(ids, "event_id", "left_semi")
+
+    # ---- marts ------------------------------------------------------------------
+    def upsert(self, mart: str, recomputed: DataFrame, now: dt.datetime, keys: tuple[str, ...] = ("stat_date", "content_id")) -> DataFrame:
+        """Put recomputed content-day rows into a mart, and return the stored mart.
+
+        Only their dates are written, and they replace the old ones all at once.
+        """
+        fresh = recomputed.checkpoint(eager=True)
+        # One date per day that was recomputed: a list as long as the calendar.
+        dates = [r[0] for r in fresh.select("stat_date").distinct().collect()]
+        schema = marts.stored_schema(recomputed)
+        stored = self.tables.read(mart, schema)
+        merged = marts.upsert_mart(None if stored is None else stored.where(F.col("stat_date").isin(dates)), fresh, now, keys)
+        self.tables.replace_partitions(mart, self.tables.write(mart, merged, "stat_date"))
+        return self.tables.read(mart, schema)
+
+    def upsert_mart(self, recomputed: DataFrame, now: dt.datetime) -> DataFrame:
+        return self.upsert("mart_content_daily", recomputed, now)
 
     def upsert_keyed_mart(self, recomputed: DataFrame, now: dt.datetime) -> DataFrame:
-        """The same for the mart by surrogate key; returns the stored mart."""
-        stored = self.spark.read.parquet(self.keyed_mart_path) if path_exists(self.spark, self.keyed_mart_path) else None
-        self._write_dates(marts.upsert_mart(stored, recomputed, now, ("stat_date", "content_sk")), self.keyed_mart_path)
-        return self.spark.read.schema(recomputed.schema).parquet(self.keyed_mart_path).select(*recomputed.columns)
-
-    def _write_dates(self, mart: DataFrame, path: str) -> None:
-        (
-            rebalanced(mart, "stat_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("stat_date").parquet(path)
-        )
+        """The same for the mart by surrogate key."""
+        return self.upsert("mart_content_daily_dw", recomputed, now, ("stat_date", "content_sk")).select(*recomputed.columns)
+
+
+def landing_date(path: str) -> Column:
+    """Date in the path of a landing file; files without one come after all others."""
+    return F.coalesce(path_date(path, "dt"), F.lit(dt.date.max))
 
 
 def new_load_id() -> str:
@@ -169,7 +210,6 @@ def load_warehouse(
 ) -> DataFrame:
     """The whole batch load; returns one row per stage with its row count."""
     require_columns(event_rows, REQUIRED_EVENT_COLUMNS, "event input")
-    checkpoint_root(spark)
     # Each row is parsed once; the kept and the refused rows both come from here.
     checked = cleansing.validate_events(event_rows).checkpoint(eager=True)
     # E with the landing position of each kept row, materialised once: the
@@ -184,7 +224,7 @@ def load_warehouse(
     warehouse.event_rejects.write(cleansing.refused_events(checked))
     warehouse.orphan_events.write(facts.orphan_events(events, users, contents))
     # The whole input is one batch of files: the first kept row per event id wins.
-    resolved_with_origin = facts.resolve_event_keys(events_with_origin, users, contents, types, carry=origin)
+    resolved_with_origin = facts.resolve_event_keys(events_with_origin, users, contents, types, carry=origin).checkpoint(eager=True)
     per_file = warehouse.append_facts(resolved_with_origin, new_load_id())
     totals = per_file.agg(F.sum("attempted").alias("a"), F.sum("inserted").alias("i")).first()
     counts = [
@@ -204,47 +244,29 @@ def current_dimensions(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, Data
     return warehouse.dim_users.read(), warehouse.dim_contents.read(), warehouse.dim_event_types.read()
 
 
-def load_event_files(
-    warehouse: Warehouse,
-    raw_events: DataFrame,
-    load_id: str | None = None,
-    dims: tuple[DataFrame, DataFrame, DataFrame] | None = None,
-) -> DataFrame:
+def load_event_files(warehouse: Warehouse, raw_events: DataFrame, load_id: str | None = None) -> DataFrame:
     """Append landing files to the fact table against the current dimensions; counts per file."""
-    users, contents, types = dims if dims is not None else current_dimensions(warehouse)
-    resolved = resolved_by_file(raw_events, users, contents, types)
+    resolved = resolved_by_file(raw_events, *current_dimensions(warehouse)).checkpoint(eager=True)
     return warehouse.append_facts(resolved, load_id or new_load_id(), raw_events)
 
 
-def refresh_touched_mart_rows(warehouse: Warehouse, landing_date: dt.date, now: dt.datetime) -> None:
-    """Recompute the mart rows of every (date, content) that files of a landing date stored a fact for.
-
-    The keys come from the stored facts, not from the run that stored them, so a
-    run repeated after an interruption refreshes what the first one left out.
-    They carry their event month, the fact table's partition column, so only the
-    months that those files touched are read back.
-    """
-    stored = warehouse.facts()
-    touched = (
-        stored.where(path_date("src_file", "dt") == F.lit(landing_date))
-        .select("event_month", "event_date", "content_id").distinct()
-    )
-    affected = stored.join(touched, ["event_month", "event_date", "content_id"], "left_semi").select(*facts.FACT_COLUMNS)
-    warehouse.upsert_mart(marts.mart_content_daily(affected), now)
-
-
-def daily_cycle(warehouse: Warehouse, raw_events: DataFrame, landing_date: dt.date,
+def daily_cycle(warehouse: Warehouse, raw_events: DataFrame, day: dt.date,
                 dims: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
     """One day's run: load that day's landing files, then refresh the mart rows they touched.
 
-    The run happens at midnight after the landing date; rerunning a day stores
-    nothing new and leaves the mart's measures as they are.
+    The run happens at midnight after the landing date; rerunning a day stores nothing new and
+    leaves the mart's measures as they are. The rows to refresh come from the files, not from
+    what this run stored, so a run repeated after an interruption refreshes what the first one
+    left out. Only the months of those rows are read back.
     """
-    day_files = raw_events.where(path_date("src_file", "dt") == F.lit(landing_date))
-    load_id = f"daily-{landing_date.isoformat()}-{new_load_id()}"
-    counts = load_event_files(warehouse, day_files, load_id, dims)
-    run_time = dt.datetime.combine(landing_date + dt.timedelta(days=1), dt.time())
-    refresh_touched_mart_rows(warehouse, landing_date, run_time)
+    day_files = raw_events.where(path_date("src_file", "dt") == F.lit(day))
+    resolved = resolved_by_file(day_files, *(dims or current_dimensions(warehouse))).checkpoint(eager=True)
+    counts = warehouse.append_facts(resolved, f"daily-{day.isoformat()}-{new_load_id()}", day_files)
+    touched = resolved.select("event_date", "content_id").distinct()
+    months = [r[0] for r in touched.select(F.trunc("event_date", "month")).distinct().collect()]
+    stored = warehouse.facts().where(F.col("event_month").isin(months))
+    affected = stored.join(touched, ["event_date", "content_id"], "left_semi").select(*facts.FACT_COLUMNS)
+    warehouse.upsert_mart(marts.mart_content_daily(affected), dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
     return counts
 
 

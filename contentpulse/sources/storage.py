@@ -12,20 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The path as the cluster's file system names it, and that file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
+    p, fs = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def complete_table(spark: SparkSession, path: str) -> bool:
     """True when `path` holds a table written by a job that succeeded."""
-    p, fs = _fs(spark, path)
+    p, fs = file_system(spark, path)
     jvm = spark.sparkContext._jvm
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
@@ -38,7 +39,7 @@ class SnapshotTable:
         self.path = path.rstrip("/")
 
     def versions(self) -> list[int]:
-        p, fs = _fs(self.spark, self.path)
+        p, fs = file_system(self.spark, self.path)
         if not fs.exists(p):
             return []
         found = []

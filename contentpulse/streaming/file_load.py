@@ -3,7 +3,8 @@
 Landing files are read as a file stream. Each micro-batch is handled exactly
 like a batch load of those files: every file is cleansed on its own, rows are
 resolved against the current dimensions, and facts are stored only when their
-event_id is not stored yet (in any month). A replayed micro-batch therefore
+event_id is not stored yet (in any month). A fact gives way when the same event turns up in
+a file with an earlier date, so the order in which files arrive does not matter. A replayed micro-batch therefore
 stores nothing twice, and the checkpoint records which files were consumed, so
 a restart neither skips nor repeats a file. Rows that are not stored go to a
 quarantine table, in a folder per micro-batch that a replay overwrites.
@@ -21,8 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from contentpulse.operators import cleansing, facts
-from contentpulse.plans.warehouse import Warehouse, current_dimensions
-from contentpulse.runtime import checkpoint_root
+from contentpulse.plans.warehouse import REPLACED, STORED_FACTS, Warehouse, current_dimensions
 
 EVENT_CELLS = (
     "event_id", "event_ts", "user_id", "content_id", "session_id", "event_type", "dwell_seconds",
@@ -45,16 +45,15 @@ def with_landing_position(batch: DataFrame) -> DataFrame:
 
 def load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Store the batch's new facts, then its counts per file and every row that was not stored."""
-    checkpoint_root(warehouse.spark)
     dims = current_dimensions(warehouse)
     load_id = f"stream-{batch_id}"
     # Parsed once; the kept rows, the refused rows and the list of files all come from here.
     checked = cleansing.validate_events(batch).checkpoint(eager=True)
     per_file = cleansing.finish_events(cleansing.first_valid_events(checked, ("src_file",)), carry=("ingest_seq", "src_file"))
-    resolved = facts.resolve_event_keys(per_file, *dims, carry=("src_file", "ingest_seq"))
-    counts = warehouse.append_facts(resolved, load_id, checked)
+    resolved = facts.resolve_event_keys(per_file, *dims, carry=("src_file", "ingest_seq")).checkpoint(eager=True)
+    counts = warehouse.append_facts(resolved, load_id, checked, earliest_file_wins=True)
     counts.write.mode("overwrite").parquet(f"{warehouse.root}/stream/loads/batch_id={batch_id}")
-    stored = warehouse.facts().where(F.col("load_id") == load_id)
+    stored = warehouse.facts_of_load(load_id)
     left_out = cleansing.refused_events(checked, ("src_file",)).unionByName(facts.unstored_events(per_file, *dims, stored))
     left_out.write.mode("overwrite").parquet(f"{quarantine_path(warehouse)}/batch_id={batch_id}")
 
@@ -65,8 +64,11 @@ def quarantine_path(warehouse: Warehouse) -> str:
 
 def quarantined_events(warehouse: Warehouse) -> DataFrame:
     """Every landed row that the stream did not store, with its file and the reason."""
-    rows = warehouse.spark.read.schema(f"{QUARANTINE_SCHEMA}, batch_id bigint").parquet(quarantine_path(warehouse))
-    return rows.drop("batch_id")
+    rows = warehouse.spark.read.schema(f"{QUARANTINE_SCHEMA}, batch_id bigint").parquet(quarantine_path(warehouse)).drop("batch_id")
+    replaced = warehouse.tables.read(REPLACED, STORED_FACTS)
+    if replaced is None:
+        return rows
+    return rows.unionByName(replaced.select("ingest_seq", "src_file", "event_id", F.lit("already_stored").alias("reason")))
 
 
 def run_event_file_stream(
