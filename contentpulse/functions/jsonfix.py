@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from contentpulse.functions.text import staged, strip_ws
 
 
+def accept_repeated_keys(df: DataFrame) -> None:
+    """Objects that repeat a key are valid JSON; Spark accepts them only with this setting of the session."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_single_json_value(t: Column) -> Column:
     """True when the (already trimmed) text is one complete JSON value and nothing else."""
     in_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
@@ -34,6 +39,7 @@ def _repaired(t: Column) -> Column:
 
 def with_repaired_json(df: DataFrame, source: str, target: str) -> DataFrame:
     """Add `target`: '{}' for null or blank text, the trimmed text when valid JSON, else {"raw": text}."""
+    accept_repeated_keys(df)
     return staged(df, _json_t=strip_ws(source)).withColumn(target, _repaired(F.col("_json_t"))).drop("_json_t")
 
 

@@ -39,8 +39,10 @@ def rounded_ratio(num: Column | str, den: Column | str, scale: int = 4, precisio
 
 
 def rate_or_zero(num: Column | str, den: Column | str, scale: int = 4) -> Column:
-    """Rate for tables that store 0 instead of an undefined rate."""
-    return F.coalesce(rounded_ratio(num, den, scale), F.lit(0).cast(f"decimal(10,{scale})"))
+    """Rate for tables that store 0 instead of an undefined rate, and the largest value that fits instead of a larger one."""
+    largest = F.lit("9" * (10 - scale) + "." + "9" * scale).cast(f"decimal(10,{scale})")
+    undefined = F.coalesce(col_of(den), F.lit(0)) == 0
+    return F.when(undefined, F.lit(0).cast(f"decimal(10,{scale})")).otherwise(F.coalesce(rounded_ratio(num, den, scale), largest))
 
 
 def type_is(event_type: Column | str, *codes: str) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from contentpulse.functions.text import path_date
 from contentpulse.operators import cleansing, dimensions, facts
-from contentpulse.plans import approx, combined, held, journeys, kpis, marts, quality, rankings, report, retention, warehouse
+from contentpulse.plans import approx, churn, combined, held, journeys, kpis, marts, quality, rankings, report, retention, segments, upkeep, warehouse
 from contentpulse.runtime import checkpoint_root, new_work_dir
 from contentpulse.sources.landing import read_table, stream_path
 from contentpulse.sources.storage import rebalanced
@@ -333,6 +333,27 @@ def next_content(spark: SparkSession, landing_dir: str, n: int = 10) -> DataFram
     return kept(spark, journeys.next_content(warehouse_tables(spark, landing_dir, cleansing.EVENT_COLUMNS)["F"], n), "next_content")
 
 
+def user_recommendations(spark: SparkSession, landing_dir: str, n: int = 10) -> DataFrame:
+    """For each user, the n contents not clicked yet that readers of the user's contents most often click next."""
+    clicks = kept(spark, warehouse_tables(spark, landing_dir)["F"].where(F.col("event_type") == "click"), "clicks")
+    following = kept(spark, journeys.next_content(clicks, 10), "next_content")
+    return kept(spark, journeys.user_recommendations(clicks, following, n), "user_recommendations")
+
+
+def segment_daily_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Daily activity by the region and acquisition channel that each user had at that time."""
+    cleaned = cleansing.clean_users(read_table(spark, landing_dir, "user_extracts"))
+    history = kept(spark, segments.user_history(cleaned), "user_history")
+    return kept(spark, segments.segment_daily_activity(warehouse_tables(spark, landing_dir)["F"], history), "segment_daily_activity")
+
+
+def churn_risk_scores(spark: SparkSession, landing_dir: str, as_of: dt.date = dt.date(2026, 3, 24)) -> DataFrame:
+    """The chance that each user active in the week up to as_of stays away for the week after it."""
+    past = warehouse_tables(spark, landing_dir)["F"].where(F.col("event_date") <= F.lit(as_of))
+    user_days = kept(spark, retention.user_daily_activity(past), "user_days")
+    return kept(spark, churn.churn_risk_scores(user_days, as_of), "churn_risk_scores")
+
+
 # ---- warehouse loads ------------------------------------------------------------
 
 def _load_into(spark: SparkSession, landing_dir: str, wh: warehouse.Warehouse) -> DataFrame:
@@ -439,6 +460,24 @@ def refresh_mart(spark: SparkSession, landing_dir: str, dates: list[dt.date] | N
     return wh.mart().select(*marts.MART_COLUMNS, "created_at")
 
 
+ERASED_USERS = (4000001, 4000002, 4000003)
+ERASED_AT = dt.datetime(2026, 4, 7)
+
+
+def loaded_warehouse(spark: SparkSession, landing_dir: str) -> warehouse.Warehouse:
+    """A fresh warehouse with dimensions, facts and the mart by surrogate key."""
+    wh = warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    _load_into(spark, landing_dir, wh)
+    wh.upsert_keyed_mart(marts.mart_content_daily_dw(wh.fact_table(), wh.dim_event_types.read(), REGISTRATION_TIME), REGISTRATION_TIME)
+    return wh
+
+
+def erase_users(spark: SparkSession, landing_dir: str, user_ids: tuple[int, ...] = ERASED_USERS,
+                erased_at: dt.datetime = ERASED_AT) -> DataFrame:
+    """Removes users and their events from a loaded warehouse; returns the corrected mart."""
+    return upkeep.erase_users(loaded_warehouse(spark, landing_dir), user_ids, erased_at)
+
+
 # ---- streams over posted bodies ----------------------------------------------------
 
 def _run_intake(spark: SparkSession, landing_dir: str, **keep) -> live.LiveTables:
@@ -486,6 +525,11 @@ def combined_event_store(spark: SparkSession, landing_dir: str) -> DataFrame:
     return events
 
 
+def warehouse_kpi_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stores the events of both routes, and reports the daily KPIs from the stored events alone."""
+    return kept(spark, report.warehouse_kpi_report(combined_event_store(spark, landing_dir)), "warehouse_kpi_report")
+
+
 # ---- continuous load of landing files ------------------------------------------------
 
 def _run_file_load(spark: SparkSession, landing_dir: str) -> warehouse.Warehouse:
@@ -505,6 +549,14 @@ def stream_event_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
     return file_load.quarantined_events(_run_file_load(spark, landing_dir))
 
 
+def compact_fact_store(spark: SparkSession, landing_dir: str, target_bytes: int = upkeep.TARGET_BYTES) -> DataFrame:
+    """Loads every landing file on its own, then merges the small files of each month; files before and after."""
+    wh = warehouse_with_dimensions(spark, landing_dir)
+    raw = read_table(spark, landing_dir, "event_logs")
+    warehouse.load_each_file(wh, raw)
+    return upkeep.compact_facts(wh, target_bytes)
+
+
 # ---- approximate measures -----------------------------------------------------------
 
 def approx_dau(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ Events (canonical table "E"):
     user_id, content_id   integer part of a decimal number; otherwise dropped
     session_id 'unknown_session', event_type 'view', device_type 'mobile',
     referrer 'unknown' when missing; present text is kept exactly
-    dwell_seconds  integer part, with negatives, junk and missing as 0
+    dwell_seconds  integer part, with negatives, junk, missing and values above 2147483647 as 0
     metadata     repaired to valid JSON (see functions.jsonfix)
     first row per event_id in landing order wins
 """
@@ -59,9 +59,9 @@ def default_ts() -> Column:
 
 
 def dwell_from_stripped(t: Column) -> Column:
-    """Integer part of a decimal number; negatives, non-numbers and missing give 0."""
+    """Integer part of a decimal number; negatives, non-numbers, missing and more than an int holds give 0."""
     n = integer_part_of_stripped(t)
-    return F.when(n.isNull() | (n < 0), F.lit(0)).otherwise(F.least(n, F.lit(2**31 - 1))).cast("int")
+    return F.when(n.between(0, 2**31 - 1), n).otherwise(F.lit(0)).cast("int")
 
 
 def validate_events(raw: DataFrame) -> DataFrame:
@@ -258,7 +258,7 @@ CLEAN_EVENTS_SQL = f"""
 SELECT event_id, event_ts, CAST(event_ts AS DATE) AS event_date, user_id, content_id,
        CASE WHEN session_id IS NULL OR session_id = '' THEN 'unknown_session' ELSE session_id END AS session_id,
        CASE WHEN event_type IS NULL OR event_type = '' THEN 'view' ELSE event_type END AS event_type,
-       CAST(CASE WHEN dwell_n IS NULL OR dwell_n < 0 THEN 0 ELSE dwell_n END AS INTEGER) AS dwell_seconds,
+       CAST(CASE WHEN dwell_n IS NULL OR dwell_n NOT BETWEEN 0 AND 2147483647 THEN 0 ELSE dwell_n END AS INTEGER) AS dwell_seconds,
        CASE WHEN device_type IS NULL OR device_type = '' THEN 'mobile' ELSE device_type END AS device_type,
        CASE WHEN referrer IS NULL OR referrer = '' THEN 'unknown' ELSE referrer END AS referrer,
        {_REPAIRED_METADATA_SQL} AS metadata

@@ -54,3 +54,19 @@ def next_content(facts: DataFrame, n: int) -> DataFrame:
     ranked = moves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
     return ranked.join(leaving, "content_id").select(
         "content_id", "rank", "next_content_id", "moves", rounded_ratio("moves", "_all", 4, 5).alias("share"))
+
+
+def user_recommendations(facts: DataFrame, next_contents: DataFrame, n: int) -> DataFrame:
+    """(user_id, rank, content_id, score, led_by) of the n best contents for each user.
+
+    Candidates are what readers of the user's clicked contents click next (see next_content),
+    without those that the user has clicked. The score adds up their shares.
+    """
+    clicked = facts.where(type_is("event_type", "click")).select("user_id", "content_id").distinct()
+    led = clicked.join(next_contents.select("content_id", "next_content_id", "share"), "content_id").groupBy(
+        "user_id", F.col("next_content_id").alias("content_id")).agg(
+        F.sum("share").cast("decimal(18,4)").alias("score"), F.count("*").alias("led_by"))
+    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "content_id")
+    unseen = led.join(clicked, ["user_id", "content_id"], "left_anti")
+    return unseen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+        "user_id", "rank", "content_id", "score", "led_by")

@@ -29,6 +29,11 @@ STORED_MART = (
     "content_id bigint, impressions int, clicks int, unique_viewers int, likes int, comments int, shares int, "
     "avg_dwell_seconds decimal(10,2), ctr decimal(10,4), engagement_rate decimal(10,4), created_at timestamp_ntz, stat_date date"
 )
+STORED_KEYED_MART = (
+    "content_sk bigint, content_id bigint, impressions int, clicks int, unique_users int, view_completions int, likes int, "
+    "comments int, shares int, bookmarks int, avg_dwell_seconds decimal(10,2), ctr decimal(10,4), engagement_rate decimal(10,4), "
+    "created_at timestamp_ntz, updated_at timestamp_ntz, stat_date date"
+)
 _COUNTED = ("impression", "click", "like", "comment", "share", "bookmark", "view_end")
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from contentpulse.functions.text import integer_part, is_missing, strict_whole_number, timestamp_of_stripped
 from contentpulse.operators.positions import with_position
-from contentpulse.sources.storage import complete_table, rebalanced
+from contentpulse.runtime import checkpoint_root
+from contentpulse.sources.published import PublishedTables
 
 # Length limits of the warehouse columns (characters).
 USER_LENGTHS = {"age_group": 20, "gender": 10, "region": 100, "acquisition_channel": 50}
@@ -96,11 +97,12 @@ def _strict_ts(col: str) -> Column:
 
 
 def _present_whole(col: str) -> Column:
-    return ~is_missing(col) & strict_whole_number(col)
+    """A whole number that a 64-bit column can hold."""
+    return ~is_missing(col) & strict_whole_number(col) & integer_part(col).isNotNull()
 
 
 def _optional_whole(col: str) -> Column:
-    return is_missing(col) | strict_whole_number(col)
+    return is_missing(col) | _present_whole(col)
 
 
 def strict_failures(users: DataFrame, contents: DataFrame, events: DataFrame) -> DataFrame:
@@ -122,10 +124,12 @@ def strict_log_load(spark: SparkSession, users: DataFrame, contents: DataFrame,
                     target: str) -> DataFrame:
     """Strict load: returns the failing cells and writes nothing if there are any.
 
-    Otherwise users, contents and events are appended as typed tables under
-    `target`; events get a serial event_id continuing after the largest stored one
-    (in landing order) and event_date; missing dwell becomes 0.
+    Otherwise users, contents and events are appended to the published tables under
+    `target`, all three at once; a load that stops early appends nothing. Events get a serial
+    event_id continuing after the largest stored one (in landing order) and event_date;
+    missing dwell becomes 0.
     """
+    checkpoint_root(spark)
     failures = strict_failures(users, contents, events).checkpoint(eager=True)
     if not failures.isEmpty():
         return failures
@@ -137,10 +141,9 @@ def strict_log_load(spark: SparkSession, users: DataFrame, contents: DataFrame,
         integer_part("content_id").alias("content_id"), "content_title", "content_category", "content_type",
         integer_part("author_id").alias("author_id"), F.col("publish_at").try_cast("timestamp_ntz").alias("publish_at"),
     )
-    event_path = f"{target.rstrip('/')}/fact_user_events"
-    base = 0
-    if complete_table(spark, event_path):
-        base = int(spark.read.parquet(event_path).agg(F.max("event_id")).first()[0] or 0)
+    tables = PublishedTables(spark, target)
+    stored = tables.read("fact_user_events", "event_id bigint, event_date date")
+    base = 0 if stored is None else int(stored.agg(F.max("event_id")).first()[0] or 0)
     numbered = with_position(events, [F.col("ingest_seq")], "_pos")
     typed_events = numbered.select(
         (F.col("_pos") + F.lit(base)).alias("event_id"),
@@ -149,10 +152,12 @@ def strict_log_load(spark: SparkSession, users: DataFrame, contents: DataFrame,
         integer_part("user_id").alias("user_id"),
         integer_part("content_id").alias("content_id"),
         "session_id", "event_type",
-        F.coalesce(integer_part("dwell_seconds"), F.lit(0)).cast("int").alias("dwell_seconds"),
+        F.coalesce(integer_part("dwell_seconds"), F.lit(0)).alias("dwell_seconds"),
         *[c for c in ("device_type", "referrer", "metadata") if c in events.columns],
     )
-    typed_users.write.mode("append").parquet(f"{target.rstrip('/')}/dim_users")
-    typed_contents.write.mode("append").parquet(f"{target.rstrip('/')}/dim_content")
-    rebalanced(typed_events, "event_date").write.mode("append").partitionBy("event_date").parquet(event_path)
+    tables.publish({
+        "dim_users": tables.write("dim_users", typed_users),
+        "dim_content": tables.write("dim_content", typed_contents),
+        "fact_user_events": tables.write("fact_user_events", typed_events, "event_date"),
+    })
     return failures

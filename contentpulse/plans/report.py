@@ -1,9 +1,7 @@
 """The daily dashboard table: active users, click-through, dwell, new/returning users, revisit.
 
-Built from two date-level frames: one aggregate over events (impressions,
-clicks, completed-view dwell) and one pass over the user-day table (active,
-new, returning, back within seven days). Both are one row per date, so the
-final join is tiny.
+Events are read once: they are summed up per user and day, and all measures of a date come
+from those rows.
 """
 
 from __future__ import annotations
@@ -14,7 +12,6 @@ from pyspark.sql.window import Window
 
 from contentpulse.functions.measures import rounded_ratio, type_is
 from contentpulse.plans import kpis, retention
-from contentpulse.plans.retention import user_daily_activity
 
 REPORT_COLUMNS = (
     "event_date", "dau", "impressions", "clicks", "ctr", "avg_dwell_seconds", "new_users", "returning_users",
@@ -22,35 +19,40 @@ REPORT_COLUMNS = (
 )
 
 
-def daily_kpi_report(events: DataFrame, revisit_days: int = 7) -> DataFrame:
-    counts = events.groupBy("event_date").agg(
-        F.count_if(type_is("event_type", "impression")).alias("impressions"),
-        F.count_if(type_is("event_type", "click")).alias("clicks"),
-        F.sum(F.when(type_is("event_type", "view_end") & (F.col("dwell_seconds") != 0),
-                     F.col("dwell_seconds").cast("long"))).alias("_dsum"),
-        F.count_if(type_is("event_type", "view_end") & (F.col("dwell_seconds") != 0)).alias("_dn"),
-    )
-    days = user_daily_activity(events)
+COUNTED = ("impression", "view", "click")
+
+
+def daily_sums(events: DataFrame, revisit_days: int) -> DataFrame:
+    """Events, users and dwell parts per date.
+
+    Events are summed up per user and day first, and everything else comes from those rows.
+    """
+    completed = type_is("event_type", "view_end") & (F.col("dwell_seconds") != 0)
+    days = events.groupBy("user_id", "event_date").agg(
+        F.count("*").alias("events"), *[F.count_if(type_is("event_type", t)).alias(f"{t}s") for t in COUNTED],
+        F.sum(F.when(completed, F.col("dwell_seconds").cast("long"))).alias("_dwell"), F.count_if(completed).alias("_completed"))
     by_user = Window.partitionBy("user_id").orderBy("event_date")
-    marked = days.select(
-        "event_date",
-        (F.row_number().over(by_user) == 1).alias("_first"),
-        F.lead("event_date").over(by_user).alias("_next"),
-    )
-    users = marked.groupBy("event_date").agg(
-        F.count("*").alias("dau"),
-        F.count_if("_first").alias("new_users"),
-        F.count_if(~F.col("_first")).alias("returning_users"),
-        F.count_if(F.col("_next").isNotNull() & (F.datediff("_next", "event_date") <= revisit_days)).alias("_back"),
-    )
-    joined = users.join(counts, "event_date")
-    return joined.select(
-        "event_date", "dau", "impressions", "clicks",
-        rounded_ratio("clicks", "impressions").alias("ctr"),
-        rounded_ratio("_dsum", "_dn", 2).alias("avg_dwell_seconds"),
-        "new_users", "returning_users",
-        rounded_ratio("_back", "dau").alias("revisit_rate_7d"),
-    )
+    marked = days.withColumns({"_first": F.row_number().over(by_user) == 1, "_next": F.lead("event_date").over(by_user)})
+    return marked.groupBy("event_date").agg(
+        F.count("*").alias("dau"), F.count_if("_first").alias("new_users"), F.count_if(~F.col("_first")).alias("returning_users"),
+        F.count_if(F.datediff("_next", "event_date") <= revisit_days).alias("_back"),
+        *[F.sum(c).alias(c) for c in ("events", *(f"{t}s" for t in COUNTED), "_dwell", "_completed")])
+
+
+def daily_kpi_report(events: DataFrame, revisit_days: int = 7) -> DataFrame:
+    return daily_sums(events, revisit_days).select(
+        "event_date", "dau", "impressions", "clicks", rounded_ratio("clicks", "impressions").alias("ctr"),
+        rounded_ratio("_dwell", "_completed", 2).alias("avg_dwell_seconds"), "new_users", "returning_users",
+        rounded_ratio("_back", "dau").alias("revisit_rate_7d"))
+
+
+def warehouse_kpi_report(events: DataFrame, revisit_days: int = 7) -> DataFrame:
+    """The daily KPIs over stored events of all routes, with the number of events and plain views."""
+    return daily_sums(events, revisit_days).select(
+        "event_date", "events", "dau", "impressions", "views", "clicks",
+        rounded_ratio("clicks", "impressions", precision=18).alias("ctr"),
+        rounded_ratio("_dwell", "_completed", 2, 12).alias("avg_dwell_seconds"), "new_users", "returning_users",
+        rounded_ratio("_back", "dau", precision=5).alias("revisit_rate_7d"))
 
 
 def category_daily_report(mart: DataFrame, contents: DataFrame) -> DataFrame:

@@ -46,6 +46,7 @@ STORED_FACTS = (
 FACTS, FACT_IDS = "fact_events", "fact_ids"
 # Facts that gave way to the same event from an earlier file.
 REPLACED = "replaced_facts"
+ERASED_USERS, ERASED_SCHEMA = "erased_users", "user_id bigint, erased_at timestamp_ntz"
 COMPACTED = "compacted"
 DEFAULT_ID_BUCKETS = 16
 DEFAULT_LOAD_TIME = dt.datetime(2026, 4, 6)
@@ -54,6 +55,8 @@ DEFAULT_LOAD_TIME = dt.datetime(2026, 4, 6)
 class Warehouse:
     """id_buckets is the number of buckets for stored ids; it counts when the first facts are stored."""
 
+    KEYED_MART = "mart_content_daily_dw"
+
     def __init__(self, spark: SparkSession, root: str, id_buckets: int = DEFAULT_ID_BUCKETS):
         self.spark = spark
         checkpoint_root(spark)
@@ -84,12 +87,20 @@ class Warehouse:
     def mart(self) -> DataFrame | None:
         return self.tables.read("mart_content_daily", marts.STORED_MART)
 
+    def keyed_mart(self) -> DataFrame | None:
+        """The mart by surrogate key."""
+        stored = self.tables.read(self.KEYED_MART, marts.STORED_KEYED_MART)
+        return None if stored is None else stored.select(*marts.DW_MART_COLUMNS)
+
     # ---- dimensions -----------------------------------------------------------
     def seed_event_types(self, codes: DataFrame) -> DataFrame:
         current = self.dim_event_types.read()
         return current if current is not None else self.dim_event_types.write(codes)
 
     def merge_users(self, cleaned: DataFrame) -> DataFrame:
+        erased = self.tables.read(ERASED_USERS, ERASED_SCHEMA)
+        if erased is not None:
+            cleaned = cleaned.join(erased, "user_id", "left_anti")
         return self.dim_users.write(dimensions.merge_dim_users(self.dim_users.read(), cleaned))
 
     def merge_contents(self, cleaned: DataFrame) -> DataFrame:
@@ -181,7 +192,7 @@ class Warehouse:
 
     def upsert_keyed_mart(self, recomputed: DataFrame, now: dt.datetime) -> DataFrame:
         """The same for the mart by surrogate key."""
-        return self.upsert("mart_content_daily_dw", recomputed, now, ("stat_date", "content_sk")).select(*recomputed.columns)
+        return self.upsert(self.KEYED_MART, recomputed, now, ("stat_date", "content_sk")).select(*recomputed.columns)
 
 
 def landing_date(path: str) -> Column:
@@ -250,6 +261,21 @@ def load_event_files(warehouse: Warehouse, raw_events: DataFrame, load_id: str |
     return warehouse.append_facts(resolved, load_id or new_load_id(), raw_events)
 
 
+def load_each_file(warehouse: Warehouse, raw_events: DataFrame) -> None:
+    """Load landing files one after another, in the order of their dates, each as a load of its own.
+
+    All files are cleansed and resolved together first and stored by file, so each load reads only its own rows.
+    """
+    resolved = resolved_by_file(raw_events, *current_dimensions(warehouse))
+    path = f"{warehouse.root}/landing_log/{new_load_id()}"
+    rebalanced(resolved, "src_file").write.partitionBy("src_file").parquet(path)
+    landed = warehouse.spark.read.schema(resolved.schema).parquet(path)
+    # One entry per landing file.
+    files = landed.select("src_file").distinct().select("src_file", landing_date("src_file").alias("d")).collect()
+    for row in sorted(files, key=lambda r: (r["d"], r["src_file"])):
+        warehouse.append_facts(landed.where(F.col("src_file") == row["src_file"]), new_load_id())
+
+
 def daily_cycle(warehouse: Warehouse, raw_events: DataFrame, day: dt.date,
                 dims: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
     """One day's run: load that day's landing files, then refresh the mart rows they touched.

@@ -9,7 +9,7 @@ A body is accepted when it is one JSON object with:
     a dwell that a 32-bit column cannot hold is a bad value
 and its user and content exist in the dimensions. Absent optionals take
 defaults (dwell 0, device 'mobile', the configured referrer, metadata '{}').
-Values are kept as sent. Refused bodies get the first reason that applies:
+Values are kept as sent; of a repeated key the last value counts. Refused bodies get the first reason that applies:
 bad_json, missing_field, bad_value, unknown_user, unknown_content.
 
 Parsing uses Spark's VARIANT type (try_parse_json / try_variant_get /
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from contentpulse.functions.jsonfix import is_single_json_value
+from contentpulse.functions.jsonfix import accept_repeated_keys, is_single_json_value
 from contentpulse.functions.text import staged, strip_ws, timestamp_of_stripped
 
 API_EVENTS_SCHEMA = StructType([
@@ -76,6 +76,7 @@ def _get(name: str, to: str) -> Column:
 
 def classify_bodies(bodies: DataFrame, default_referrer: str = DEFAULT_REFERRER) -> DataFrame:
     """Typed values and a format `reason` (null when the body is well formed) per body."""
+    accept_repeated_keys(bodies)
     s = staged(bodies, _b=strip_ws("body"))
     s = staged(s, _v=F.try_parse_json(F.col("_b")))
     s = staged(s, _object=F.coalesce(

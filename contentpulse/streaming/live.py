@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentpulse.plans import marts
+from contentpulse.sources.published import PublishedTables
 from contentpulse.sources.storage import SnapshotTable, path_exists, rebalanced
 from contentpulse.streaming.intake import (
     ACCEPTED_COLUMNS,
@@ -40,6 +41,10 @@ from contentpulse.streaming.intake import (
 )
 
 
+# Tables that every batch changes all at once.
+DAU, MART = "dau", "mart"
+
+
 @dataclass
 class LiveTables:
     root: str
@@ -56,14 +61,6 @@ class LiveTables:
     def user_days(self) -> str:
         return f"{self.root}/user_days"
 
-    @property
-    def dau(self) -> str:
-        return f"{self.root}/dau"
-
-    @property
-    def mart(self) -> str:
-        return f"{self.root}/mart"
-
     @property
     def latest(self) -> str:
         return f"{self.root}/latest"
@@ -73,10 +70,6 @@ class LiveTables:
         return f"{self.root}/_checkpoint"
 
 
-def _overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
-    rebalanced(df, *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
-
-
 def stored_accepted(spark: SparkSession, tables: LiveTables) -> DataFrame:
     return spark.read.schema(ACCEPTED_TABLE_SCHEMA).parquet(tables.accepted)
 
@@ -110,11 +103,12 @@ def update_dau(spark: SparkSession, tables: LiveTables, batch_events: DataFrame)
         spark.read.parquet(tables.user_days).join(touched, "event_date", "left_semi")
         .groupBy("event_date").agg(F.count("*").alias("dau"))
     )
-    _overwrite_partitions(recount, tables.dau, ["event_date"])
+    published = PublishedTables(spark, tables.root)
+    published.replace_partitions(DAU, published.write(DAU, recount, "event_date"))
 
 
 def update_latest(spark: SparkSession, tables: LiveTables, n: int) -> None:
-    newest = spark.read.parquet(tables.dau).orderBy(F.col("event_date").desc()).limit(n)
+    newest = dau_table(spark, tables).orderBy(F.col("event_date").desc()).limit(n)
     SnapshotTable(spark, tables.latest).write(newest.select("event_date", "dau"))
 
 
@@ -123,8 +117,9 @@ def update_mart(spark: SparkSession, tables: LiveTables, batch_events: DataFrame
     keys = batch_events.select("event_date", "content_id").distinct()
     affected = stored_accepted(spark, tables).join(keys, ["event_date", "content_id"], "left_semi")
     recomputed = marts.mart_content_daily(affected)
-    merged = marts.upsert_mart(_read(spark, tables.mart), recomputed, now)
-    _overwrite_partitions(merged, tables.mart, ["stat_date"])
+    published = PublishedTables(spark, tables.root)
+    merged = marts.upsert_mart(published.read(MART, marts.STORED_MART), recomputed, now)
+    published.replace_partitions(MART, published.write(MART, merged, "stat_date"))
 
 
 def run_intake_stream(
@@ -188,7 +183,9 @@ def rejects_table(spark: SparkSession, tables: LiveTables) -> DataFrame:
 
 
 def dau_table(spark: SparkSession, tables: LiveTables) -> DataFrame:
-    return spark.read.parquet(tables.dau).select("event_date", "dau")
+    schema = "dau bigint, event_date date"
+    stored = PublishedTables(spark, tables.root).read(DAU, schema)
+    return (stored if stored is not None else spark.createDataFrame([], schema)).select("event_date", "dau")
 
 
 def latest_table(spark: SparkSession, tables: LiveTables) -> DataFrame:
@@ -196,4 +193,5 @@ def latest_table(spark: SparkSession, tables: LiveTables) -> DataFrame:
 
 
 def mart_table(spark: SparkSession, tables: LiveTables) -> DataFrame:
-    return spark.read.parquet(tables.mart).select(*marts.MART_COLUMNS)
+    stored = PublishedTables(spark, tables.root).read(MART, marts.STORED_MART)
+    return (stored if stored is not None else spark.createDataFrame([], marts.STORED_MART)).select(*marts.MART_COLUMNS)
