@@ -11,34 +11,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from contentpulse.runtime import checkpoint_root
 from contentpulse.sources.landing import REQUIRED_EVENT_COLUMNS, require_columns
 
 
+def lines_of(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every line of the files with its file, the split it was read in, and the quotes before it in that split."""
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        "value", F.input_file_name().alias("src_file"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_line"), (F.length("value") - F.length(F.replace("value", F.lit('"')))).alias("_quotes"))
+    before = Window.partitionBy("src_file", "_split").orderBy("_line").rowsBetween(Window.unboundedPreceding, -1)
+    return lines.withColumn("_before", F.coalesce(F.sum("_quotes").over(before), F.lit(0)))
+
+
+def earlier_splits(per_split: DataFrame, column: str) -> DataFrame:
+    """Replaces the column's value of each split by its sum over the splits before it in the file."""
+    before = Window.partitionBy("src_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    return per_split.withColumn(column, F.coalesce(F.sum(column).over(before), F.lit(0)))
+
+
 def read_csv_drop(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read headed CSV files as strings with src_file and a landing position.
 
-    Files are read whole (multiLine also keeps quoted line breaks intact), so a
-    file is one input partition and the row index inside the partition is the
-    line order. ingest_seq = rank of the file path * 2^33 + row index, which orders
-    rows by file, then by line. Only the list of file paths is ranked globally.
+    A large file is read by many tasks. A line continues a quoted cell when an odd number of
+    quotes lies before it in the file; such lines are joined to the line that the row starts
+    on. Only counts per split pass from one split to the next. Cells may hold quotes if they are
+    quoted themselves and double them.
+
+    ingest_seq = rank of the file path * 2^33 + row index, which orders rows by file, then by
+    line. Empty lines are left out. All files have the header of the first.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
-    tagged = df.withColumn("src_file", F.input_file_name()).withColumn(
-        "_row", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    )
-    files = tagged.select("src_file").distinct()
-    ranked = files.withColumn("_file_rank", F.row_number().over(Window.orderBy("src_file")).cast("long"))
-    out = tagged.join(ranked, "src_file")
-    return out.withColumn(
-        "ingest_seq", F.col("_file_rank") * F.lit(1 << 33) + F.col("_row")
-    ).drop("_row", "_file_rank")
+    checkpoint_root(spark)
+    columns = spark.read.option("header", True).option("escape", '"').csv(paths).columns
+    lines = lines_of(spark, paths).checkpoint(eager=True)
+    split = ["src_file", "_split"]
+    quotes = earlier_splits(lines.groupBy(*split).agg(F.sum("_quotes").alias("_all")), "_all")
+    lines = lines.join(quotes, split).withColumn("_inside", (F.col("_all") + F.col("_before")) % 2 == 1)
+    starts = (~F.col("_inside") & ~F.col("value").isin("", "\r")).cast("int")
+    rows_before = earlier_splits(lines.groupBy(*split).agg(F.sum(starts).alias("_rows")), "_rows")
+    so_far = Window.partitionBy(*split).orderBy("_line").rowsBetween(Window.unboundedPreceding, 0)
+    lines = lines.join(rows_before, split).withColumns({"_starts": starts, "_row": F.col("_rows") + F.sum(starts).over(so_far)})
+    rest = lines.where("_inside").groupBy("src_file", "_row").agg(
+        F.array_sort(F.collect_list(F.struct("_split", "_line", "value"))).alias("_rest"))
+    files = lines.select("src_file").distinct().withColumn("_file", F.row_number().over(Window.orderBy("src_file")).cast("long"))
+    rows = lines.where("_starts = 1 AND _row > 1").join(rest, ["src_file", "_row"], "left").join(files, "src_file")
+    text = F.concat_ws("\n", F.array("value"), F.col("_rest.value"))
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    cells = F.from_csv(F.regexp_replace(text, "\r$", ""), schema, {"escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"})
+    return rows.select(cells.alias("_cells"), "src_file", (F.col("_file") * F.lit(1 << 33) + F.col("_row") - 2).alias("ingest_seq")).select(
+        "_cells.*", "src_file", "ingest_seq")
 
 
 def read_raw_csv(spark: SparkSession, directory: str) -> tuple[DataFrame, DataFrame, DataFrame]:

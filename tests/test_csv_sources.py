@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 import os
+import random
 import tempfile
 
 import pytest
 
 from contentpulse.operators import cleansing
 from contentpulse.plans import warehouse
-from contentpulse.sources.csv_files import read_raw_csv
+from contentpulse.sources.csv_files import lines_of, read_csv_drop, read_raw_csv
 from contentpulse.sources.landing import MissingColumnsError
 from contentpulse.streaming.file_load import run_event_file_stream
 
@@ -71,3 +73,29 @@ def test_csv_file_stream_loads_each_file_once(spark):
     stored = {r["event_id"]: r for r in wh.fact_table().collect()}
     assert set(stored) == {"00000000-0000-0000-0000-000000000001", "00000000-0000-0000-0000-000000000002"}
     assert stored["00000000-0000-0000-0000-000000000001"]["event_type"] == "click"
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_large_csv_files_are_read_by_many_tasks(spark, tmp_path, ending):
+    chance = random.Random(2)
+    # Made-up cells with quotes, commas and line breaks, some longer than a split.
+    parts = ["a", "b c", ",", '"', "\n", "é", "x" * 300, " "]
+    expected = []
+    for name in ("a.csv", "b.csv"):
+        rows = [[f"{name}-{k}", "".join(chance.choice(parts) for _ in range(chance.randint(0, 9)))] for k in range(300)]
+        with open(tmp_path / name, "w", encoding="utf-8", newline="") as file:
+            writer = csv.writer(file, lineterminator=ending)
+            writer.writerows([["id", "note"], *rows[:100]])
+            file.write(ending)
+            writer.writerows(rows[100:])
+        expected += rows
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4096")
+    try:
+        assert lines_of(spark, str(tmp_path)).select("src_file", "_split").distinct().count() > 20
+        found = read_csv_drop(spark, str(tmp_path)).orderBy("ingest_seq").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert [[r["id"], r["note"] or ""] for r in found] == expected
+    assert [r["ingest_seq"] % 2**33 for r in found] == [*range(300), *range(300)]
