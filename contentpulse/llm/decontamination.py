@@ -34,7 +34,7 @@ from contentpulse.llm.words import WordHashes, ngrams, small_batches, utf8
 WINDOW = 10
 SHINGLE = 3
 BLOCK_WORDS = 1_000_000
-FOUND = "doc_id bigint, n_words bigint, hits array<int>, items array<string>"
+FOUND = "doc_id bigint, text_hash bigint, n_words bigint, hits array<int>, items array<string>"
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -132,10 +132,10 @@ def hits_of_block(docs: DataFrame, block: list[tuple[str, list[bytes]]], window:
                 hits.append(np.flatnonzero(hit).astype(np.int32))
                 found.append(sorted(inside))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(hits, pa.list_(pa.int32())),
-                 pa.array(found, pa.list_(pa.string()))], names=["doc_id", "n_words", "hits", "items"])
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(hits, pa.list_(pa.int32())),
+                 pa.array(found, pa.list_(pa.string()))], names=["doc_id", "text_hash", "n_words", "hits", "items"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, FOUND)
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(find, FOUND)
 
 
 def benchmark_blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[str, list[bytes]]]]:
@@ -149,20 +149,26 @@ def benchmark_blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tu
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Per document: number of words, places of hit words, and ids of the items that it has windows of."""
+    """Per document: a hash of its text, number of words, places of hit words, and ids of the items that it has windows of.
+
+    Every document has its own row, also if its id is null or repeated.
+    """
     found = [hits_of_block(docs, block, window) for block in benchmark_blocks(benchmark, block_words)]
     if len(found) == 1:
         return found[0]
     merged = found[0]
     for more in found[1:]:
         merged = merged.union(more)
-    return merged.groupBy("doc_id", "n_words").agg(
-        F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    # Rows with one id and text have the same result, and return as often as each block has found them.
+    together = merged.groupBy("doc_id", "text_hash", "n_words").agg(
+        F.array_distinct(F.flatten(F.collect_set("hits"))).alias("hits"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"), F.count("*").alias("_rows"))
+    copies = F.explode(F.sequence(F.lit(1), (F.col("_rows") / len(found)).cast("int")))
+    return together.select("doc_id", "text_hash", "n_words", "hits", "items", copies.alias("_copy")).drop("_copy")
 
 
 def without_benchmark_texts(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that hold no window of the benchmark, with all their columns."""
-    hit = benchmark_hits(docs, benchmark, window).where(F.size("hits") > 0).select(F.col("doc_id").alias("_hit")).distinct()
-    return docs.join(hit, docs["doc_id"] == hit["_hit"], "left_anti")
+    hit = benchmark_hits(docs, benchmark, window).where(F.size("hits") > 0).select(F.col("text_hash").alias("_hit")).distinct()
+    return docs.join(hit, F.xxhash64(docs["text"]) == hit["_hit"], "left_anti")
 

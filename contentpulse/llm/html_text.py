@@ -4,7 +4,8 @@ Tags build a tree: a start tag closes the elements that it implies the end of (a
 new item ends the last one, a block ends a paragraph), and an end tag closes what
 was left open inside. An element lays out its own text when it ends and hands the
 lines to its parent, so nesting may be of any depth. Elements that are never
-shown, or are hidden by attribute or style, hand on nothing. A head whose end is left
+shown, or are hidden by attribute or style, hand on nothing; in invisible ones, parts may be
+visible again. A head whose end is left
 out ends at the first tag or text that cannot stand in it.
 
 Blocks start on lines of their own; paragraphs, headings, lists and tables have an
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,12 +29,11 @@ from pyspark.sql import functions as F
 
 from contentpulse.llm.words import small_batches
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.DOTALL)
-HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
-HIDDEN_ATTRIBUTE = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)""", re.IGNORECASE)
-START_NUMBER = re.compile(r"""\bstart\s*=\s*["']?(\d{1,9})""", re.IGNORECASE)
-COLUMN_SPAN = re.compile(r"""\bcolspan\s*=\s*["']?(\d{1,2})\b""", re.IGNORECASE)
-QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
+# A tag ends at the first > outside a quoted value; one that never ends is text, with all that follows.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?+)?+)*+)(>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.DOTALL)
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>"'][^\s>]*+))?+)?+""")
+DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)", re.IGNORECASE)
+NUMBER = re.compile(r"\s*(\d{1,9})")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 NEVER_SHOWN = frozenset("head title script style template noscript iframe object svg canvas audio video datalist".split())
@@ -54,17 +55,21 @@ ROW_GROUPS = frozenset("thead tbody tfoot".split())
 # These hold rows and cells until they end; other elements lay them out before what follows.
 TABLE_PARTS = ROW_GROUPS | {"table", "tr"}
 PARAGRAPH_WALLS = frozenset("td th table li button".split())
+# Elements nested deeper than this stand beside the last one, as in browsers.
+DEEPEST = 512
 # Stands for a line break within a line that is being written; pages cannot hold this character.
 BREAK = "\0"
 # Cells are padded up to this width; longer ones stand out of their column.
 WIDEST_COLUMN = 40
+WIDEST_SPAN = 99
 
 
 class Element:
     """An open element: finished lines, and the line that is being written."""
 
-    def __init__(self, tag: str, shown: bool, kept_space: bool):
-        self.tag, self.shown, self.kept_space = tag, shown, kept_space
+    def __init__(self, tag: str, shown: bool, visible: bool, kept_space: bool):
+        # What is not shown hides all inside it; inside what is only invisible, elements may be visible again.
+        self.tag, self.shown, self.visible, self.kept_space = tag, shown, visible, kept_space
         self.lines: list[str] = []
         self.line: list[str] = []
         self.gap = False
@@ -127,14 +132,28 @@ def aligned(rows: list[list[list[str]]]) -> list[str]:
     return lines
 
 
+def attributes_of(text: str) -> dict[str, str]:
+    """Attributes by name; of a repeated one the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
+def number_in(text: str, default: int) -> int:
+    found = NUMBER.match(text)
+    return int(found[1]) if found else default
+
+
 class Page:
     def __init__(self) -> None:
-        self.open = [Element("", True, False)]
+        self.open = [Element("", True, True, False)]
+        self.tags: Counter[str] = Counter()
 
     def text(self, text: str) -> None:
         if self.open[-1].tag == "head" and SPACE.sub("", html.unescape(text).replace(BREAK, "")):
             self.close()
-        if self.open[-1].shown:
+        if self.open[-1].shown and self.open[-1].visible:
             self.open[-1].line.append((html.unescape(text) if "&" in text else text).replace(BREAK, ""))
 
     def start(self, tag: str, attributes: str) -> None:
@@ -152,21 +171,27 @@ class Page:
             parent.line.append(BREAK)
         elif tag == "hr":
             parent.end_line()
-            parent.add(["---"] if parent.shown else [], True)
+            parent.add(["---"] if parent.shown and parent.visible else [], True)
         if tag in EMPTY:
             return
-        hidden = tag in NEVER_SHOWN or bool(attributes) and (
-            bool(HIDDEN_STYLE.search(attributes)) or bool(HIDDEN_ATTRIBUTE.search(QUOTED.sub("", attributes))))
-        element = Element(tag, parent.shown and not hidden, parent.kept_space or tag in ("pre", "textarea"))
+        own = attributes_of(attributes) if attributes.strip() else {}
+        style = {name.lower(): value.lower() for name, value in DECLARATION.findall(own.get("style", ""))}
+        hidden = tag in NEVER_SHOWN or "hidden" in own or style.get("display") == "none"
+        visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility", ""), parent.visible)
+        element = Element(tag, parent.shown and not hidden, visible, parent.kept_space or tag in ("pre", "textarea"))
         if tag == "ol":
-            found = START_NUMBER.search(attributes)
-            element.number = int(found[1]) if found else 1
-        elif tag in ("td", "th") and (found := COLUMN_SPAN.search(attributes)):
-            element.span = int(found[1])
+            element.number = number_in(own.get("start", ""), 1)
+        elif tag in ("td", "th"):
+            element.span = min(max(1, number_in(own.get("colspan", ""), 1)), WIDEST_SPAN)
+        if len(self.open) >= DEEPEST:
+            self.close()
+        self.tags[tag] += 1
         self.open.append(element)
 
     def close_nearest(self, tags: frozenset[str], walls: frozenset[str]) -> None:
         """Close the innermost element of these tags, with all inside it, if no wall lies between."""
+        if not any(self.tags[tag] for tag in tags):
+            return
         for place in range(len(self.open) - 1, 0, -1):
             if self.open[place].tag in tags:
                 while len(self.open) > place:
@@ -180,6 +205,7 @@ class Page:
 
     def close(self) -> None:
         element = self.open.pop()
+        self.tags[element.tag] -= 1
         parent, tag = self.open[-1], element.tag
         if not element.shown:
             return
@@ -227,6 +253,9 @@ def visible_text(page: str) -> str:
         if found.start() > at:
             built.text(page[at:found.start()])
         at = found.end()
+        if found[2] and not found[4]:
+            built.text(page[found.start():])
+            break
         if not found[2]:
             continue
         tag = found[2].lower()

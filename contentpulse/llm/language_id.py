@@ -1,7 +1,8 @@
 """Language of texts from labels of their words, also where a text switches languages.
 
 A linear-chain conditional random field labels every word with a language. It is
-fitted to a bounded sample of labelled texts: runs of words from texts of
+fitted to a bounded sample of labelled texts (TEXTS_PER_LANGUAGE texts of each language, and
+WORDS_PER_TEXT words in a row of each): runs of words from texts of
 different languages are joined into training sequences, so that it learns how
 often languages change. A text's language is the one with the largest expected
 share of words, and that share is its score.
@@ -27,17 +28,22 @@ UNKNOWN = "und"
 # The sample that the tagger is fitted to.
 TEXTS_PER_LANGUAGE = 150
 WORDS_PER_TEXT = 300
+RANKED_SHARE = 8
 LONGEST_RUN = 40
 
 
 def sample_per_label(texts: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
-    """One text for each of at most `size` ids (doc_id, label) of each label, chosen by a hash of the id.
+    """One text for each of at most `size` ids (doc_id, label) of each label: those with the smallest hashes.
 
     Labels are sampled before their texts are looked up, so no text but the sample is shuffled.
+    Only ids whose hash is small for the size of their label are ranked, a few times `size` of each.
     """
+    known = labels.where(F.col(label).isNotNull()).select("doc_id", label)
+    counts = known.groupBy(label).agg(F.count("*").alias("_rows"))
+    place = F.xxhash64("doc_id").cast("double") / 2.0**64 + 0.5
+    few = known.join(counts, label).where(place * F.col("_rows") <= RANKED_SHARE * size).select("doc_id", label).distinct()
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.where(F.col(label).isNotNull()).select("doc_id", label).withColumn(
-        "_place", F.row_number().over(order)).where(F.col("_place") <= size).select("doc_id", label).distinct()
+    chosen = few.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size).select("doc_id", label)
     found = texts.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return found.groupBy("doc_id", label).agg(F.min("text").alias("text"))
 

@@ -80,7 +80,7 @@ def corpus_counts(docs: DataFrame, n: int, entries: int = COUNT_ENTRIES) -> np.n
                 names=["part", "counts"])
 
     schema = "part int, counts binary"
-    summed = docs.select("text").mapInArrow(count, schema).repartition(8, "part").mapInArrow(add, schema)
+    summed = docs.select("text").mapInArrow(count, schema).repartition(entries // CHUNK, "part").mapInArrow(add, schema)
     table = np.zeros((entries // CHUNK, CHUNK), np.int32)
     for row in summed.collect():
         table[row["part"]] = np.frombuffer(row["counts"], np.int32)

@@ -151,7 +151,9 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("written"))
     rest = F.aggregate("secrets", start, step, lambda s: F.concat(s["written"], F.substring(text, s["at"] + 1, F.length(text))))
-    cleaned = scan(docs).withColumn("text", F.when(F.size("secrets") > 0, rest).otherwise(text))
+    # Columns of the documents that are named like the found spans are kept aside.
+    aside = {name: f"_own_{name}" for name in ("known", "secrets") if name in columns}
+    cleaned = scan(docs.withColumnsRenamed(aside)).withColumn("text", F.when(F.size("secrets") > 0, rest).otherwise(text))
     if "n_chars" in columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*columns)
+    return cleaned.drop("known", "secrets").withColumnsRenamed({kept: name for name, kept in aside.items()}).select(*columns)

@@ -4,7 +4,9 @@ A linear-chain conditional random field tags every word as toxic or not. Labels
 exist for whole texts only, so the words of the training texts are labelled
 first: a word of a toxic text counts as toxic when it has a feature (the word, a
 prefix or a suffix) that is common among toxic texts and practically absent from
-the others. Of texts that are copies of each other, only one is used.
+the others. Of texts that are copies of each other, only one is used. The tagger is fitted to
+about TOXIC_SEQUENCES stretches with toxic words and CALM_SEQUENCES without, spread evenly over
+a sample of TEXTS_PER_LABEL texts of each label.
 
 A text's score is the probability that at least one of its offending words (those
 that are more likely toxic than not) is toxic; without such words it is the
@@ -32,7 +34,7 @@ from contentpulse.llm.words import small_batches
 # The sample that the tagger is fitted to.
 TEXTS_PER_LABEL = 2000
 SEQUENCE = 60
-CALM_SEQUENCES = 3000
+TOXIC_SEQUENCES = CALM_SEQUENCES = 3000
 # A telling feature occurs in this share of toxic texts, and is this much rarer in others.
 LEAST_SHARE = 0.015
 LEAST_RATIO = 50
@@ -86,7 +88,8 @@ def train(texts: DataFrame, labels: DataFrame) -> Tagger | None:
         return None
     peaceful = [words[at:at + SEQUENCE] for words in calm for at in range(0, len(words), SEQUENCE)]
     step = max(1, len(peaceful) // CALM_SEQUENCES)
-    return fit([0, 1], sequences[:CALM_SEQUENCES] + [(words, [0] * len(words)) for words in peaceful[::step]])
+    sequences = sequences[::-(-len(sequences) // TOXIC_SEQUENCES)]
+    return fit([0, 1], sequences + [(words, [0] * len(words)) for words in peaceful[::step]])
 
 
 def offending_spans(text: str, toxic: np.ndarray) -> list[dict[str, int]]:
