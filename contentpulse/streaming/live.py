@@ -15,11 +15,13 @@ and, in each micro-batch:
 
 Late events simply touch their own (old) date; no watermark drops anything,
 because every update is a recount of stored rows rather than in-memory state.
+run_dau_stream_with_lateness is the cheaper choice where late events may be left out.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -41,6 +43,8 @@ from contentpulse.streaming.intake import (
 )
 
 
+log = logging.getLogger(__name__)
+
 # Tables that every batch changes all at once.
 DAU, MART = "dau", "mart"
 
@@ -61,6 +65,10 @@ class LiveTables:
     def user_days(self) -> str:
         return f"{self.root}/user_days"
 
+    @property
+    def new_users(self) -> str:
+        return f"{self.root}/new_users"
+
     @property
     def latest(self) -> str:
         return f"{self.root}/latest"
@@ -174,6 +182,40 @@ def run_intake_stream(
     query.awaitTermination()
 
 
+def run_dau_stream_with_lateness(spark: SparkSession, source: str, users: DataFrame, contents: DataFrame, tables: LiveTables,
+                                 lateness: str, max_files_per_trigger: int | None = None) -> int:
+    """Keep live DAU in streaming state of bounded size; returns the number of late events left out.
+
+    A day is closed once events are `lateness` (such as "3 days") newer than it. Its users are then
+    forgotten, and events that still arrive for it are late: they do not count. Use
+    run_intake_stream where every event must count. The counts are read with dau_within_lateness.
+    """
+    reader = spark.readStream.schema(API_EVENTS_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    accepted = accepted_rows(check_bodies(reader.parquet(source), users, contents))
+    user_days = accepted.select(F.col("event_date").cast("timestamp").alias("day"), "user_id").withWatermark("day", lateness).dropDuplicates()
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch overwrites its own counts.
+        new = batch.groupBy(F.to_date("day").alias("event_date")).agg(F.count("*").alias("users"))
+        new.write.mode("overwrite").parquet(f"{tables.new_users}/batch_id={batch_id}")
+
+    query = (
+        user_days.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{tables.new_users}_checkpoint")
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    late = sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress for state in progress["stateOperators"])
+    log.info("%d events came more than %s late and were not counted", late, lateness)
+    return late
+
+
+def dau_within_lateness(spark: SparkSession, tables: LiveTables) -> DataFrame:
+    counts = spark.read.schema("event_date date, users bigint, batch_id bigint").parquet(tables.new_users)
+    return counts.groupBy("event_date").agg(F.sum("users").alias("dau"))
+
+
 def accepted_table(spark: SparkSession, tables: LiveTables) -> DataFrame:
     return stored_accepted(spark, tables).select(*ACCEPTED_COLUMNS)
 

@@ -12,7 +12,7 @@ from contentpulse.functions.measures import rate_or_zero
 from contentpulse.operators import cleansing
 from contentpulse.plans import churn, journeys, marts, quality, report, segments, upkeep, warehouse
 from contentpulse.sources.published import PublishedTables
-from contentpulse.streaming import file_load
+from contentpulse.streaming import file_load, live
 from contentpulse.streaming.intake import API_EVENTS_SCHEMA, classify_bodies
 from tests.conftest import rows_of
 
@@ -210,3 +210,18 @@ def test_repeated_json_keys_are_valid(spark):
     body = '{"event_ts": "2026-03-01 10:00:00", "user_id": 1, "user_id": 2, "content_id": 1, "session_id": "s", "event_type": "view"}'
     post = classify_bodies(spark.createDataFrame([(1, None, body)], API_EVENTS_SCHEMA)).first()
     assert (post["reason"], post["user_id"]) == (None, 2)
+
+
+def test_dau_with_lateness_counts_users_once_and_reports_late_events(spark, tmp_path):
+    # Made-up posts: one file a day, each with a user of that day twice and one of the first day.
+    body = '{"event_ts": "2026-03-%02d 10:00:00", "user_id": %d, "content_id": 7, "session_id": "s", "event_type": "view"}'
+    users, contents = spark.range(9).withColumnRenamed("id", "user_id"), spark.createDataFrame([(7,)], "content_id bigint")
+    tables = live.LiveTables(str(tmp_path / "live"))
+    late = 0
+    for day in range(1, 7):
+        posts = [(10 * day + k, None, body % (d, u)) for k, (d, u) in enumerate([(day, 1), (day, 1), (1, day)])] + [(day, None, "ping")]
+        spark.createDataFrame(posts, API_EVENTS_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"posts/{day}"))
+        late += live.run_dau_stream_with_lateness(spark, str(tmp_path / "posts/*/*.parquet"), users, contents, tables, "2 days")
+    # The third day closes the first one, so the events of the three files after it come too late.
+    assert late == 3
+    assert rows_of(live.dau_within_lateness(spark, tables)) == [(dt.date(2026, 3, 1), 3), *((dt.date(2026, 3, d), 1) for d in range(2, 7))]
