@@ -36,10 +36,12 @@ TEXTS_PER_LABEL = 2000
 SEQUENCE = 60
 TOXIC_SEQUENCES = CALM_SEQUENCES = 3000
 # A telling feature occurs in this share of toxic texts, and is this much rarer in others.
-LEAST_SHARE = 0.015
-LEAST_RATIO = 50
+LEAST_SHARE = 0.008
+LEAST_RATIO = 30
 # Of so many features without a meaning, one at most may pass for telling by chance.
-TRIED_FEATURES = 1e7
+TRIED_FEATURES = 1e4
+# With too few toxic texts to tell by these limits, a feature must occur in this share of them and in no other text.
+FEW_SHARE = 0.5
 WORD = re.compile(r"\S+")
 SPANS = "array<struct<start:int,end:int>>"
 
@@ -67,8 +69,10 @@ def telling_parts(toxic: list[list[str]], calm: list[list[str]]) -> set[str]:
     if not toxic or not calm:
         return set()
     least = max(LEAST_SHARE * len(toxic), math.log(TRIED_FEATURES) / math.log(1 + len(calm) / len(toxic)))
-    return {part for part, n in with_toxic.items()
-            if n >= least and n / len(toxic) >= LEAST_RATIO * with_calm[part] / max(1, len(calm))}
+    found = {part for part, n in with_toxic.items()
+             if n >= least and n / len(toxic) >= LEAST_RATIO * with_calm[part] / max(1, len(calm))}
+    # Too few toxic texts for this: the next best are features of several of them and of no other text.
+    return found or {part for part, n in with_toxic.items() if n >= max(2, FEW_SHARE * len(toxic)) and not with_calm[part]}
 
 
 def train(texts: DataFrame, labels: DataFrame) -> Tagger | None:
