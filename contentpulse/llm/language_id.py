@@ -41,7 +41,8 @@ def sample_per_label(texts: DataFrame, labels: DataFrame, label: str, size: int)
     known = labels.where(F.col(label).isNotNull()).select("doc_id", label)
     counts = known.groupBy(label).agg(F.count("*").alias("_rows"))
     place = F.xxhash64("doc_id").cast("double") / 2.0**64 + 0.5
-    few = known.join(counts, label).where(place * F.col("_rows") <= RANKED_SHARE * size).select("doc_id", label).distinct()
+    # One row per label, fewer than the sample itself: rows are dropped before any of them is shuffled.
+    few = known.join(F.broadcast(counts), label).where(place * F.col("_rows") <= RANKED_SHARE * size).select("doc_id", label).distinct()
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = few.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size).select("doc_id", label)
     found = texts.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

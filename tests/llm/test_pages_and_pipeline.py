@@ -66,6 +66,8 @@ def test_samples_hold_the_smallest_hashes_of_each_label(spark):
         ranked = docs.where(f"lang = '{label}'").selectExpr("doc_id", "xxhash64(doc_id) AS h").orderBy("h").limit(40).collect()
         expected |= {(label, r["doc_id"]) for r in ranked}
     assert found == expected
+    plan = language_id.sample_per_label(docs, docs, "lang", 40)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
 
 
 def test_pipeline_keeps_one_clean_copy_of_everything(spark, tmp_path):
