@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from contentpulse.functions.text import path_date
 from contentpulse.operators import cleansing, dimensions, facts
-from contentpulse.plans import approx, churn, combined, held, journeys, kpis, marts, quality, rankings, report, retention, segments, upkeep, warehouse
+from contentpulse.plans import approx, bitmaps, churn, combined, held, journeys, kpis, marts, quality, rankings, report, retention, segments, upkeep, warehouse
 from contentpulse.runtime import checkpoint_root, new_work_dir
 from contentpulse.sources.landing import read_table, stream_path
+from contentpulse.sources.published import PublishedTables
 from contentpulse.sources.storage import rebalanced
 from contentpulse.streaming import file_load, live
 
@@ -354,6 +355,32 @@ def churn_risk_scores(spark: SparkSession, landing_dir: str, as_of: dt.date = dt
     return kept(spark, churn.churn_risk_scores(user_days, as_of), "churn_risk_scores")
 
 
+# ---- measures from stored bitmaps ---------------------------------------------------
+
+def _loads_by_date(spark: SparkSession, landing_dir: str) -> list[DataFrame]:
+    """The events of the files up to the refresh cut-off, and those of all later files."""
+    cleaned = cleansing.finish_events(cleansing.kept_event_rows(read_table(spark, landing_dir, "event_logs")), carry=("src_file",))
+    early = F.coalesce(path_date("src_file", "dt") <= F.lit(REFRESH_CUTOFF), F.lit(False))
+    events = kept(spark, cleaned.select("event_date", "user_id", "content_id", "event_type", early.alias("early")), "dated_events", "early")
+    return [events.where("early"), events.where("NOT early")]
+
+
+def daily_retention(spark: SparkSession, landing_dir: str, days: int = 7) -> DataFrame:
+    """New, returning, revisiting and lost users per date, from stored user calendars that each load adds its days to."""
+    tables = PublishedTables(spark, new_work_dir(spark, "calendars"))
+    for events in _loads_by_date(spark, landing_dir):
+        calendars = bitmaps.add_active_days(tables, events)
+    return bitmaps.daily_retention(calendars, days)
+
+
+def content_reach(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Exact distinct viewers per content by day, week and month, merged from stored daily viewer sets that each load adds to."""
+    tables = PublishedTables(spark, new_work_dir(spark, "viewers"))
+    for events in _loads_by_date(spark, landing_dir):
+        viewers = bitmaps.add_viewers(tables, events)
+    return kept(spark, bitmaps.content_reach(viewers), "content_reach")
+
+
 # ---- warehouse loads ------------------------------------------------------------
 
 def _load_into(spark: SparkSession, landing_dir: str, wh: warehouse.Warehouse) -> DataFrame:
