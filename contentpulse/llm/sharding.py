@@ -11,7 +11,7 @@ document's shard is its shortest prefix that fits.
 The hash covers id and text. A document larger than the limit, or rows that agree
 in both, cannot be split by bits: they end in a shard of full depth, the only kind
 that may exceed the limit. Null texts have no bytes. Other columns of the
-documents are kept in the shard files; `shard_id` and `n_bytes` are replaced.
+documents are kept in the shard files; `shard_id`, `n_bytes` and `shard_bytes` are replaced.
 """
 
 from __future__ import annotations
@@ -30,9 +30,11 @@ BROADCAST_SHARDS = 100_000
 
 
 def hashed(docs: DataFrame) -> DataFrame:
-    """The documents with their hash as text of 0 and 1, and their size."""
+    """The documents, each as one value `doc`, with their hash as text of 0 and 1, and their size."""
     bits = F.substring(F.lpad(F.bin(F.xxhash64("doc_id", "text")), 64, "0"), 1, ALL_BITS)
-    return docs.withColumns({"shard_id": bits, "n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")})
+    kept = docs.drop("shard_id", "n_bytes", "shard_bytes")
+    return docs.select(F.struct(*[docs[f"`{c}`"] for c in kept.columns]).alias("doc"), bits.alias("shard_id"),
+                       F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
 
 
 def directory(spark: SparkSession, sizes: DataFrame, limit: int) -> DataFrame:
@@ -56,27 +58,35 @@ def directory(spark: SparkSession, sizes: DataFrame, limit: int) -> DataFrame:
     return stored(spark, shards, "directory")
 
 
-def placed(spark: SparkSession, docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
-    """The documents with the shard that holds them, its size in bytes, and their own."""
-    rows = hashed(docs.drop("shard_bytes"))
-    shards = directory(spark, rows.select("shard_id", "n_bytes"), limit)
+def located(rows: DataFrame, shards: DataFrame) -> DataFrame:
+    """Hashed documents with the shard that holds them, its size in bytes, and their own."""
     depths = sorted(r[0] for r in shards.select(F.length("prefix")).distinct().collect())
     if shards.count() <= BROADCAST_SHARDS:
         # One lookup per depth in use; texts stay where they are.
-        found = rows.withColumns({"_prefix": F.lit(None).cast("string"), "shard_bytes": F.lit(None).cast("long")})
+        found = rows.withColumns({"prefix": F.lit(None).cast("string"), "shard_bytes": F.lit(None).cast("long")})
         for depth in depths:
-            known = shards.where(F.length("prefix") == depth).select(F.col("prefix").alias("_at"), F.col("shard_bytes").alias("_of"))
-            found = found.join(F.broadcast(known), F.substring("shard_id", 1, depth) == F.col("_at"), "left").withColumns(
-                {"_prefix": F.coalesce("_prefix", "_at"), "shard_bytes": F.coalesce("shard_bytes", "_of")}).drop("_at", "_of")
+            known = shards.where(F.length("prefix") == depth).select(F.col("prefix").alias("at"), F.col("shard_bytes").alias("of"))
+            found = found.join(F.broadcast(known), F.substring("shard_id", 1, depth) == F.col("at"), "left").withColumns(
+                {"prefix": F.coalesce("prefix", "at"), "shard_bytes": F.coalesce("shard_bytes", "of")}).drop("at", "of")
     else:
         keys = F.explode(F.array(*(F.substring("shard_id", 1, depth) for depth in depths)))
-        known = shards.select(F.col("prefix").alias("_prefix"), "shard_bytes")
-        found = rows.join(rows.select("shard_id").distinct().select("shard_id", keys.alias("_prefix")).join(known, "_prefix"), "shard_id")
-    return found.withColumn("shard_id", F.concat(F.lit("shard-"), "_prefix")).drop("_prefix")
+        found = rows.join(rows.select("shard_id").distinct().select("shard_id", keys.alias("prefix")).join(shards, "prefix"), "shard_id")
+    return found.select("doc.*", F.concat(F.lit("shard-"), "prefix").alias("shard_id"), "n_bytes", "shard_bytes")
+
+
+def placed(spark: SparkSession, docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
+    """The documents with the shard that holds them, its size in bytes, and their own."""
+    rows = hashed(docs)
+    return located(rows, directory(spark, rows.select("shard_id", "n_bytes"), limit))
 
 
 def write_shards(spark: SparkSession, docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> DataFrame:
-    """Writes every shard to a folder of its own under path, and returns the stored table."""
-    rows = placed(spark, docs, limit)
-    rows.repartition("shard_id").write.partitionBy("shard_id").parquet(path)
+    """Writes every shard to a folder of its own under path, and returns the stored table.
+
+    There are more writing tasks than shards, so a task writes one or a few, however large the corpus is.
+    """
+    hashes = hashed(docs)
+    shards = directory(spark, hashes.select("shard_id", "n_bytes"), limit)
+    rows = located(hashes, shards)
+    rows.repartition(max(1, 2 * shards.count()), "shard_id").write.partitionBy("shard_id").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -8,8 +8,9 @@ vectors. What the segments not yet processed can still add is known, so a vector
 whose bound stays below the best scores found is proven out. Processing stops
 when few possible members are left (or no segment); these are scored exactly.
 
-Queries are taken in blocks of a limited number, each small enough to be sent to
-every task; each task returns its best k per query.
+Queries are stored once and taken in blocks of a limited number, each small enough
+to be sent to every task; each task returns its best k per query. The answers to a
+block are stored before the next one starts.
 
 Components are floor(scale * x). Vectors that are null, empty, or hold a null or
 non-finite component take no part; shorter vectors count as filled up with zeros.
@@ -26,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contentpulse.llm.words import stored
+
 SCALE = 1024
 LEVELS = 8
 QUERY_BLOCK = 2000
@@ -134,12 +137,17 @@ def search_block(vectors: DataFrame, queries: list, k: int) -> DataFrame:
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, block: int = QUERY_BLOCK) -> DataFrame:
     """(query_id, rank, vec_id, score) of the k vectors with the highest inner products, for each query."""
-    wanted = queries.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.min("v").alias("v"))
+    spark = vectors.sparkSession
+    wanted = stored(spark, queries.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.min("v").alias("v")), "queries")
     blocks = -(-wanted.count() // block)
-    found = vectors.sparkSession.createDataFrame([], FOUND)
+    if blocks > 1:
+        # Sorted by block, so that reading one skips the files' other parts.
+        numbered = wanted.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+        wanted = stored(spark, numbered.repartitionByRange("block").sortWithinPartitions("block"), "query_blocks")
+    found = spark.createDataFrame([], FOUND)
     for number in range(blocks):
-        rows = wanted.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).collect()
+        rows = (wanted.where(F.col("block") == number) if blocks > 1 else wanted).collect()
         if rows:
-            found = found.union(search_block(vectors, rows, k))
+            found = found.union(stored(spark, search_block(vectors, rows, k), "found"))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
