@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentpulse.llm.words import stored
+from contentpulse.operators.positions import with_position
 
 SHARD_BYTES = 64 << 20
 # Bits that one round looks at; only shards that are still too large go to the next round.
@@ -27,6 +28,7 @@ ROUND_BITS = 12
 ALL_BITS = 60
 # A directory of at most so many shards (some MB) is sent to every task; a larger one is joined by a shuffle.
 BROADCAST_SHARDS = 100_000
+SHARD_COLUMNS = ("shard_id", "n_bytes", "shard_bytes")
 
 
 def hashed(docs: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def hashed(docs: DataFrame) -> DataFrame:
 
 
 def directory(spark: SparkSession, sizes: DataFrame, limit: int) -> DataFrame:
-    """(prefix, shard_bytes) of every shard, from rows (shard_id, n_bytes) with full hashes."""
+    """(prefix, shard_bytes, number) of every shard, numbered from 0, from rows (shard_id, n_bytes) with full hashes."""
     shards = spark.createDataFrame([], "prefix string, shard_bytes bigint")
     left = sizes.groupBy("shard_id").agg(F.sum("n_bytes").alias("n_bytes"))
     for start in range(0, ALL_BITS + 1, ROUND_BITS + 1):
@@ -55,38 +57,42 @@ def directory(spark: SparkSession, sizes: DataFrame, limit: int) -> DataFrame:
         if end == ALL_BITS or large.isEmpty():
             break
         left = left.join(large, F.substring("shard_id", 1, end) == F.col("prefix"), "left_semi")
-    return stored(spark, shards, "directory")
+    numbered = with_position(shards, [F.col("prefix")], "number")
+    return stored(spark, numbered.select("prefix", "shard_bytes", (F.col("number") - 1).cast("int").alias("number")), "directory")
 
 
 def located(rows: DataFrame, shards: DataFrame) -> DataFrame:
-    """Hashed documents with the shard that holds them, its size in bytes, and their own."""
+    """Hashed documents with the shard that holds them, its number, its size in bytes, and their own."""
     depths = sorted(r[0] for r in shards.select(F.length("prefix")).distinct().collect())
     if shards.count() <= BROADCAST_SHARDS:
         # One lookup per depth in use; texts stay where they are.
-        found = rows.withColumns({"prefix": F.lit(None).cast("string"), "shard_bytes": F.lit(None).cast("long")})
+        found = rows.withColumns({"prefix": F.lit(None).cast("string"), "shard_bytes": F.lit(None).cast("long"), "number": F.lit(None).cast("int")})
         for depth in depths:
-            known = shards.where(F.length("prefix") == depth).select(F.col("prefix").alias("at"), F.col("shard_bytes").alias("of"))
+            known = shards.where(F.length("prefix") == depth).select(
+                F.col("prefix").alias("at"), F.col("shard_bytes").alias("of"), F.col("number").alias("nth"))
             found = found.join(F.broadcast(known), F.substring("shard_id", 1, depth) == F.col("at"), "left").withColumns(
-                {"prefix": F.coalesce("prefix", "at"), "shard_bytes": F.coalesce("shard_bytes", "of")}).drop("at", "of")
+                {"prefix": F.coalesce("prefix", "at"), "shard_bytes": F.coalesce("shard_bytes", "of"), "number": F.coalesce("number", "nth")}
+            ).drop("at", "of", "nth")
     else:
         keys = F.explode(F.array(*(F.substring("shard_id", 1, depth) for depth in depths)))
         found = rows.join(rows.select("shard_id").distinct().select("shard_id", keys.alias("prefix")).join(shards, "prefix"), "shard_id")
-    return found.select("doc.*", F.concat(F.lit("shard-"), "prefix").alias("shard_id"), "n_bytes", "shard_bytes")
+    return found.select("doc", "number", F.concat(F.lit("shard-"), "prefix").alias("shard_id"), "n_bytes", "shard_bytes")
 
 
 def placed(spark: SparkSession, docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     """The documents with the shard that holds them, its size in bytes, and their own."""
     rows = hashed(docs)
-    return located(rows, directory(spark, rows.select("shard_id", "n_bytes"), limit))
+    return located(rows, directory(spark, rows.select("shard_id", "n_bytes"), limit)).select("doc.*", *SHARD_COLUMNS)
 
 
 def write_shards(spark: SparkSession, docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> DataFrame:
     """Writes every shard to a folder of its own under path, and returns the stored table.
 
-    There are more writing tasks than shards, so a task writes one or a few, however large the corpus is.
+    Each shard has a writing task of its own, so no task grows with the corpus.
     """
     hashes = hashed(docs)
     shards = directory(spark, hashes.select("shard_id", "n_bytes"), limit)
-    rows = located(hashes, shards)
-    rows.repartition(max(1, 2 * shards.count()), "shard_id").write.partitionBy("shard_id").parquet(path)
+    dealt = located(hashes, shards).repartitionById(max(1, shards.count()), F.col("number"))
+    rows = dealt.select("doc.*", *SHARD_COLUMNS)
+    rows.write.partitionBy("shard_id").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
