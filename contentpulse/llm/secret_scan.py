@@ -18,6 +18,8 @@ same names; other columns are kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,9 @@ RUN = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 # Windows that start in the same stretch of a run are read together; stretches overlap, so that no window is cut.
 STRETCH = 200
 STRETCHES = rf"(?=(.{{{WINDOW},{STRETCH + WINDOW - 1}}})).{{1,{STRETCH}}}"
+# The counts of a window are a text with one place for each character from "+" to "z"; the letter there is as far from
+# NONE as the character is frequent.
+BEFORE_FIRST, PLACES, NONE = ord("+") - 1, ord("z") - ord("+") + 1, "A"
 # Least entropy of a window, in bits per character, by character class.
 HEX_CLASS, HEX_BITS = r"^[0-9a-fA-F]+$", 3.0
 ONE_CASE_CLASS, ONE_CASE_BITS = r"^([0-9a-z+/_=-]+|[0-9A-Z+/_=-]+)$", 3.5
@@ -66,25 +71,41 @@ def bits(count: Column) -> Column:
     return F.when(count > 0, count * F.log2(count)).otherwise(0.0)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """The body with a value that is worked out once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def changed(window: Column, letter: Column, change: int) -> Column:
+    """The window's counts and their sum of count * log2(count) after a letter enters (1) or leaves (-1)."""
+    place = F.ascii(letter) - F.lit(BEFORE_FIRST)
+
+    def counted(count: Column) -> Column:
+        after = count + F.lit(change)
+        return F.struct(F.overlay(window["counts"], F.char(after + F.lit(ord(NONE))), place, F.lit(1)).alias("counts"),
+                        (window["total"] + bits(after) - bits(count)).alias("total"))
+
+    return let(F.ascii(F.substring(window["counts"], place, F.lit(1))) - F.lit(ord(NONE)), counted)
+
+
 def highest_entropy(run: Column) -> Column:
-    """Highest entropy of a window of the run, by counts of entering and leaving characters."""
-    def occurrences(part: Column, letter: Column) -> Column:
-        return (F.length(part) - F.length(F.replace(part, letter, F.lit("")))).cast("double")
-
-    def step(state: Column, at: Column) -> Column:
-        entering = F.substring(run, at, F.lit(1))
-        leaving = F.when(at > WINDOW, F.substring(run, at - WINDOW, F.lit(1)))
-        inside = F.substring(run, F.greatest(at - WINDOW, F.lit(1)), F.least(at - 1, F.lit(WINDOW)))
-        gone = F.when(leaving.isNotNull(), occurrences(inside, leaving)).otherwise(0.0)
-        # The window without the leaving character, then with the entering one.
-        kept = F.substring(run, F.greatest(at - WINDOW + 1, F.lit(1)), F.least(at - 1, F.lit(WINDOW - 1)))
-        before = occurrences(kept, entering)
-        total = state["total"] - F.when(gone > 0, bits(gone) - bits(gone - 1)).otherwise(0.0) + bits(before + 1) - bits(before)
-        entropy = F.when(at >= WINDOW, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(0.0)
-        return F.struct(total.alias("total"), F.greatest(state["most"], entropy).alias("most"))
-
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("most"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(run)), start, step)["most"]
+    """Highest entropy of a window of the run, by counts that are kept while characters enter and leave."""
+    def moves(letters: Column) -> Column:
+        return F.transform(letters, lambda letter, k: F.struct(
+            letter.alias("entering"), F.get(letters, k - WINDOW).alias("leaving"), (k >= WINDOW - 1).alias("full")))
+
+    def step(state: Column, move: Column) -> Column:
+        rest = F.when(move["leaving"].isNull(), state["window"]).otherwise(changed(state["window"], move["leaving"], -1))
+
+        def with_entropy(window: Column) -> Column:
+            entropy = F.when(move["full"], F.log2(F.lit(float(WINDOW))) - window["total"] / WINDOW).otherwise(0.0)
+            return F.struct(window.alias("window"), F.greatest(state["most"], entropy).alias("most"))
+
+        return let(let(rest, lambda window: changed(window, move["entering"], 1)), with_entropy)
+
+    nothing = F.struct(F.lit(NONE * PLACES).alias("counts"), F.lit(0.0).alias("total"))
+    start = F.struct(nothing.alias("window"), F.lit(0.0).alias("most"))
+    return F.aggregate(let(F.split(run, ""), moves), start, step)["most"]
 
 
 def looks_random(run: Column) -> Column:
