@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from contentpulse.sources.storage import file_system, rebalanced
 
 MANIFESTS = "_manifests"
+MERGED = "merged"
+# A partition may have this many folders below full size before they are merged.
+MOST_SMALL_FOLDERS = 16
+FULL_FOLDER_BYTES = 128 << 20
 
 
 def partition_of(folder: str) -> str:
@@ -102,10 +107,28 @@ class PublishedTables:
         folders = self.current().get(table)
         return None if folders is None else self.read_folders(table, folders, schema)
 
-    def files(self, table: str) -> list[tuple[str, str, int]]:
-        """Folder, name and size in bytes of every data file of the table."""
-        found = []
+    def merge_small(self, table: str, schema: str, partition: str | None = None, most: int = MOST_SMALL_FOLDERS,
+                    full_bytes: int = FULL_FOLDER_BYTES) -> None:
+        """Merge the small folders of every partition that has more than `most` of them.
+
+        Folders of full size are not written again, so frequent small additions cost each row only a few rewrites.
+        """
+        by_partition = defaultdict(list)
         for folder in self.current().get(table, []):
+            by_partition[partition_of(folder)].append(folder)
+        many = [group for group in by_partition.values() if len(group) > most]
+        sizes = Counter()
+        for folder, _, size in self.files(table, [f for group in many for f in group]):
+            sizes[folder] += size
+        small = [[f for f in group if sizes[f] < full_bytes] for group in many]
+        old = [f for group in small if len(group) > most for f in group]
+        if old:
+            self.publish({table: self.write(table, self.read_folders(table, old, schema), partition, MERGED)}, {table: old})
+
+    def files(self, table: str, folders: list[str] | None = None) -> list[tuple[str, str, int]]:
+        """Folder, name and size in bytes of every data file of the table, or of some of its folders."""
+        found = []
+        for folder in self.current().get(table, []) if folders is None else folders:
             path, fs = file_system(self.spark, f"{self.root}/{table}/{folder}")
             found += [(folder, s.getPath().getName(), s.getLen()) for s in fs.listStatus(path)
                       if s.getPath().getName().endswith(".parquet")]

@@ -1,17 +1,21 @@
 """The intake stream and the live tables it keeps current.
 
 One streaming query reads posted bodies (files of recv_seq, received_at, body)
-and, in each micro-batch:
+and keeps these tables, each changed all at once:
 
-    accepted/   accepted events, partitioned by event_date; a replayed batch adds
-                only those of its rows that are not stored yet
-    rejects/    refused bodies with their reason, stored in the same way
-    user_days/  distinct (event_date, user_id) seen so far: the live DAU state;
+    accepted    accepted events by event_date
+    rejects     refused bodies with their reason
+    user_days   distinct (event_date, user_id) seen so far: the live DAU state;
                 a batch adds only pairs not stored yet
-    dau/        DAU per date, recounted from user_days for the dates the batch touched
-    latest/     the newest n DAU rows, rewritten after every batch (a snapshot)
-    mart/       content-day mart rows, recomputed from all accepted events for
+    dau         DAU per date, recounted from user_days for the dates the batch touched
+    mart        content-day mart rows, recomputed from all accepted events for
                 the (date, content) keys the batch touched
+    latest/     the newest n DAU rows, rewritten after every batch (a snapshot)
+
+A micro-batch shows all of its accepted and refused rows or none. One that is replayed
+finds them stored and only brings the other tables up to date. Small additions to
+the same date are merged before new ones come, so that the number of files stays
+bounded however long the stream runs.
 
 Late events simply touch their own (old) date; no watermark drops anything,
 because every update is a recount of stored rows rather than in-memory state.
@@ -29,8 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentpulse.plans import marts
-from contentpulse.sources.published import PublishedTables
-from contentpulse.sources.storage import SnapshotTable, path_exists, rebalanced
+from contentpulse.sources.published import PublishedTables, label_of, partition_of
+from contentpulse.sources.storage import SnapshotTable
 from contentpulse.streaming.intake import (
     ACCEPTED_COLUMNS,
     ACCEPTED_TABLE_SCHEMA,
@@ -45,26 +49,16 @@ from contentpulse.streaming.intake import (
 
 log = logging.getLogger(__name__)
 
-# Tables that every batch changes all at once.
-DAU, MART = "dau", "mart"
+ACCEPTED, REJECTS, USER_DAYS, DAU, MART = "accepted", "rejects", "user_days", "dau", "mart"
+REJECTS_SCHEMA = "recv_seq bigint, reason string, body string, batch_id bigint"
+USER_DAYS_SCHEMA = "user_id bigint, event_date date"
+DAU_SCHEMA = "dau bigint, event_date date"
 
 
 @dataclass
 class LiveTables:
     root: str
 
-    @property
-    def accepted(self) -> str:
-        return f"{self.root}/accepted"
-
-    @property
-    def rejects(self) -> str:
-        return f"{self.root}/rejects"
-
-    @property
-    def user_days(self) -> str:
-        return f"{self.root}/user_days"
-
     @property
     def new_users(self) -> str:
         return f"{self.root}/new_users"
@@ -78,41 +72,47 @@ class LiveTables:
         return f"{self.root}/_checkpoint"
 
 
-def stored_accepted(spark: SparkSession, tables: LiveTables) -> DataFrame:
-    return spark.read.schema(ACCEPTED_TABLE_SCHEMA).parquet(tables.accepted)
-
+def _stored(spark: SparkSession, tables: LiveTables, name: str, schema: str) -> DataFrame:
+    stored = PublishedTables(spark, tables.root).read(name, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
 
-def stored_rejects(spark: SparkSession, tables: LiveTables) -> DataFrame:
-    return spark.read.schema("recv_seq bigint, reason string, body string, batch_id bigint").parquet(tables.rejects)
 
+def date_of(folder: str) -> str:
+    return partition_of(folder).partition("=")[2]
 
-def append_batch(rows: DataFrame, stored: DataFrame | None, path: str, batch_id: int, *partitions: str) -> None:
-    """Append the rows of a micro-batch that an interrupted run of the same batch has not stored."""
-    if stored is not None:
-        rows = rows.join(stored.where(F.col("batch_id") == batch_id).select("recv_seq"), "recv_seq", "left_anti")
-    tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    rebalanced(tagged, *partitions).write.mode("append").partitionBy(*partitions).parquet(path)
 
+def _of_dates(published: PublishedTables, table: str, folders: list[str]) -> list[str]:
+    """The table's folders of the dates that some other folders belong to."""
+    dates = {date_of(f) for f in folders}
+    return [f for f in published.current().get(table, []) if date_of(f) in dates]
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
 
+def store_batch(published: PublishedTables, accepted: DataFrame, refused: DataFrame, batch_id: int) -> list[str]:
+    """Store the rows of a micro-batch unless they are stored already; returns the folders of its accepted rows.
 
-def update_dau(spark: SparkSession, tables: LiveTables, batch_events: DataFrame) -> None:
+    Older batches are complete by then, so their small folders can be merged. Those of this batch
+    keep its number, by which a replay knows them.
+    """
+    label = f"batch-{batch_id}"
+    if not any(label_of(f) == label for f in published.current().get(REJECTS, [])):
+        published.merge_small(ACCEPTED, ACCEPTED_TABLE_SCHEMA, "event_date")
+        published.merge_small(REJECTS, REJECTS_SCHEMA)
+        number = F.lit(batch_id).cast("long")
+        added = {ACCEPTED: published.write(ACCEPTED, accepted.withColumn("batch_id", number), "event_date", label),
+                 REJECTS: published.write(REJECTS, refused.withColumn("batch_id", number), label=label)}
+        published.publish(added)
+    return [f for f in published.current()[ACCEPTED] if label_of(f) == label]
+
+
+def update_dau(published: PublishedTables, batch: list[str]) -> None:
     """Add the batch's new user-days to the state and recount the dates it touched."""
-    pairs = batch_events.select("event_date", "user_id").distinct()
-    touched = pairs.select("event_date").distinct()
-    state = _read(spark, tables.user_days)
-    new_pairs = pairs if state is None else pairs.join(
-        state.join(touched, "event_date", "left_semi"), ["event_date", "user_id"], "left_anti"
-    )
-    rebalanced(new_pairs, "event_date").write.mode("append").partitionBy("event_date").parquet(tables.user_days)
-    recount = (
-        spark.read.parquet(tables.user_days).join(touched, "event_date", "left_semi")
-        .groupBy("event_date").agg(F.count("*").alias("dau"))
-    )
-    published = PublishedTables(spark, tables.root)
-    published.replace_partitions(DAU, published.write(DAU, recount, "event_date"))
+    published.merge_small(USER_DAYS, USER_DAYS_SCHEMA, "event_date")
+    known = _of_dates(published, USER_DAYS, batch)
+    pairs = published.read_folders(ACCEPTED, batch, ACCEPTED_TABLE_SCHEMA).select("user_id", "event_date").distinct()
+    unseen = pairs.join(published.read_folders(USER_DAYS, known, USER_DAYS_SCHEMA), ["event_date", "user_id"], "left_anti")
+    added = published.write(USER_DAYS, unseen, "event_date")
+    recount = published.read_folders(USER_DAYS, known + added, USER_DAYS_SCHEMA).groupBy("event_date").agg(F.count("*").alias("dau"))
+    published.publish({USER_DAYS: added, DAU: published.write(DAU, recount, "event_date")}, {DAU: _of_dates(published, DAU, batch)})
 
 
 def update_latest(spark: SparkSession, tables: LiveTables, n: int) -> None:
@@ -120,14 +120,13 @@ def update_latest(spark: SparkSession, tables: LiveTables, n: int) -> None:
     SnapshotTable(spark, tables.latest).write(newest.select("event_date", "dau"))
 
 
-def update_mart(spark: SparkSession, tables: LiveTables, batch_events: DataFrame, now: dt.datetime) -> None:
-    """Recompute the mart rows of every (date, content) the batch touched from all accepted rows."""
-    keys = batch_events.select("event_date", "content_id").distinct()
-    affected = stored_accepted(spark, tables).join(keys, ["event_date", "content_id"], "left_semi")
-    recomputed = marts.mart_content_daily(affected)
-    published = PublishedTables(spark, tables.root)
-    merged = marts.upsert_mart(published.read(MART, marts.STORED_MART), recomputed, now)
-    published.replace_partitions(MART, published.write(MART, merged, "stat_date"))
+def update_mart(published: PublishedTables, batch: list[str], now: dt.datetime) -> None:
+    """Recompute the mart rows of every (date, content) the batch touched from all accepted rows of its dates."""
+    keys = published.read_folders(ACCEPTED, batch, ACCEPTED_TABLE_SCHEMA).select("event_date", "content_id").distinct()
+    same_dates = published.read_folders(ACCEPTED, _of_dates(published, ACCEPTED, batch), ACCEPTED_TABLE_SCHEMA)
+    recomputed = marts.mart_content_daily(same_dates.join(keys, ["event_date", "content_id"], "left_semi"))
+    old = published.read_folders(MART, _of_dates(published, MART, batch), marts.STORED_MART)
+    published.replace_partitions(MART, published.write(MART, marts.upsert_mart(old, recomputed, now), "stat_date"))
 
 
 def run_intake_stream(
@@ -151,27 +150,19 @@ def run_intake_stream(
     reader = spark.readStream.schema(API_EVENTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    bodies = reader.parquet(source)
+    bodies, published = reader.parquet(source), PublishedTables(spark, tables.root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Both outputs read the same checked rows; keep them for the two writes.
         checked = check_bodies(batch, users, contents, default_referrer).persist(StorageLevel.MEMORY_AND_DISK)
-        accepted = stored_accepted(spark, tables) if path_exists(spark, tables.accepted) else None
-        append_batch(accepted_rows(checked), accepted, tables.accepted, batch_id, "event_date")
-        refused = stored_rejects(spark, tables) if path_exists(spark, tables.rejects) else None
-        append_batch(refused_rows(checked), refused, tables.rejects, batch_id)
+        stored = store_batch(published, accepted_rows(checked), refused_rows(checked), batch_id)
         checked.unpersist()
-        if not (keep_dau or keep_mart):
-            return
-        this_batch = stored_accepted(spark, tables).where(F.col("batch_id") == batch_id)
-        if this_batch.isEmpty():
-            return
-        if keep_dau:
-            update_dau(spark, tables, this_batch)
+        if keep_dau and stored:
+            update_dau(published, stored)
             if keep_latest:
                 update_latest(spark, tables, latest_n)
-        if keep_mart:
-            update_mart(spark, tables, this_batch, dt.datetime.now().replace(microsecond=0))
+        if keep_mart and stored:
+            update_mart(published, stored, dt.datetime.now().replace(microsecond=0))
 
     query = (
         bodies.writeStream.foreachBatch(on_batch)
@@ -217,17 +208,15 @@ def dau_within_lateness(spark: SparkSession, tables: LiveTables) -> DataFrame:
 
 
 def accepted_table(spark: SparkSession, tables: LiveTables) -> DataFrame:
-    return stored_accepted(spark, tables).select(*ACCEPTED_COLUMNS)
+    return _stored(spark, tables, ACCEPTED, ACCEPTED_TABLE_SCHEMA).select(*ACCEPTED_COLUMNS)
 
 
 def rejects_table(spark: SparkSession, tables: LiveTables) -> DataFrame:
-    return stored_rejects(spark, tables).select(*REJECT_COLUMNS)
+    return _stored(spark, tables, REJECTS, REJECTS_SCHEMA).select(*REJECT_COLUMNS)
 
 
 def dau_table(spark: SparkSession, tables: LiveTables) -> DataFrame:
-    schema = "dau bigint, event_date date"
-    stored = PublishedTables(spark, tables.root).read(DAU, schema)
-    return (stored if stored is not None else spark.createDataFrame([], schema)).select("event_date", "dau")
+    return _stored(spark, tables, DAU, DAU_SCHEMA).select("event_date", "dau")
 
 
 def latest_table(spark: SparkSession, tables: LiveTables) -> DataFrame:
@@ -235,5 +224,4 @@ def latest_table(spark: SparkSession, tables: LiveTables) -> DataFrame:
 
 
 def mart_table(spark: SparkSession, tables: LiveTables) -> DataFrame:
-    stored = PublishedTables(spark, tables.root).read(MART, marts.STORED_MART)
-    return (stored if stored is not None else spark.createDataFrame([], marts.STORED_MART)).select(*marts.MART_COLUMNS)
+    return _stored(spark, tables, MART, marts.STORED_MART).select(*marts.MART_COLUMNS)

@@ -13,6 +13,7 @@ from contentpulse.functions.text import path_date
 from contentpulse.operators import cleansing
 from contentpulse.plans import kpis, marts, warehouse
 from contentpulse.sources.landing import read_table
+from contentpulse.sources.published import PublishedTables
 from contentpulse.streaming import live
 from contentpulse.streaming.intake import API_EVENTS_SCHEMA, check_bodies
 
@@ -170,13 +171,31 @@ def test_file_loads_are_idempotent(spark, small_dir):
     assert wh.fact_table().select("event_id").distinct().count() == wh.fact_table().count()
 
 
-def test_replayed_intake_batch_adds_only_missing_rows(spark, tmp_path):
-    path = str(tmp_path / "accepted")
-    rows = spark.createDataFrame([(k, dt.date(2026, 3, 1 + k % 2)) for k in range(6)], "recv_seq bigint, event_date date")
-    # The first attempt was interrupted after four rows; another batch came before it.
-    live.append_batch(rows.where("recv_seq < 0"), None, path, 0, "event_date")
-    for attempt in (rows.where("recv_seq < 4"), rows, rows):
-        stored = spark.read.schema("recv_seq bigint, batch_id bigint, event_date date").parquet(path)
-        live.append_batch(attempt, stored, path, 1, "event_date")
-    assert sorted(r["recv_seq"] for r in spark.read.parquet(path).collect()) == list(range(6))
-    assert sorted(p.name for p in (tmp_path / "accepted").glob("*=*")) == ["event_date=2026-03-01", "event_date=2026-03-02"]
+def test_replayed_intake_batch_stores_its_rows_once(spark, tmp_path):
+    published = PublishedTables(spark, str(tmp_path))
+    accepted = spark.createDataFrame([(k, dt.date(2026, 3, 1 + k % 2)) for k in range(6)], "recv_seq bigint, event_date date")
+    refused = spark.createDataFrame([(9, "bad_json", "ping")], "recv_seq bigint, reason string, body string")
+    live.store_batch(published, accepted.where("recv_seq < 0"), refused, 0)
+    # The first attempt was interrupted after it had written some rows.
+    published.write(live.ACCEPTED, accepted.where("recv_seq < 4"), "event_date", "batch-1")
+    tables = live.LiveTables(str(tmp_path))
+    assert live.accepted_table(spark, tables).count() == 0
+    for _ in range(2):
+        folders = live.store_batch(published, accepted, refused, 1)
+        assert sorted(map(live.date_of, folders)) == ["2026-03-01", "2026-03-02"]
+    assert sorted(r["recv_seq"] for r in live.accepted_table(spark, tables).collect()) == list(range(6))
+    assert live.rejects_table(spark, tables).count() == 2
+
+
+def test_files_of_a_date_stay_few_over_many_batches(spark, tmp_path):
+    published, schema = PublishedTables(spark, str(tmp_path)), "n bigint, day date"
+    for k in range(9):
+        published.merge_small("t", schema, "day", most=3)
+        row = spark.createDataFrame([(k, dt.date(2026, 3, 1))] + [(k, dt.date(2026, 3, 2))] * (k == 0), schema)
+        published.publish({"t": published.write("t", row, "day")})
+        assert len(published.current()["t"]) <= 5
+    assert sorted(r["n"] for r in published.read("t", schema).collect()) == [0, *range(9)]
+    # Folders of full size are left alone.
+    before = published.current()["t"]
+    published.merge_small("t", schema, "day", most=0, full_bytes=1)
+    assert published.current()["t"] == before
