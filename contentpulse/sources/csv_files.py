@@ -7,7 +7,9 @@ line order, so that "first row wins" rules can be applied later.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -30,7 +32,11 @@ def earlier_splits(per_split: DataFrame, column: str) -> DataFrame:
     return per_split.withColumn(column, F.coalesce(F.sum(column).over(before), F.lit(0)))
 
 
-def read_csv_drop(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def columns_of(header: str) -> list[str]:
+    return next(csv.reader([header]), [])
+
+
+def read_csv_drop(spark: SparkSession, paths: str | list[str], required: tuple[str, ...] = ()) -> DataFrame:
     """Read headed CSV files as strings with src_file and a landing position.
 
     A large file is read by many tasks. A line continues a quoted cell when an odd number of
@@ -39,10 +45,11 @@ def read_csv_drop(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     quoted themselves and double them.
 
     ingest_seq = rank of the file path * 2^33 + row index, which orders rows by file, then by
-    line. Empty lines are left out. All files have the header of the first.
+    line. Empty lines are left out. Files may have different columns, in any order: cells are
+    found by the header of their own file, and columns that a file lacks are null. It is an
+    error if one lacks a required column. Of columns with the same name, the first counts.
     """
     checkpoint_root(spark)
-    columns = spark.read.option("header", True).option("escape", '"').csv(paths).columns
     lines = lines_of(spark, paths).checkpoint(eager=True)
     split = ["src_file", "_split"]
     quotes = earlier_splits(lines.groupBy(*split).agg(F.sum("_quotes").alias("_all")), "_all")
@@ -53,13 +60,26 @@ def read_csv_drop(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     lines = lines.join(rows_before, split).withColumns({"_starts": starts, "_row": F.col("_rows") + F.sum(starts).over(so_far)})
     rest = lines.where("_inside").groupBy("src_file", "_row").agg(
         F.array_sort(F.collect_list(F.struct("_split", "_line", "value"))).alias("_rest"))
-    files = lines.select("src_file").distinct().withColumn("_file", F.row_number().over(Window.orderBy("src_file")).cast("long"))
+    header = F.regexp_replace("value", "^\ufeff|\r$", "").alias("_header")
+    files = lines.where("_starts = 1 AND _row = 1").select("src_file", header).withColumn(
+        "_file", F.row_number().over(Window.orderBy("src_file")).cast("long"))
+    # Files come in a few layouts, however many they are.
+    layouts = {r["_header"]: columns_of(r["_header"]) for r in files.select("_header").distinct().orderBy("_header").collect()}
+    for columns in layouts.values():
+        require_columns(columns, required, "a CSV file")
     rows = lines.where("_starts = 1 AND _row > 1").join(rest, ["src_file", "_row"], "left").join(files, "src_file")
     text = F.concat_ws("\n", F.array("value"), F.col("_rest.value"))
-    schema = ", ".join(f"`{c}` string" for c in columns)
+    schema = ", ".join(f"_c{k} string" for k in range(max(map(len, layouts.values()), default=1)))
     cells = F.from_csv(F.regexp_replace(text, "\r$", ""), schema, {"escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"})
-    return rows.select(cells.alias("_cells"), "src_file", (F.col("_file") * F.lit(1 << 33) + F.col("_row") - 2).alias("ingest_seq")).select(
-        "_cells.*", "src_file", "ingest_seq")
+
+    def cell(name: str) -> Column:
+        places = [F.when(F.col("_header") == first_line, F.col("_cells")[f"_c{columns.index(name)}"])
+                  for first_line, columns in layouts.items() if name in columns]
+        return F.coalesce(*places).alias(name)
+
+    names = dict.fromkeys(name for columns in layouts.values() for name in columns)
+    parsed = rows.select(cells.alias("_cells"), "_header", "src_file", (F.col("_file") * F.lit(1 << 33) + F.col("_row") - 2).alias("ingest_seq"))
+    return parsed.select(*map(cell, names), "src_file", "ingest_seq")
 
 
 def read_raw_csv(spark: SparkSession, directory: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -33,8 +33,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df
 
 
-def require_columns(df: DataFrame, required: tuple[str, ...], what: str) -> None:
-    missing = [c for c in required if c not in df.columns]
+def require_columns(df: DataFrame | list[str], required: tuple[str, ...], what: str) -> None:
+    present = df if isinstance(df, list) else df.columns
+    missing = [c for c in required if c not in present]
     if missing:
         raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
 

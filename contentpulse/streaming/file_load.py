@@ -11,18 +11,23 @@ quarantine table, in a folder per micro-batch that a replay overwrites.
 
 Parquet landing files carry the landing columns (ingest_seq, src_file and the
 raw text cells). CSV drops carry only the cells; the file path and the line
-order then give src_file and ingest_seq. A CSV file whose header differs from the
-landing columns, in names or order, stops the stream before any of it is stored.
+order then give src_file and ingest_seq. CSV columns may come in any order, and optional
+ones may be missing; a file without a required column stops the stream before any of its
+micro-batch is stored.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from contentpulse.operators import cleansing, facts
 from contentpulse.plans.warehouse import REPLACED, STORED_FACTS, Warehouse, current_dimensions
+from contentpulse.sources.csv_files import read_csv_drop
+from contentpulse.sources.landing import REQUIRED_EVENT_COLUMNS
 
 EVENT_CELLS = (
     "event_id", "event_ts", "user_id", "content_id", "session_id", "event_type", "dwell_seconds",
@@ -32,15 +37,16 @@ LANDING_EVENT_SCHEMA = StructType(
     [StructField("ingest_seq", LongType()), StructField("src_file", StringType())]
     + [StructField(c, StringType()) for c in EVENT_CELLS]
 )
+LISTED_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 QUARANTINE_SCHEMA = "ingest_seq bigint, src_file string, event_id string, reason string"
-CSV_EVENT_SCHEMA = StructType([StructField(c, StringType()) for c in EVENT_CELLS])
 
 
-def with_landing_position(batch: DataFrame) -> DataFrame:
-    """src_file from the file path and ingest_seq in line order (files are read whole)."""
-    return batch.withColumn("src_file", F.input_file_name()).withColumn(
-        "ingest_seq", F.monotonically_increasing_id()
-    )
+def csv_rows(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """The landing rows of a micro-batch of CSV files; the batch lists the files, and many tasks read each."""
+    paths = [re.sub(r"([\[\]{}*?\\])", r"\\\1", r["path"]) for r in batch.select("path").collect()]
+    rows = read_csv_drop(spark, paths, REQUIRED_EVENT_COLUMNS)
+    missing = {c: F.lit(None).cast("string") for c in EVENT_CELLS if c not in rows.columns}
+    return rows.withColumns(missing).select(*LANDING_EVENT_SCHEMA.names)
 
 
 def load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
@@ -81,21 +87,18 @@ def run_event_file_stream(
 ) -> None:
     """Consume every landing file available under `source` (folder or glob), then stop."""
     if fmt == "csv":
-        reader = (
-            spark.readStream.schema(CSV_EVENT_SCHEMA).option("header", True).option("escape", '"')
-            .option("enforceSchema", False).option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).format("csv")
-        )
+        reader = spark.readStream.schema(LISTED_FILE_SCHEMA).format("binaryFile")
     else:
         reader = spark.readStream.schema(LANDING_EVENT_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(source)
+    if fmt == "csv":
+        # Only the paths pass through the stream; contents are not read here.
+        files = files.select("path")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if fmt == "csv":
-            batch = with_landing_position(batch)
-        load_batch(warehouse, batch, batch_id)
+        load_batch(warehouse, csv_rows(spark, batch) if fmt == "csv" else batch, batch_id)
 
     query = (
         files.writeStream.foreachBatch(on_batch)

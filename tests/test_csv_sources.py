@@ -8,6 +8,7 @@ import random
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from contentpulse.operators import cleansing
 from contentpulse.plans import warehouse
@@ -54,8 +55,16 @@ def test_csv_drop_requires_event_columns_and_contents(spark):
         read_raw_csv(spark, _drop({"users.csv": USERS, "events.csv": EVENTS}))
 
 
-def test_csv_file_stream_loads_each_file_once(spark):
-    users, contents, events = read_raw_csv(spark, _drop({"users.csv": USERS, "contents.csv": CONTENTS, "events.csv": EVENTS}))
+def test_cells_are_found_by_the_header_of_their_file(spark):
+    folder = _drop({"a.csv": "id,note,extra\n1,x,\"a, b\"\n2,y\n", "b.csv": "\ufeffnote,id\r\nz,3\r\n,4,surplus\r\n", "c.csv": "", "d.csv": "id\n"})
+    found = read_csv_drop(spark, folder).orderBy("ingest_seq").select("id", "note", "extra").collect()
+    assert [tuple(r) for r in found] == [("1", "x", "a, b"), ("2", "y", None), ("3", "z", None), ("4", None, None)]
+    with pytest.raises(MissingColumnsError):
+        read_csv_drop(spark, folder, ("id", "note"))
+
+
+def _loaded_dimensions(spark) -> warehouse.Warehouse:
+    users, contents, _ = read_raw_csv(spark, _drop({"users.csv": USERS, "contents.csv": CONTENTS, "events.csv": EVENTS}))
     wh = warehouse.Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     wh.merge_users(cleansing.clean_users(users))
     wh.merge_contents(cleansing.clean_contents(contents))
@@ -63,6 +72,26 @@ def test_csv_file_stream_loads_each_file_once(spark):
         [(1, "click", "exposure", None), (2, "like", "engagement", None), (3, "view_end", "consumption", None)],
         "event_type_sk smallint, event_type_code string, event_group string, description string",
     ).selectExpr("*", "TIMESTAMP_NTZ'2026-02-01 00:00:00' AS created_at"))
+    return wh
+
+
+def test_csv_file_stream_takes_columns_in_any_order(spark):
+    wh, landing = _loaded_dimensions(spark), tempfile.mkdtemp(prefix="landing-")
+    header = "user_id,content_id,event_type,event_id,event_ts,session_id"
+    with open(os.path.join(landing, "log [1].csv"), "w", encoding="utf-8") as fh:
+        fh.write(header + "\n1,7,like,0000000000000000000000000000000a,2026-03-02 10:00:00,s-9\n")
+    run_event_file_stream(spark, f"{landing}/*.csv", wh, os.path.join(wh.root, "_stream"), fmt="csv")
+    stored = wh.fact_table().collect()
+    assert [(r["user_id"], r["event_type"], r["session_id"], r["dwell_seconds"], r["metadata"]) for r in stored] == [(1, "like", "s-9", 0, "{}")]
+    with open(os.path.join(landing, "short.csv"), "w", encoding="utf-8") as fh:
+        fh.write("user_id,content_id\n2,7\n")
+    with pytest.raises(StreamingQueryException, match="lacks required columns"):
+        run_event_file_stream(spark, f"{landing}/*.csv", wh, os.path.join(wh.root, "_stream"), fmt="csv")
+    assert wh.fact_table().count() == 1
+
+
+def test_csv_file_stream_loads_each_file_once(spark):
+    wh = _loaded_dimensions(spark)
     landing = tempfile.mkdtemp(prefix="landing-")
     os.makedirs(os.path.join(landing, "dt=2026-03-01"))
     with open(os.path.join(landing, "dt=2026-03-01", "part-000.csv"), "w", encoding="utf-8") as fh:
