@@ -13,7 +13,7 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 
@@ -34,32 +34,39 @@ def core(word: str) -> str:
     return word[places[0]:places[-1] + 1] if places else ""
 
 
-def features(word: str, lexicon: dict[str, int]) -> list[int]:
-    """Rows of the weights that belong to a word; row 0 stays empty."""
+def features(word: str, lexicon: dict[str, int]) -> list[bytes]:
+    """Names of a word's features."""
     if not word:
         return []
     size = len(word)
-    names = [f"={word}", f"?{lexicon.get(word, -1)}"]
-    names += [f"<{word[:k]}" for k in range(1, min(size, 5) + 1)]
-    names += [f">{word[-k:]}" for k in range(1, min(size, 4) + 1)]
-    return [1 + zlib.crc32(name.encode("utf-8", "surrogatepass")) % (WEIGHT_ROWS - 1)
-            for name in chain(names, (word[k:k + 3] for k in range(size - 2)))]
+    text = word.encode("utf-8", "surrogatepass")
+    # Where characters begin; in plain ASCII that is at every byte.
+    at = range(size + 1) if len(text) == size else [0, *accumulate(len(c.encode("utf-8", "surrogatepass")) for c in word)]
+    return [b"=" + text, b"?%d" % lexicon.get(word, -1),
+            *[b"<" + text[:at[k]] for k in range(1, min(size, 5) + 1)],
+            *[b">" + text[at[size - k]:] for k in range(1, min(size, 4) + 1)],
+            *[text[i:j] for i, j in zip(at, at[3:])]]
 
 
 def feature_rows(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Features in lines of FEATURES, as many lines as a word needs, and the first line of each word."""
+    """Rows of the weights that belong to each word, and the first line of each word.
+
+    They come in lines of FEATURES, as many lines as a word needs. Row 0 fills lines up.
+    """
     found = [features(word, lexicon) for word in words]
-    lines = np.array([max(1, -(-len(own) // FEATURES)) for own in found], np.int64)
+    sizes = np.array([len(own) for own in found], np.int64)
+    lines = np.maximum(1, -(-sizes // FEATURES))
     first = np.cumsum(lines) - lines
+    hashes = np.fromiter(map(zlib.crc32, chain.from_iterable(found)), np.int64, int(sizes.sum()))
     rows = np.zeros((int(lines.sum()), FEATURES), np.int32)
-    flat = rows.reshape(-1)
-    for at, own in zip((first * FEATURES).tolist(), found):
-        flat[at:at + len(own)] = own
+    places = np.arange(len(hashes)) + np.repeat(first * FEATURES - (np.cumsum(sizes) - sizes), sizes)
+    rows.reshape(-1)[places] = 1 + hashes % (WEIGHT_ROWS - 1)
     return rows, first
 
 
-def forward_backward(scores: np.ndarray, inside: np.ndarray, start: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Label probabilities [place, sequence, label], and expected transitions summed over all places.
+def forward_backward(scores: np.ndarray, inside: np.ndarray, start: np.ndarray, moves: np.ndarray,
+                     count_moves: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Label probabilities [place, sequence, label], and expected transitions summed over all places if they are to be counted.
 
     inside marks the places that hold a word; they come first in each sequence.
     """
@@ -78,10 +85,11 @@ def forward_backward(scores: np.ndarray, inside: np.ndarray, start: np.ndarray,
     result[-1] = ahead[-1]
     for t in range(places - 2, -1, -1):
         following = factors[t + 1] * behind
-        whole = np.einsum("ni,ij,nj->n", ahead[t], step, following)
-        valid = inside[t + 1]
-        expected += step * ((ahead[t] * (valid / whole)[:, None]).T @ following)
         behind = following @ step.T
+        valid = inside[t + 1]
+        if count_moves:
+            whole = (ahead[t] * behind).sum(axis=1)
+            expected += step * ((ahead[t] * (valid / whole)[:, None]).T @ following)
         behind = np.where(valid[:, None], behind / behind.sum(axis=1, keepdims=True), 1)
         now = ahead[t] * behind
         result[t] = now / now.sum(axis=1, keepdims=True)
@@ -218,6 +226,6 @@ class Reader:
             inside = places < lengths[group]
             at = np.where(inside, starts[group] + places, 0)
             scores = self.scores[every[at]]
-            chances, _ = forward_backward(scores, inside, self.tagger.start, self.tagger.moves)
+            chances, _ = forward_backward(scores, inside, self.tagger.start, self.tagger.moves, count_moves=False)
             result[at[inside]] = chances[inside]
         return result
