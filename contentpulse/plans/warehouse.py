@@ -178,6 +178,24 @@ class Warehouse:
 
         Only their dates are written, and they replace the old ones all at once.
         """
+
+    def stage_loads(self, resolved: DataFrame, load_id: Column) -> dict[str, dict[str, list[str]]]:
+        """Write the new facts of several loads in one pass; what to publish for each load, by load id.
+
+        `load_id` names the load of each row; the ids must be new ones. An event that several files hold belongs to the
+        earliest of them, so the loads store what they would store one after another in the order of their files. Nobody
+        sees the facts of a load, nor are their ids taken, before the load is published.
+        """
+        tables, ledger = self.tables.current(), self.id_ledger()
+        unseen = ledger.unseen(resolved, tables[FACT_IDS]) if tables.get(FACT_IDS) else resolved
+        new = keep_first(unseen.withColumn("_file_date", landing_date("src_file")), ["event_id"], ["_file_date", "src_file", "ingest_seq"])
+        run = F.concat("load_id", F.lit(f".{new_load_id()}"))
+        rows = new.select(*facts.FACT_COLUMNS, "src_file", "ingest_seq", load_id.alias("load_id"),
+                          F.trunc("event_date", "month").alias("event_month")).withColumn("run", run)
+        folders = self.tables.write_runs(FACTS, rows, "event_month", ("event_date", "content_id"))
+        ledger.add(self.tables.read_folders(FACTS, [f for own in folders.values() for f in own], STORED_FACTS), run)
+        buckets = {} if "id_buckets" in tables else {"id_buckets": [str(ledger.buckets)]}
+        return {label_of(f"run={name}"): {FACTS: own, FACT_IDS: [name], **buckets} for name, own in folders.items()}
         fresh = recomputed.checkpoint(eager=True)
         # One date per day that was recomputed: a list as long as the calendar.
         dates = [r[0] for r in fresh.select("stat_date").distinct().collect()]
@@ -262,18 +280,14 @@ def load_event_files(warehouse: Warehouse, raw_events: DataFrame, load_id: str |
 
 
 def load_each_file(warehouse: Warehouse, raw_events: DataFrame) -> None:
-    """Load landing files one after another, in the order of their dates, each as a load of its own.
+    """Load landing files in the order of their dates, each as a load of its own with data files of its own.
 
-    All files are cleansed and resolved together first and stored by file, so each load reads only its own rows.
+    The facts of all files are written in one pass, and the loads are published together.
     """
-    resolved = resolved_by_file(raw_events, *current_dimensions(warehouse))
-    path = f"{warehouse.root}/landing_log/{new_load_id()}"
-    rebalanced(resolved, "src_file").write.partitionBy("src_file").parquet(path)
-    landed = warehouse.spark.read.schema(resolved.schema).parquet(path)
-    # One entry per landing file.
-    files = landed.select("src_file").distinct().select("src_file", landing_date("src_file").alias("d")).collect()
-    for row in sorted(files, key=lambda r: (r["d"], r["src_file"])):
-        warehouse.append_facts(landed.where(F.col("src_file") == row["src_file"]), new_load_id())
+    resolved = resolved_by_file(raw_events.where("src_file IS NOT NULL"), *current_dimensions(warehouse))
+    loads = warehouse.stage_loads(resolved, F.concat(F.lit(f"{new_load_id()}-"), F.md5("src_file")))
+    added = {table: [f for load in loads.values() for f in load[table]] for table in (FACTS, FACT_IDS)}
+    warehouse.tables.publish({**next(iter(loads.values()), {}), **added})
 
 
 def daily_cycle(warehouse: Warehouse, raw_events: DataFrame, day: dt.date,

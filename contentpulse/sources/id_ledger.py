@@ -33,10 +33,10 @@ class IdLedger:
                 self.spark.catalog.recoverPartitions(self.name)
         return self.name
 
-    def add(self, rows: DataFrame, run: str) -> None:
-        """Write ids under the name of a run; they count once the run is published."""
-        dealt = rows.select(*LEDGER_COLUMNS).repartition(self.buckets, "event_id")
-        dealt.withColumn("run", F.lit(run)).write.insertInto(self._registered())
+    def add(self, rows: DataFrame, run: str | Column) -> None:
+        """Write ids under the name of a run, or of each row's run; they count once the run is published."""
+        named = rows.select(*LEDGER_COLUMNS, (F.lit(run) if isinstance(run, str) else run).alias("run"))
+        named.repartition(self.buckets, "event_id").write.insertInto(self._registered())
 
     def ids(self, runs: list[str]) -> DataFrame:
         return self.spark.table(self._registered()).where(F.col("run").isin(runs)).select(*LEDGER_COLUMNS)

@@ -71,6 +71,19 @@ class PublishedTables:
         dealt.sortWithinPartitions(partition, *order).write.partitionBy(partition).parquet(path)
         return [f"{run}/{name}" for name in self._names(path) if name.startswith(f"{partition}=")]
 
+    def write_runs(self, table: str, rows: DataFrame, partition: str, order: tuple[str, ...] = ()) -> dict[str, list[str]]:
+        """Write the rows of several runs in one pass; the folders to publish by run, as the column `run` names it.
+
+        The names of the runs must be new ones.
+        """
+        path = f"{self.root}/{table}"
+        before = set(self._names(path))
+        dealt = rebalanced(rows, "run", partition).sortWithinPartitions("run", partition, *order)
+        dealt.write.mode("append").partitionBy("run", partition).parquet(path)
+        runs = [n for n in self._names(path) if n.startswith("run=") and n not in before]
+        return {run.removeprefix("run="): [f"{run}/{name}" for name in self._names(f"{path}/{run}") if name.startswith(f"{partition}=")]
+                for run in runs}
+
     def publish(self, added: dict[str, list[str]], removed: dict[str, list[str]] | None = None) -> None:
         """Add folders to tables and take others out, all at once."""
         tables = self.current()

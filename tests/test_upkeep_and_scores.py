@@ -11,6 +11,7 @@ from contentpulse.functions.jsonfix import with_repaired_json
 from contentpulse.functions.measures import rate_or_zero
 from contentpulse.operators import cleansing
 from contentpulse.plans import churn, journeys, marts, quality, report, segments, upkeep, warehouse
+from contentpulse.sources.id_ledger import IdLedger
 from contentpulse.sources.published import PublishedTables
 from contentpulse.streaming import file_load, live
 from contentpulse.streaming.intake import API_EVENTS_SCHEMA, classify_bodies
@@ -55,6 +56,36 @@ def test_new_facts_are_compared_without_moving_stored_ids(spark, store):
     assert plan.index("Exchange") < plan.index("Bucketed: true") and "stored_ids" not in plan[plan.index("Exchange"):plan.index("Range")]
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The plans of all facts that are written, and the rows that are added to the ledger of ids."""
+    found = {"facts": [], "ids": []}
+    write, add = PublishedTables.write, IdLedger.add
+
+    def noted_write(self, table, rows, *rest, **named):
+        if table == warehouse.FACTS:
+            found["facts"].append((rows._jdf.queryExecution().executedPlan().toString(), named.get("arranged") or len(rest) > 3 and rest[3]))
+        return write(self, table, rows, *rest, **named)
+
+    def noted_add(self, rows, run):
+        found["ids"].append(rows)
+        return add(self, rows, run)
+
+    monkeypatch.setattr(PublishedTables, "write", noted_write)
+    monkeypatch.setattr(IdLedger, "add", noted_add)
+    return found
+
+
+def test_many_files_are_loaded_in_one_pass(spark, store, written):
+    rows = [landed(k, "a" if k == 4 else f"e{k}", 2 + k, month=2 + k % 2) for k in range(5)] + [landed(9, "a", 9)]
+    warehouse.load_each_file(store, spark.createDataFrame(rows, LANDED))
+    loads = {r["load_id"]: r["ingest_seq"] for r in store.facts().collect()}
+    assert sorted(loads.values()) == [0, 1, 2, 3, 4] and len(written["ids"]) == 1
+    assert store.facts_of_load(next(iter(loads))).count() == 1
+    warehouse.load_each_file(store, spark.createDataFrame([*rows, landed(10, "new", 10)], LANDED))
+    assert sorted(r["ingest_seq"] for r in store.facts().collect()) == [0, 1, 2, 3, 4, 10]
+
+
 def test_a_change_that_is_not_published_is_not_seen(spark, tmp_path):
     tables = PublishedTables(spark, str(tmp_path / "t"))
     schema = "v int, day date"
