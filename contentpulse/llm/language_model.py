@@ -10,8 +10,8 @@ that all chances add up to 1.
 Words are counted over all texts to learn from. Frequent words are known to every task;
 the others are looked up through a join, so a vocabulary of any size is counted in full.
 The network is trained by noise-contrastive estimation in rounds: each task trains on its
-own texts, from the weighted mean of what all tasks had after the round before.
-TRAINED_SHARE of the texts take part in the training of the network.
+own texts, from the weighted mean of what all tasks had after the round before. Every text to
+learn from takes part in one of the rounds.
 
 Null and empty texts consist of the end token. Repeated rows are scored each. Without any
 text to learn from, every word is a new one. Other columns are passed by.
@@ -48,9 +48,8 @@ CONTEXT = 6
 WIDTH = 12
 NOISE = 64
 BATCH = 512
-# Step size of each training round; a round reads an equal part of TRAINED_SHARE of the texts.
+# Step size of each training round; the rounds share all texts among them.
 ROUNDS = (0.01, 0.01, 0.005, 0.002)
-TRAINED_SHARE = 0.5
 SCORED_TOGETHER = 2048
 READ_TOGETHER = 500_000
 
@@ -253,16 +252,15 @@ def sequences(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[
 
 
 def train(codes: DataFrame, known: Vocabulary) -> Network:
-    """The network after all rounds over a table of `row` and `codes`."""
+    """The network after all rounds over a table of `row` and `codes`; each row is read in one of them."""
     symbols, network = known.symbols(), Network(known.symbol_chances())
-    parts = round(len(ROUNDS) / TRAINED_SHARE)
     for number, rate in enumerate(ROUNDS):
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen = network.train(((symbols[own], contexts(symbols[own], sizes, len(network.chances)))
                                   for _, own, sizes in sequences(batches, 0)), rate)
             yield vector_row(np.append(network.flat(), 1) * seen)
 
-        texts = codes.where(F.pmod(F.xxhash64("row"), F.lit(parts)) == number).select("codes")
+        texts = codes.where(F.pmod(F.xxhash64("row"), F.lit(len(ROUNDS))) == number).select("codes")
         summed = total(texts.mapInArrow(learn, VECTOR), len(network.flat()) + 1)
         if summed[-1]:
             network.take(summed[:-1] / summed[-1])

@@ -133,6 +133,14 @@ def test_language_model_counts_exactly_and_learns(spark, monkeypatch):
     assert sum(r["score"] for r in held_out) > 0.8 * sum(r["base_score"] for r in held_out)
 
 
+def test_language_model_trains_on_every_text(spark, monkeypatch):
+    seen, total = [], language_model.total
+    monkeypatch.setattr(language_model, "total", lambda vectors, size: seen.append(total(vectors, size)) or seen[-1])
+    docs = spark.createDataFrame([(k, "one two three") for k in range(80)], "doc_id bigint, text string")
+    language_model.score_texts(spark, docs, F.col("doc_id") < 60)
+    assert sum(sums[-1] for sums in seen) == 60 * 4
+
+
 def test_chances_of_all_next_words_add_up_to_one(spark, monkeypatch):
     monkeypatch.setattr(language_model, "OWN_SYMBOLS", 2)
     texts = spark.createDataFrame([("one two three",), ("two three four four",), ("five",)], "text string")
