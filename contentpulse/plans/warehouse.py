@@ -8,7 +8,7 @@ Layout under one root folder:
     fact_ids/run=LOAD/                                     the ids of all facts, in buckets
     <mart>/run=BUILD/stat_date=YYYY-MM-DD/                 content-day marts
     _manifests/                                            which of these folders count
-    landing_log/landing_date=YYYY-MM-DD/                   the log of a daily run, by date of its files
+    landing_log/landing_date=YYYY-MM-DD/                   what the files of a daily run touch, by date of the files
 
 Facts, ids and marts are published tables: a load or a refresh shows all of its changes at
 once, and one that stops early shows none. Loads are idempotent: a fact whose event_id is
@@ -198,10 +198,10 @@ class Warehouse:
         return {label_of(f"run={name}"): {FACTS: own, FACT_IDS: [name], **buckets} for name, own in folders.items()}
         fresh = recomputed.checkpoint(eager=True)
         # One date per day that was recomputed: a list as long as the calendar.
-        dates = [r[0] for r in fresh.select("stat_date").distinct().collect()]
-        schema = marts.stored_schema(recomputed)
-        stored = self.tables.read(mart, schema)
-        merged = marts.upsert_mart(None if stored is None else stored.where(F.col("stat_date").isin(dates)), fresh, now, keys)
+        dates = {f"stat_date={r[0]}" for r in fresh.select("stat_date").distinct().collect()}
+        schema, stored = marts.stored_schema(recomputed), self.tables.current().get(mart)
+        same_days = None if stored is None else self.tables.read_folders(mart, [f for f in stored if partition_of(f) in dates], schema)
+        merged = marts.upsert_mart(same_days, fresh, now, keys)
         self.tables.replace_partitions(mart, self.tables.write(mart, merged, "stat_date"))
         return self.tables.read(mart, schema)
 
@@ -301,13 +301,27 @@ def daily_cycle(warehouse: Warehouse, raw_events: DataFrame, day: dt.date,
     """
     day_files = raw_events.where(path_date("src_file", "dt") == F.lit(day))
     resolved = resolved_by_file(day_files, *(dims or current_dimensions(warehouse))).checkpoint(eager=True)
-    counts = warehouse.append_facts(resolved, f"daily-{day.isoformat()}-{new_load_id()}", day_files)
-    touched = resolved.select("event_date", "content_id").distinct()
-    months = [r[0] for r in touched.select(F.trunc("event_date", "month")).distinct().collect()]
-    stored = warehouse.facts().where(F.col("event_month").isin(months))
+    counts = warehouse.append_facts(resolved, daily_load_id(day), day_files)
+    refresh_touched(warehouse, resolved.select("event_date", "content_id").distinct(), day)
+    return counts
+
+
+def daily_load_id(day: dt.date) -> str:
+    return f"daily-{day.isoformat()}-{new_load_id()}"
+
+
+def refresh_touched(warehouse: Warehouse, touched: DataFrame, day: dt.date) -> None:
+    """Compute the mart rows (event_date, content_id) that the day's files touched again from all stored facts.
+
+    Only facts of these dates are read; they lie together in the files of their month.
+    """
+    # One date per day with events in the files: a list as long as the calendar.
+    dates = [r[0] for r in touched.select("event_date").distinct().collect()]
+    months = {f"event_month={d.replace(day=1)}" for d in dates}
+    folders = [f for f in warehouse.tables.current().get(FACTS, []) if partition_of(f) in months]
+    stored = warehouse.tables.read_folders(FACTS, folders, STORED_FACTS).where(F.col("event_date").isin(dates))
     affected = stored.join(touched, ["event_date", "content_id"], "left_semi").select(*facts.FACT_COLUMNS)
     warehouse.upsert_mart(marts.mart_content_daily(affected), dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
-    return counts
 
 
 def landing_dates(raw_events: DataFrame) -> list[dt.date]:
@@ -317,7 +331,7 @@ def landing_dates(raw_events: DataFrame) -> list[dt.date]:
 
 
 def log_by_landing_date(warehouse: Warehouse, raw_events: DataFrame) -> DataFrame:
-    """The raw log stored once, partitioned by the date in the file paths."""
+    """Rows of the log stored once, partitioned by the date in their file paths."""
     path = f"{warehouse.root}/landing_log/{new_load_id()}"
     dated = raw_events.withColumn("landing_date", path_date("src_file", "dt"))
     rebalanced(dated, "landing_date").write.partitionBy("landing_date").parquet(path)
@@ -327,15 +341,23 @@ def log_by_landing_date(warehouse: Warehouse, raw_events: DataFrame) -> DataFram
 def daily_incremental_run(warehouse: Warehouse, raw_events: DataFrame) -> DataFrame:
     """Run the daily cycle for every landing date in order; returns the mart after the last run.
 
-    The log is first stored by landing date, so that each run reads its own files
-    only. Files without a date in their path belong to no day; their rows are
-    counted in a warning.
+    All files are cleansed and resolved together, and the facts of all days written in one pass. Each
+    day's run then publishes its own facts and refreshes the mart rows that its files touched, from the
+    facts published so far. Files without a date in their path belong to no day; their rows are counted
+    in a warning.
     """
-    dims = current_dimensions(warehouse)
-    landed = log_by_landing_date(warehouse, raw_events)
-    for day in landing_dates(raw_events):
-        daily_cycle(warehouse, landed.where(F.col("landing_date") == F.lit(day)), day, dims)
-    undated = landed.where(F.col("landing_date").isNull()).count()
+    dated = raw_events.where(path_date("src_file", "dt").isNotNull())
+    resolved = resolved_by_file(dated, *current_dimensions(warehouse)).checkpoint(eager=True)
+    touched = log_by_landing_date(warehouse, resolved.select("src_file", "event_date", "content_id").distinct())
+    days = {day: daily_load_id(day) for day in landing_dates(raw_events)}
+    # One load id per day.
+    names = warehouse.spark.createDataFrame(list(days.items()), "landing_date date, _load string")
+    named = resolved.withColumn("landing_date", path_date("src_file", "dt")).join(F.broadcast(names), "landing_date")
+    loads = warehouse.stage_loads(named, F.col("_load"))
+    for day, load_id in days.items():
+        warehouse.tables.publish(loads.get(load_id, {}))
+        refresh_touched(warehouse, touched.where(F.col("landing_date") == F.lit(day)).select("event_date", "content_id").distinct(), day)
+    undated = raw_events.where(path_date("src_file", "dt").isNull()).count()
     if undated:
         log.warning("%d rows are in files without a landing date and were not loaded", undated)
     return warehouse.mart().select(*marts.MART_COLUMNS, "created_at")

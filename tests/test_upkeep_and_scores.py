@@ -86,6 +86,17 @@ def test_many_files_are_loaded_in_one_pass(spark, store, written):
     assert sorted(r["ingest_seq"] for r in store.facts().collect()) == [0, 1, 2, 3, 4, 10]
 
 
+def test_daily_runs_write_all_facts_in_one_pass(spark, store, written):
+    # The second file brings a late event of the first day, and the third one repeats an event.
+    rows = [landed(1, "a", 2), landed(2, "b", 3), (3, *landed(3, "c", 2)[1:]), landed(4, "b", 4), landed(5, "d", 4, content=8)]
+    rows[2] = (3, rows[1][1], *rows[2][2:])
+    for _ in range(2):
+        mart = warehouse.daily_incremental_run(store, spark.createDataFrame(rows, LANDED))
+        assert [(r["stat_date"].day, r["content_id"], r["clicks"], r["created_at"].day) for r in mart.orderBy("stat_date").collect()] == [
+            (2, 7, 2, 3), (3, 7, 1, 4), (4, 8, 1, 5)]
+    assert len(written["ids"]) == 2 and store.facts().count() == 4
+
+
 def test_a_change_that_is_not_published_is_not_seen(spark, tmp_path):
     tables = PublishedTables(spark, str(tmp_path / "t"))
     schema = "v int, day date"
