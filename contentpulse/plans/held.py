@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from contentpulse.functions.text import path_date
 from contentpulse.operators import cleansing, facts
+from contentpulse.operators.dedup import keep_first
 from contentpulse.plans.warehouse import Warehouse, current_dimensions
 
 log = logging.getLogger(__name__)
@@ -32,13 +33,13 @@ def file_date(key: str) -> Column:
 def load_period(warehouse: Warehouse, landed: DataFrame, start: dt.date) -> None:
     """Store what the dimensions know of the held and the landed events, and hold the rest."""
     held = warehouse.held_events.read()
-    due = landed if held is None else held.unionByName(landed.join(held.select("event_id"), "event_id", "left_anti"))
+    due = landed if held is None else held.unionByName(landed)
     users, contents, types = current_dimensions(warehouse)
-    resolved = facts.resolve_event_keys(due, users, contents, types, carry=("src_file", "ingest_seq")).checkpoint(eager=True)
-    warehouse.append_facts(resolved, start.isoformat())
-    looked_up = due.join(users.select("user_id", F.lit(True).alias("_u")), "user_id", "left").join(
-        contents.select("content_id", F.lit(True).alias("_c")), "content_id", "left")
-    waiting = warehouse.held_events.write(looked_up.where(F.col("_u").isNull() | F.col("_c").isNull()).select(*landed.columns))
+    looked_up = facts.look_up_keys(due, users, contents).checkpoint(eager=True)
+    warehouse.append_facts(facts.resolve_event_types(looked_up, types, carry=("src_file", "ingest_seq")), start.isoformat())
+    unknown = looked_up.where("user_sk IS NULL OR content_sk IS NULL").select(*landed.columns)
+    # In a repeated load, events land that are held already.
+    waiting = warehouse.held_events.write(keep_first(unknown, ["event_id"], ["src_file", "ingest_seq"]))
     log.info("extracts of %s: %d events still held", start, waiting.count())
 
 

@@ -117,7 +117,7 @@ class Warehouse:
         return IdLedger(self.spark, f"{self.root}/{FACT_IDS}", int(buckets))
 
     def append_facts(self, resolved: DataFrame, load_id: str, files: DataFrame | None = None,
-                     earliest_file_wins: bool = False) -> DataFrame:
+                     earliest_file_wins: bool = False, one_per_id: bool = False) -> DataFrame:
         """Store resolved rows whose event_id is not stored yet; return counts per src_file.
 
         `files` lists the src_file of every input file; a file without a
@@ -130,17 +130,22 @@ class Warehouse:
         after another. Ids are checked against all months, since a replayed event may carry
         a timestamp in another month. With earliest_file_wins, a fact stored from a later file is
         replaced, so that the result does not depend on the order in which files arrive.
+        With one_per_id, no two rows of the batch share an event_id, and none are compared.
         """
         tables, ledger = self.tables.current(), self.id_ledger()
-        dated = resolved.withColumn("_file_date", landing_date("src_file"))
-        winners, replaced = keep_first(dated, ["event_id"], ["_file_date", "src_file", "ingest_seq"]), None
+        winners, replaced = resolved.withColumn("_file_date", landing_date("src_file")), None
+        # First the ledger: its ids stay where they are only if the rows are not dealt by event_id yet.
+        if tables.get(FACT_IDS) and earliest_file_wins:
+            winners = ledger.compared(winners, tables[FACT_IDS], landing_date)
+        elif tables.get(FACT_IDS):
+            winners = ledger.unseen(winners, tables[FACT_IDS])
+        if not one_per_id:
+            winners = keep_first(winners, ["event_id"], ["_file_date", "src_file", "ingest_seq"])
         if tables.get(FACT_IDS) and earliest_file_wins:
             before = F.col("_stored")
             earlier = (F.col("_file_date") < before["d"]) | ((F.col("_file_date") == before["d"]) & (F.col("src_file") < before["f"]))
-            winners = ledger.compared(winners, tables[FACT_IDS], landing_date).where(before.isNull() | earlier).checkpoint(eager=True)
+            winners = winners.where(before.isNull() | earlier).checkpoint(eager=True)
             replaced = winners.where(before.isNotNull()).select("event_id", before["m"].alias("event_month"))
-        elif tables.get(FACT_IDS):
-            winners = ledger.unseen(winners, tables[FACT_IDS])
         new = winners.select(*facts.FACT_COLUMNS, "src_file", "ingest_seq", F.lit(load_id).alias("load_id"),
                              F.trunc("event_date", "month").alias("event_month"))
         folders = self.tables.write(FACTS, new, "event_month", load_id, order=("event_date", "content_id"))

@@ -97,6 +97,13 @@ def test_daily_runs_write_all_facts_in_one_pass(spark, store, written):
     assert len(written["ids"]) == 2 and store.facts().count() == 4
 
 
+def test_a_later_load_moves_no_stored_ids(spark, store, written):
+    for day in (2, 3):
+        warehouse.load_event_files(store, spark.createDataFrame([landed(day, f"e{day}", day)], LANDED))
+    plan, _ = written["facts"][1]
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+
+
 def test_a_change_that_is_not_published_is_not_seen(spark, tmp_path):
     tables = PublishedTables(spark, str(tmp_path / "t"))
     schema = "v int, day date"
