@@ -74,7 +74,8 @@ def erase_users(warehouse: Warehouse, user_ids: Iterable[int], erased_at: dt.dat
     tables stay on disk until they are deleted.
     """
     spark, tables = warehouse.spark, warehouse.tables
-    users = spark.createDataFrame([(int(u),) for u in set(user_ids)], "user_id bigint")
+    # The ids come from the caller's memory, so every task can hold them, and no table is shuffled to find them.
+    users = F.broadcast(spark.createDataFrame([(int(u),) for u in set(user_ids)], "user_id bigint"))
     tables.publish({ERASED_USERS: tables.write(ERASED_USERS, users.withColumn("erased_at", F.lit(erased_at).cast("timestamp_ntz")))})
     removed = {name: without_users(getattr(warehouse, name), users) for name in ("dim_users", "held_events", "orphan_events")}
     mart = warehouse.keyed_mart()
@@ -87,7 +88,7 @@ def erase_users(warehouse: Warehouse, user_ids: Iterable[int], erased_at: dt.dat
         tables.publish({REPLACED: left}, {REPLACED: tables.current()[REPLACED]})
     if not removed[FACTS]:
         return mart
-    folders, old, _ = warehouse.facts_without(gone)
+    folders, old, _ = warehouse.facts_without(gone, users, arranged=True)
     touched = gone.select(F.col("event_date").alias("stat_date"), "content_sk").distinct()
     dates = {f"stat_date={r[0]}" for r in touched.select("stat_date").distinct().collect()}
     remaining = tables.read_folders(FACTS, folders, STORED_FACTS).withColumnRenamed("event_date", "stat_date").join(

@@ -153,7 +153,7 @@ class Warehouse:
         ledger.add(self.tables.read_folders(FACTS, folders, STORED_FACTS), run)
         added, removed = {FACTS: folders, FACT_IDS: [run]}, {}
         if replaced is not None and not replaced.isEmpty():
-            kept, old, gone = self.facts_without(replaced)
+            kept, old, gone = self.facts_without(replaced, replaced.select("event_id").distinct())
             added, removed = {**added, FACTS: folders + kept, REPLACED: self.tables.write(REPLACED, gone)}, {FACTS: old}
         if "id_buckets" not in tables:
             added["id_buckets"] = [str(ledger.buckets)]
@@ -165,24 +165,18 @@ class Warehouse:
             "src_file", F.coalesce("attempted", F.lit(0)).cast("long").alias("attempted"), F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted")
         )
 
-    def facts_without(self, gone: DataFrame) -> tuple[list[str], list[str], DataFrame]:
-        """Writes the months of some facts (event_id, event_month) anew without them.
+    def facts_without(self, gone: DataFrame, keys: DataFrame, arranged: bool = False) -> tuple[list[str], list[str], DataFrame]:
+        """Writes the months of some facts (event_month) anew without them; `keys` has one column that tells them from all others.
 
-        Returns the new folders, those that they replace, and the facts that are left out. Their
+        With `arranged`, the files that are read decide how the rows are dealt to new ones, and no row moves. Returns the new folders, those that they replace, and the facts that are left out. Their
         ids stay in the ledger.
         """
         months = {f"event_month={r[0]}" for r in gone.select("event_month").distinct().collect()}
         old = [f for f in self.tables.current().get(FACTS, []) if partition_of(f) in months]
-        rows, ids = self.tables.read_folders(FACTS, old, STORED_FACTS), gone.select("event_id").distinct()
-        kept = self.tables.write(FACTS, rows.join(ids, "event_id", "left_anti"), "event_month", COMPACTED, order=("event_date", "content_id"))
-        return kept, old, rows.join(ids, "event_id", "left_semi")
-
-    # ---- marts ------------------------------------------------------------------
-    def upsert(self, mart: str, recomputed: DataFrame, now: dt.datetime, keys: tuple[str, ...] = ("stat_date", "content_id")) -> DataFrame:
-        """Put recomputed content-day rows into a mart, and return the stored mart.
-
-        Only their dates are written, and they replace the old ones all at once.
-        """
+        rows = self.tables.read_folders(FACTS, old, STORED_FACTS)
+        others = rows.join(keys, keys.columns, "left_anti").select(rows.columns)
+        kept = self.tables.write(FACTS, others, "event_month", COMPACTED, ("event_date", "content_id"), arranged)
+        return kept, old, rows.join(keys, keys.columns, "left_semi").select(rows.columns)
 
     def stage_loads(self, resolved: DataFrame, load_id: Column) -> dict[str, dict[str, list[str]]]:
         """Write the new facts of several loads in one pass; what to publish for each load, by load id.
@@ -259,7 +253,7 @@ def load_warehouse(
     warehouse.orphan_events.write(facts.orphan_events(events, users, contents))
     # The whole input is one batch of files: the first kept row per event id wins.
     resolved_with_origin = facts.resolve_event_keys(events_with_origin, users, contents, types, carry=origin).checkpoint(eager=True)
-    per_file = warehouse.append_facts(resolved_with_origin, new_load_id())
+    per_file = warehouse.append_facts(resolved_with_origin, new_load_id(), one_per_id=True)
     totals = per_file.agg(F.sum("attempted").alias("a"), F.sum("inserted").alias("i")).first()
     counts = [
         ("raw_users", user_rows.count()),

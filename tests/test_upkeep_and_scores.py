@@ -104,6 +104,16 @@ def test_a_later_load_moves_no_stored_ids(spark, store, written):
     assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
 
 
+def test_erasing_users_moves_no_facts(spark, store, written):
+    warehouse.load_event_files(store, spark.createDataFrame([landed(1, "a", 3, 1), landed(2, "b", 3, 2)], LANDED))
+    built = dt.datetime(2026, 4, 6)
+    store.upsert_keyed_mart(marts.mart_content_daily_dw(store.fact_table(), store.dim_event_types.read(), built), built)
+    upkeep.erase_users(store, [1], built)
+    plan, arranged = written["facts"][-1]
+    assert arranged and "hashpartitioning" not in plan and [r["event_id"] for r in store.facts().collect()] == [
+        r["event_id"] for r in store.facts().where("user_id = 2").collect()] != []
+
+
 def test_a_change_that_is_not_published_is_not_seen(spark, tmp_path):
     tables = PublishedTables(spark, str(tmp_path / "t"))
     schema = "v int, day date"
