@@ -148,7 +148,8 @@ class Warehouse:
             replaced = winners.where(before.isNotNull()).select("event_id", before["m"].alias("event_month"))
         new = winners.select(*facts.FACT_COLUMNS, "src_file", "ingest_seq", F.lit(load_id).alias("load_id"),
                              F.trunc("event_date", "month").alias("event_month"))
-        folders = self.tables.write(FACTS, new, "event_month", load_id, order=("event_date", "content_id"))
+        # Without a ledger to compare with, rows come in parts of suitable size; its buckets may hold few rows each.
+        folders = self.tables.write(FACTS, new, "event_month", load_id, ("event_date", "content_id"), arranged=not tables.get(FACT_IDS))
         run = f"{load_id}.{new_load_id()}"
         ledger.add(self.tables.read_folders(FACTS, folders, STORED_FACTS), run)
         added, removed = {FACTS: folders, FACT_IDS: [run]}, {}
@@ -195,6 +196,13 @@ class Warehouse:
         ledger.add(self.tables.read_folders(FACTS, [f for own in folders.values() for f in own], STORED_FACTS), run)
         buckets = {} if "id_buckets" in tables else {"id_buckets": [str(ledger.buckets)]}
         return {label_of(f"run={name}"): {FACTS: own, FACT_IDS: [name], **buckets} for name, own in folders.items()}
+
+    # ---- marts ------------------------------------------------------------------
+    def upsert(self, mart: str, recomputed: DataFrame, now: dt.datetime, keys: tuple[str, ...] = ("stat_date", "content_id")) -> DataFrame:
+        """Put recomputed content-day rows into a mart, and return the stored mart.
+
+        Only their dates are written, and they replace the old ones all at once.
+        """
         fresh = recomputed.checkpoint(eager=True)
         # One date per day that was recomputed: a list as long as the calendar.
         dates = {f"stat_date={r[0]}" for r in fresh.select("stat_date").distinct().collect()}

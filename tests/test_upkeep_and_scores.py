@@ -104,6 +104,12 @@ def test_a_later_load_moves_no_stored_ids(spark, store, written):
     assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
 
 
+def test_a_first_load_deals_its_rows_once(spark, store, written):
+    file_load.load_batch(store, spark.createDataFrame([landed(1, "a", 2), landed(2, "b", 3)], LANDED), 0)
+    (plan, arranged), = written["facts"]
+    assert arranged and plan.count("Exchange") == 1
+
+
 def test_erasing_users_moves_no_facts(spark, store, written):
     warehouse.load_event_files(store, spark.createDataFrame([landed(1, "a", 3, 1), landed(2, "b", 3, 2)], LANDED))
     built = dt.datetime(2026, 4, 6)
