@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from contentpulse.functions.text import default_if_missing
 from contentpulse.operators import cleansing, facts
 from contentpulse.plans.warehouse import REPLACED, STORED_FACTS, Warehouse, current_dimensions
 from contentpulse.sources.csv_files import read_csv_drop
@@ -53,17 +54,37 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Store the batch's new facts, then its counts per file and every row that was not stored."""
     dims = current_dimensions(warehouse)
     load_id = f"stream-{batch_id}"
-    # Parsed once; the kept rows, the refused rows and the list of files all come from here.
+    # Parsed once; the kept rows, the rows left out and the list of files all come from here.
     checked = cleansing.validate_events(batch).checkpoint(eager=True)
     per_file = cleansing.finish_events(cleansing.first_valid_events(checked, ("src_file",)), carry=("ingest_seq", "src_file"))
     resolved = facts.resolve_event_keys(per_file, *dims, carry=("src_file", "ingest_seq")).checkpoint(eager=True)
     counts = warehouse.append_facts(resolved, load_id, checked, earliest_file_wins=True)
     counts.write.mode("overwrite").parquet(f"{warehouse.root}/stream/loads/batch_id={batch_id}")
-    stored = warehouse.facts_of_load(load_id)
-    left_out = cleansing.refused_events(checked, ("src_file",)).unionByName(facts.unstored_events(per_file, *dims, stored))
+    left_out = left_out_rows(checked, warehouse.facts_of_load(load_id), dims)
     left_out.write.mode("overwrite").parquet(f"{quarantine_path(warehouse)}/batch_id={batch_id}")
 
 
+def left_out_rows(checked: DataFrame, stored: DataFrame, dims: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
+    """Every validated row that is not among the facts stored from its file, with the first reason that applies.
+
+    All rows are compared once with the stored facts, by file and id. Few are left after that, and
+    only those are compared with each other and with the dimensions.
+    """
+    event_type = default_if_missing("_raw_event_type", cleansing.EVENT_DEFAULTS["event_type"]).alias("event_type")
+    # Rows without an id have a key of their own, so that they do not meet in one task.
+    key = F.coalesce("event_id", F.concat(F.lit("#"), F.col("ingest_seq").cast("string")))
+    rows = checked.select("ingest_seq", "src_file", "event_id", "user_id", "content_id", event_type, "reason", key.alias("_key"))
+    taken = stored.select("src_file", F.col("event_id").alias("_key"), F.col("ingest_seq").alias("_taken"))
+    compared = rows.join(taken, ["src_file", "_key"], "left")
+    valid, copied = F.col("reason").isNull(), F.col("_taken").isNotNull()
+    rest = compared.where(~valid | ~copied | (F.col("ingest_seq") > F.col("_taken"))).checkpoint(eager=True)
+    refused = rest.where(~valid | copied).select(
+        "ingest_seq", "src_file", "event_id", F.coalesce("reason", F.lit("duplicate_event_id")).alias("reason"))
+    unstored = rest.where(valid & ~copied)
+    firsts = cleansing.first_valid_events(unstored, ("src_file",))
+    return refused.unionByName(cleansing.refused_events(unstored, ("src_file",))).unionByName(facts.unstored_events(firsts, *dims))
+
+
 def quarantine_path(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/stream/event_rejects"
 

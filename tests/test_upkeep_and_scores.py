@@ -120,6 +120,19 @@ def test_erasing_users_moves_no_facts(spark, store, written):
         r["event_id"] for r in store.facts().where("user_id = 2").collect()] != []
 
 
+def test_rows_left_out_are_compared_with_the_facts_once(spark, store):
+    # Of event "a", the first file holds two copies and a broken one; user 9 is unknown.
+    rows = [landed(1, "a", 2), landed(2, "a", 2), (3, landed(1, "a", 2)[1], "a", "no time", *landed(1, "a", 2)[4:]),
+            landed(4, "b", 2, 9), landed(5, "b", 2, 9), landed(6, None, 2)]
+    log = cleansing.validate_events(spark.createDataFrame(rows, LANDED)).checkpoint()
+    warehouse.load_event_files(store, spark.createDataFrame(rows, LANDED), "one")
+    dims = warehouse.current_dimensions(store)
+    left = file_load.left_out_rows(log, store.facts_of_load("one"), dims)
+    assert "fact_events" not in left._jdf.queryExecution().toString()
+    assert {r["ingest_seq"]: r["reason"] for r in left.collect()} == {
+        2: "duplicate_event_id", 3: "bad_event_ts", 4: "unknown_user", 5: "duplicate_event_id", 6: "missing_event_id"}
+
+
 def test_a_change_that_is_not_published_is_not_seen(spark, tmp_path):
     tables = PublishedTables(spark, str(tmp_path / "t"))
     schema = "v int, day date"
